@@ -83,8 +83,11 @@ def with_dates(
     ``13/4/2020`` falls through to the day-first layout and reads as 13 April.
 
     The work is staged over a few projections (text, layout and digit runs,
-    fields, value) so that each intermediate is computed once per row and the
-    expression trees stay small.
+    fields) so that each intermediate is computed once per row and the
+    expression trees stay small. The values themselves come out of a
+    one-row ``inline``: a filter on a parsed date is then evaluated on the
+    finished value rather than pushed below and re-expanded over every
+    intermediate.
     """
     helpers: list[str] = []
 
@@ -93,7 +96,7 @@ def with_dates(
         helpers.append(name)
         return name
 
-    stages: list[dict[str, Column]] = [{}, {}, {}, {}]
+    stages: list[dict] = [{}, {}, {}, {}]
     months = text_list(MONTHS)
     for out, src in targets.items():
         v, k, n = h(out, "v"), h(out, "k"), h(out, "n")
@@ -134,16 +137,18 @@ def with_dates(
         in_range = f"{y} BETWEEN {min_year} AND {max_year}"
         # The day-first reading applies to an all-slash date that is not a
         # real month-first date.
-        stages[3][out] = expr(
+        stages[3][out] = (
             f"coalesce("
             f"CASE WHEN {valid_time} AND {in_range}"
             f" THEN try_make_timestamp_ntz({y}, {mo}, {d}, {hour24}, {mi}, {ss}) END,"
             f" CASE WHEN {K} = 'M/d/yyyy' AND {in_range}"
             f" THEN try_make_timestamp_ntz({y}, {d}, {mo}, 0, 0, 0) END)"
         )
-    for stage in stages:
+    for stage in stages[:3]:
         df = df.withColumns(stage)
-    return df.drop(*helpers)
+    fields = ", ".join(f"{text(out)}, {sql}" for out, sql in stages[3].items())
+    keep = [ident(c) for c in df.columns if c not in helpers and c not in stages[3]]
+    return df.selectExpr(*keep, f"inline(array(named_struct({fields})))")
 
 
 def format_date(ts: str, fmt: str = "MM-dd-yyyy") -> Column:
