@@ -22,13 +22,18 @@ from rosterkit.plans import lists, prep
 from rosterkit.sources.extracts import Extracts
 
 
-def contacts(ex: Extracts) -> DataFrame:
-    """The contacts extract with null tokens applied and permission flags as booleans."""
-    return ex["member_contacts"].withColumns(
+def contacts_from(df: DataFrame) -> DataFrame:
+    """Contact rows (null tokens applied) with their permission flags read as booleans."""
+    return df.withColumns(
         {"email_allowed": parse_flag("email_allowed"), "phone_allowed": parse_flag("phone_allowed")}
     )
 
 
+def contacts(ex: Extracts) -> DataFrame:
+    """The contacts extract with null tokens applied and permission flags as booleans."""
+    return contacts_from(ex["member_contacts"])
+
+
 def contacts_read(spark: SparkSession, folder: str) -> DataFrame:
     """Contacts with their declared schema, null tokens as nulls and flags as booleans."""
     return contacts(Extracts(spark, folder))
