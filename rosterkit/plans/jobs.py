@@ -19,6 +19,7 @@ from rosterkit.functions import (
 )
 from rosterkit.operators.review import first_rows
 from rosterkit.plans import lists, prep
+from rosterkit.plans.sql_text import phone, tok
 from rosterkit.sources.extracts import Extracts
 
 
@@ -181,3 +182,19 @@ def local_personal_list(spark: SparkSession, folder: str, local: int | None = No
 def header_map_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Each header-map row checked against the columns the assembled lists have."""
     return lists.header_map_check(Extracts(spark, folder)["header_map"])
+
+
+# --- the same jobs stated in SQL, over the tables registered under their names ---------------
+
+PHONE_NORMALIZATION_SQL = f"""
+SELECT ord, {tok('cell_phone')} AS cell_phone, {phone('cell_phone')} AS phone FROM member_contacts
+"""
+
+NAME_NORMALIZATION_SQL = f"""
+SELECT ord,
+       coalesce(upper(substring(lower({tok('first_name')}), 1, 1)) || substring(lower({tok('first_name')}), 2), '')
+         AS first_name,
+       coalesce(upper(substring(lower({tok('last_name')}), 1, 1)) || substring(lower({tok('last_name')}), 2), '')
+         AS last_name
+FROM member_contacts
+"""

@@ -21,6 +21,7 @@ from rosterkit.functions import (
 from rosterkit.operators.dedupe import distinct_rows, keep_first, keep_latest, stack_columns
 from rosterkit.operators.joins import recode
 from rosterkit.operators.rules import any_of, mask, rollup_flags, title_flags
+from rosterkit.plans.sql_text import flag, tok
 
 # Role flags and the exact position titles that set them. The officer list
 # carries the common misspelling "Secreatary" as well as the right spelling.
@@ -202,3 +203,72 @@ def contracts_by_member(contracts: DataFrame, name_map: DataFrame) -> DataFrame:
     out = recode(contracts, "contract_name", name_map, "contract_name", "contract_code",
                  into="contract_code")
     return out.select("member_id", "contract_code")
+
+
+# --- the same jobs stated in SQL, over the tables registered under their names ---------------
+
+_MASKED_CONTACTS = f"""
+SELECT ord, member_id, {tok('first_name')} AS first_name, {tok('last_name')} AS last_name, job_id,
+       CASE WHEN {flag('phone_allowed')} IS DISTINCT FROM false THEN {tok('cell_phone')} END AS cell_phone,
+       CASE WHEN {flag('email_allowed')} IS DISTINCT FROM false THEN {tok('home_email')} END AS home_email,
+       CASE WHEN {flag('email_allowed')} IS DISTINCT FROM false THEN {tok('external_email')} END AS external_email,
+       CASE WHEN {flag('email_allowed')} IS DISTINCT FROM false THEN {tok('work_email')} END AS work_email
+FROM member_contacts"""
+
+PERSONAL_CONTACTS_SQL = f"""
+WITH m AS ({_MASKED_CONTACTS}),
+cand AS (
+  SELECT lower(home_email) AS email, 'home' AS source, 0 AS r, ord, member_id, first_name, last_name,
+         job_id, cell_phone FROM m WHERE home_email IS NOT NULL
+  UNION ALL
+  SELECT lower(external_email), 'external', 1, ord, member_id, first_name, last_name, job_id, cell_phone
+  FROM m WHERE external_email IS NOT NULL)
+SELECT email, source, ord, member_id, first_name, last_name, job_id, cell_phone FROM cand
+QUALIFY row_number() OVER (PARTITION BY email ORDER BY r, ord) = 1
+"""
+
+WORK_CONTACTS_SQL = f"""
+WITH m AS ({_MASKED_CONTACTS})
+SELECT lower(work_email) AS work_email, ord, member_id, first_name, last_name, job_id, cell_phone
+FROM m WHERE work_email IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY lower(work_email) ORDER BY ord) = 1
+"""
+
+_OFFICER_TITLES = ", ".join("'" + t + "'" for t in ROLE_TITLES["local_officer"])
+
+ROLE_FLAGS_SQL = f"""
+WITH r AS (
+  SELECT member_id, {tok('position_name')} AS t FROM member_roles
+  WHERE member_id IS NOT NULL AND {flag('position_active')} IS TRUE),
+f AS (
+  SELECT member_id,
+         bool_or(coalesce(t = 'Local President', false)) AS local_president,
+         bool_or(coalesce(t = 'Local Executive Board Member', false)) AS exec_board_member,
+         bool_or(coalesce(t = 'Policy Committee Delegate', false)) AS policy_committee_delegate,
+         bool_or(coalesce(t = 'Steward', false)) AS steward,
+         bool_or(coalesce(t IN ({_OFFICER_TITLES}), false)) AS local_officer
+  FROM r GROUP BY member_id)
+SELECT member_id,
+       CASE WHEN local_president THEN 'Y' END AS local_president,
+       CASE WHEN exec_board_member THEN 'Y' END AS exec_board_member,
+       CASE WHEN policy_committee_delegate THEN 'Y' END AS policy_committee_delegate,
+       CASE WHEN steward THEN 'Y' END AS steward,
+       CASE WHEN local_officer THEN 'Y' END AS local_officer
+FROM f WHERE local_president OR exec_board_member OR policy_committee_delegate OR steward OR local_officer
+"""
+
+PAC_FLAGS_SQL = """
+SELECT DISTINCT member_id, 'Y' AS pac_active FROM pac_enrolments WHERE member_id IS NOT NULL
+"""
+
+WORKSITES_DISTINCT_SQL = f"""
+SELECT DISTINCT job_id, {tok('policy_group_code')} AS policy_group_code, {tok('address_line_1')} AS work_address,
+       {tok('work_city')} AS work_city, {tok('work_county')} AS work_county, {tok('site_code')} AS site_code,
+       {tok('field_office')} AS field_office
+FROM job_worksites
+"""
+
+CONTRACTS_BY_MEMBER_SQL = f"""
+SELECT c.member_id, m.contract_code
+FROM member_contracts c LEFT JOIN contract_name_map m ON {tok('c.contract_name')} = m.contract_name
+"""

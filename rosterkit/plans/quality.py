@@ -23,6 +23,7 @@ from rosterkit.functions import (
 )
 from rosterkit.functions.sql import ident
 from rosterkit.operators.review import profile
+from rosterkit.plans.sql_text import flag
 from rosterkit.sources.extracts import Extracts
 from rosterkit.sources.schemas import EXTRACTS, FLAG_COLUMNS, ORDERED_EXTRACTS
 
@@ -130,3 +131,19 @@ def repeated_export_rows(spark: SparkSession, folder: str) -> DataFrame:
             F.sum(F.col("__n") - 1).cast("bigint").alias("repeated_rows"),
         ).select(F.lit(table).alias("table_name"), "row_count", "repeated_rows"))
     return _union(parts)
+
+
+# --- the same reports stated in SQL, over the tables registered under their names ------------
+
+FLAG_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS raw_value, {flag(c)} AS parsed,"
+    f" count(*) AS row_count FROM {t} GROUP BY {c}"
+    for t, cols in FLAG_COLUMNS.items() for c in cols
+)
+
+REPEATED_EXPORT_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count,"
+    f" count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (ord) FROM {t})) AS repeated_rows"
+    f" FROM {t}"
+    for t in ORDERED_EXTRACTS
+)

@@ -30,6 +30,7 @@ from rosterkit.functions import (
 from rosterkit.operators.dedupe import keep_first, stack_columns
 from rosterkit.operators.joins import lookup_map
 from rosterkit.plans import jobs, lists, prep
+from rosterkit.plans.sql_text import flag, phone, tok
 from rosterkit.sources.extracts import Extracts
 
 EMAIL_COLUMNS = ("home_email", "external_email", "work_email")
@@ -501,3 +502,87 @@ def lookup_miss_report(spark: SparkSession, folder: str) -> DataFrame:
             F.count(F.lit(1)).alias("row_count"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# --- the same reports stated in SQL, over the tables registered under their names ------------
+
+_EMAILS_OF = """
+  SELECT member_id, lower({col}) AS email FROM {table} WHERE {col} IS NOT NULL"""
+
+
+def _emails_sql(table: str) -> str:
+    return " UNION ALL ".join(_EMAILS_OF.format(col=tok(c), table=table) for c in EMAIL_COLUMNS)
+
+
+OPT_OUT_SUMMARY_SQL = f"""
+SELECT {flag('email_allowed')} AS email_allowed, {flag('phone_allowed')} AS phone_allowed,
+       count(*) AS row_count, count(DISTINCT member_id) AS member_count
+FROM member_contacts GROUP BY 1, 2
+"""
+
+SHARED_EMAIL_REPORT_SQL = f"""
+WITH e AS ({_emails_sql('member_contacts')} UNION ALL {_emails_sql('member_jobs')})
+SELECT email, count(DISTINCT member_id) AS member_count, count(*) AS row_count
+FROM e GROUP BY email HAVING count(DISTINCT member_id) >= 2
+"""
+
+PHONE_SHARED_BY_MEMBERS_SQL = f"""
+WITH p AS (SELECT member_id, {phone('cell_phone')} AS phone FROM member_contacts)
+SELECT phone, count(DISTINCT member_id) AS member_count, count(*) AS row_count
+FROM p WHERE phone IS NOT NULL GROUP BY phone HAVING count(DISTINCT member_id) >= 2
+"""
+
+CONTACTS_WITHOUT_JOBS_SQL = """
+SELECT ord, member_id, job_id FROM member_contacts c
+WHERE job_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM member_jobs j WHERE j.job_id = c.job_id)
+"""
+
+JOBS_WITHOUT_WORKSITE_SQL = f"""
+SELECT DISTINCT job_id, member_id FROM member_jobs j
+WHERE {flag('job_active')} IS DISTINCT FROM false
+  AND NOT EXISTS (SELECT 1 FROM job_worksites w WHERE w.job_id = j.job_id)
+"""
+
+ORPHAN_WORKSITES_SQL = """
+SELECT job_id, count(*) AS row_count FROM job_worksites w
+WHERE job_id IS NULL OR NOT EXISTS (SELECT 1 FROM member_jobs j WHERE j.job_id = w.job_id)
+GROUP BY job_id
+"""
+
+ACTIVE_JOBS_DISTRIBUTION_SQL = f"""
+WITH m AS (
+  SELECT member_id, count(DISTINCT CASE WHEN {flag('job_active')} IS DISTINCT FROM false THEN job_id END) AS n
+  FROM member_jobs GROUP BY member_id)
+SELECT n AS active_jobs, count(*) AS members FROM m GROUP BY n
+"""
+
+EMAIL_DOMAIN_COUNTS_SQL = f"""
+WITH pc AS ({prep.PERSONAL_CONTACTS_SQL})
+SELECT CASE WHEN contains(email, '@') THEN split_part(email, '@', -1) END AS domain,
+       count(*) AS emails, count(DISTINCT member_id) AS members
+FROM pc GROUP BY 1
+"""
+
+MALFORMED_EMAILS_SQL = f"""
+WITH l AS (
+  SELECT 'personal' AS list, email, member_id FROM ({prep.PERSONAL_CONTACTS_SQL})
+  UNION ALL
+  SELECT 'work', work_email, member_id FROM ({prep.WORK_CONTACTS_SQL}))
+SELECT list, email, member_id FROM l
+WHERE regexp_matches(email, '\\s') OR length(email) - length(replace(email, '@', '')) <> 1
+   OR starts_with(email, '@') OR NOT contains(split_part(email, '@', -1), '.')
+"""
+
+LOOKUP_MISS_REPORT_SQL = f"""
+SELECT 'unit' AS lookup, u AS raw_value, count(*) AS row_count
+FROM (SELECT {tok('unit_code')} AS u FROM member_jobs) j
+WHERE u IS NULL OR u NOT IN (SELECT unit_code FROM unit_contract_map) GROUP BY u
+UNION ALL
+SELECT 'member_type', t, count(*)
+FROM (SELECT {tok('member_type')} AS t FROM member_jobs) j
+WHERE t IS NULL OR t NOT IN (SELECT type_from FROM member_type_map) GROUP BY t
+UNION ALL
+SELECT 'contract_name', n, count(*)
+FROM (SELECT {tok('contract_name')} AS n FROM member_contracts) c
+WHERE n IS NULL OR n NOT IN (SELECT contract_name FROM contract_name_map) GROUP BY n
+"""
