@@ -11,7 +11,7 @@ the lookups never join at all (they are inlined map literals).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,41 +56,60 @@ def other_email_column(variant: str) -> str:
     return "work_email" if variant == PERSONAL else "email"
 
 
-@dataclass
 class Prepared:
-    """The prepared side tables both lists share."""
-
-    personal_contacts: DataFrame
-    work_contacts: DataFrame
-    personal_jobs: DataFrame
-    work_jobs: DataFrame
-    pac: DataFrame
-    roles: DataFrame
-    addresses: DataFrame
-    worksites: DataFrame
-    header_map: DataFrame
-    header_rows: list = None
-
-    def __post_init__(self):
-        # The header map is a fixed, small contract table (tens of rows).
-        if self.header_rows is None:
-            self.header_rows = self.header_map.limit(10_000).collect()
+    """The prepared side tables the lists share, each planned on first use."""
+
+    def __init__(self, ex: Extracts):
+        self.ex = ex
 
     @classmethod
     def from_extracts(cls, ex: Extracts) -> Prepared:
-        jobs = prep.prep_jobs(ex["member_jobs"], ex["unit_contract_map"], ex["member_type_map"])
-        contacts = ex["member_contacts"]
-        return cls(
-            personal_contacts=prep.personal_contacts(contacts),
-            work_contacts=prep.work_contacts(contacts),
-            personal_jobs=prep.personal_jobs(jobs),
-            work_jobs=prep.work_jobs(jobs),
-            pac=prep.pac_flags(ex["pac_enrolments"]),
-            roles=prep.role_flags(ex["member_roles"]),
-            addresses=prep.latest_addresses(ex["member_addresses"]),
-            worksites=prep.worksites_distinct(ex["job_worksites"]),
-            header_map=ex["header_map"],
-        )
+        return cls(ex)
+
+    @cached_property
+    def jobs(self) -> DataFrame:
+        return prep.prep_jobs(self.ex["member_jobs"], self.ex["unit_contract_map"], self.ex["member_type_map"])
+
+    @cached_property
+    def personal_contacts(self) -> DataFrame:
+        return prep.personal_contacts(self.ex["member_contacts"])
+
+    @cached_property
+    def work_contacts(self) -> DataFrame:
+        return prep.work_contacts(self.ex["member_contacts"])
+
+    @cached_property
+    def personal_jobs(self) -> DataFrame:
+        return prep.personal_jobs(self.jobs)
+
+    @cached_property
+    def work_jobs(self) -> DataFrame:
+        return prep.work_jobs(self.jobs)
+
+    @cached_property
+    def pac(self) -> DataFrame:
+        return prep.pac_flags(self.ex["pac_enrolments"])
+
+    @cached_property
+    def roles(self) -> DataFrame:
+        return prep.role_flags(self.ex["member_roles"])
+
+    @cached_property
+    def addresses(self) -> DataFrame:
+        return prep.latest_addresses(self.ex["member_addresses"])
+
+    @cached_property
+    def worksites(self) -> DataFrame:
+        return prep.worksites_distinct(self.ex["job_worksites"])
+
+    @cached_property
+    def header_map(self) -> DataFrame:
+        return self.ex["header_map"]
+
+    @cached_property
+    def header_rows(self) -> list:
+        # The header map is a fixed, small contract table (tens of rows).
+        return self.header_map.limit(10_000).collect()
 
 
 def assemble(p: Prepared, variant: str, null_safe_jobs: bool = False) -> DataFrame:
