@@ -13,6 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterkit.functions.sql import ident
 from rosterkit.operators.schema import q
 
 _RN = "__rn"
@@ -55,7 +56,7 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -
     Null keys form one group, as they do in the row order of an export.
     ``order_by`` must make the order total, or the survivor is arbitrary.
     """
-    w = Window.partitionBy(*[q(k) for k in keys]).orderBy(*order_by)
+    w = Window.partitionBy(*[ident(k) for k in keys]).orderBy(*order_by)
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
 
@@ -76,4 +77,4 @@ def keep_latest(
 
 def distinct_rows(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Removes exact repeats over ``cols`` (null equal to null)."""
-    return df.select(*[q(c) for c in cols]).distinct()
+    return df.select(*[ident(c) for c in cols]).distinct()

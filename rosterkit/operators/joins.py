@@ -9,10 +9,12 @@ plan itself.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterkit.functions.sql import text
+from rosterkit.functions.sql import ident, text
 from rosterkit.operators.schema import q
 
 # Lookups with at most this many rows are inlined as map literals.
@@ -27,13 +29,24 @@ class DuplicateLookupKey(ValueError):
     """A lookup's key column holds the same value twice."""
 
 
+_SMALL: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def small_rows(df: DataFrame, max_rows: int) -> list:
+    """Up to ``max_rows + 1`` rows of a small table, read once per DataFrame object."""
+    cache = _SMALL.setdefault(df, {})
+    if max_rows not in cache:
+        cache[max_rows] = df.limit(max_rows + 1).collect()
+    return cache[max_rows]
+
+
 def lookup_map(lookup: DataFrame, key: str, value: str,
                max_rows: int = MAX_INLINE_LOOKUP_ROWS) -> Column | None:
     """A map literal for a small lookup, or ``None`` when it exceeds ``max_rows``.
 
     Raises :class:`DuplicateLookupKey` when a key repeats.
     """
-    rows = lookup.select(q(key), q(value)).limit(max_rows + 1).collect()
+    rows = [(r[key], r[value]) for r in small_rows(lookup, max_rows)]
     if len(rows) > max_rows:
         return None
     seen: dict = {}
@@ -110,9 +123,12 @@ def left_enrich(left: DataFrame, right: DataFrame, on: str, null_safe: bool = Fa
         ).select(q(on).alias("__rkey"), F.explode("__salts").alias("__rsalt"), *[q(c) for c in rcols])
         cond = F.col("__rkey").eqNullSafe(q(on)) & (F.col("__rsalt") == F.col("__salt"))
     else:
-        rk = right.select(q(on).alias("__rkey"), F.lit(0).alias("__rsalt"), *[q(c) for c in rcols])
+        # The right side's salt must be an expression, not a literal: a literal
+        # would be folded out of the join keys and the nulls would meet again.
+        rsalt = _salt_for_nulls(q(on), [q(c) for c in right.columns])
+        rk = right.select(q(on).alias("__rkey"), rsalt.alias("__rsalt"), *[q(c) for c in rcols])
         cond = (F.col("__rkey") == q(on)) & (F.col("__rsalt") == F.col("__salt"))
-    return lk.join(rk, cond, "left").select(*[q(c) for c in left.columns], *[q(c) for c in rcols])
+    return lk.join(rk, cond, "left").select(*[ident(c) for c in left.columns], *[ident(c) for c in rcols])
 
 
 def attach_values(left: DataFrame, pairs: DataFrame, on: str, value: str, into: str) -> DataFrame:
@@ -120,5 +136,6 @@ def attach_values(left: DataFrame, pairs: DataFrame, on: str, value: str, into:
 
     With none, the row stays once with ``into`` null.
     """
-    distinct = pairs.select(q(on), q(value).alias(into)).where(q(into).isNotNull()).distinct()
-    return left.join(distinct, on=on, how="left").select(*[q(c) for c in left.columns], q(into))
+    distinct = pairs.selectExpr(ident(on), f"{ident(value)} AS {ident(into)}").where(
+        f"{ident(into)} IS NOT NULL").distinct()
+    return left.join(distinct, on=on, how="left").select(*[ident(c) for c in left.columns], ident(into))

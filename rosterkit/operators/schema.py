@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterkit.functions.numbers import to_integer_strict
+from rosterkit.functions.sql import ident
 
 
 def q(name: str) -> Column:
@@ -40,7 +41,7 @@ def rename_by_map(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
     A single ``select`` of aliases, so swaps such as ``a -> b, b -> a`` work.
     """
-    return df.select(*[q(c).alias(mapping.get(c, c)) for c in df.columns])
+    return df.selectExpr(*[f"{ident(c)} AS {ident(mapping.get(c, c))}" for c in df.columns])
 
 
 def fill_defaults(df: DataFrame, values: Mapping[str, object]) -> DataFrame:

@@ -28,7 +28,7 @@ def member_identity_groups(spark: SparkSession, folder: str,
     Emails are compared lower-cased (not trimmed) across contacts and jobs,
     opt-outs ignored; addresses in ``ignore`` link nobody.
     """
-    ex = Extracts(spark, folder)
+    ex = Extracts.of(spark, folder)
     pairs = member_emails(ex["member_contacts"]).unionByName(member_emails(ex["member_jobs"]))
     if ignore:
         pairs = pairs.where(~F.col("email").isin(*[e.lower() for e in ignore]))
@@ -53,7 +53,7 @@ def address_key(addresses: DataFrame) -> DataFrame:
 
 def household_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Members linked, directly or through others, by any shared postal address."""
-    addresses = Extracts(spark, folder)["member_addresses"]
+    addresses = Extracts.of(spark, folder)["member_addresses"]
     nodes = addresses.select(F.col("member_id").alias("id")).where(F.col("id").isNotNull())
     edges = link_by_key(address_key(addresses), "key")
     return _groups(nodes, edges, "household_id", "household_size")

@@ -37,17 +37,17 @@ def contacts(ex: Extracts) -> DataFrame:
 
 def contacts_read(spark: SparkSession, folder: str) -> DataFrame:
     """Contacts with their declared schema, null tokens as nulls and flags as booleans."""
-    return contacts(Extracts(spark, folder))
+    return contacts(Extracts.of(spark, folder))
 
 
 def extract_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first ``n`` contact rows in file order."""
-    return first_rows(contacts(Extracts(spark, folder)), n, [F.col("ord")])
+    return first_rows(contacts(Extracts.of(spark, folder)), n, [F.col("ord")])
 
 
 def jobs_for_member(spark: SparkSession, folder: str, member: int | None = None) -> DataFrame:
     """Every job row of one member (default: the smallest member id), raw after null tokens."""
-    jobs = Extracts(spark, folder)["member_jobs"]
+    jobs = Extracts.of(spark, folder)["member_jobs"]
     cols = ["ord", "member_id", "job_id", "member_type", "type_date", "unit_code", "job_active"]
     if member is None:
         # The default member is resolved inside the plan: a one-row aggregate.
@@ -58,13 +58,13 @@ def jobs_for_member(spark: SparkSession, folder: str, member: int | None = None)
 
 def phone_normalization(spark: SparkSession, folder: str) -> DataFrame:
     """Every contact's cell phone as an eleven-digit number or null."""
-    c = Extracts(spark, folder)["member_contacts"]
+    c = Extracts.of(spark, folder)["member_contacts"]
     return c.select("ord", "cell_phone", clean_phone("cell_phone").alias("phone"))
 
 
 def date_normalization(spark: SparkSession, folder: str) -> DataFrame:
     """Birth and membership-type dates of every job row, parsed and printed ``MM-dd-yyyy``."""
-    j = Extracts(spark, folder)["member_jobs"].select("ord", "birth_date", "type_date")
+    j = Extracts.of(spark, folder)["member_jobs"].select("ord", "birth_date", "type_date")
     parsed = with_dates(j, {"birth_ts": "birth_date", "type_ts": "type_date"})
     return parsed.select(
         "ord", "birth_date", "type_date", "birth_ts", "type_ts",
@@ -74,7 +74,7 @@ def date_normalization(spark: SparkSession, folder: str) -> DataFrame:
 
 def name_normalization(spark: SparkSession, folder: str) -> DataFrame:
     """Contact names capitalised the way the lists print them."""
-    c = Extracts(spark, folder)["member_contacts"]
+    c = Extracts.of(spark, folder)["member_contacts"]
     return c.select(
         "ord", capitalize_name("first_name").alias("first_name"),
         capitalize_name("last_name").alias("last_name"),
@@ -83,7 +83,7 @@ def name_normalization(spark: SparkSession, folder: str) -> DataFrame:
 
 def integer_coercion(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric text columns of job rows as nullable 64-bit integers."""
-    j = Extracts(spark, folder)["member_jobs"]
+    j = Extracts.of(spark, folder)["member_jobs"]
     return j.select(
         "ord", *[to_integer(c).alias(c) for c in ("employee_no", "local_code", "agency_code")]
     )
@@ -95,57 +95,57 @@ def prepped_jobs(ex: Extracts) -> DataFrame:
 
 def prep_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Every job row recoded: contract from unit, member type to initials, integer employee no."""
-    return prepped_jobs(Extracts(spark, folder))
+    return prepped_jobs(Extracts.of(spark, folder))
 
 
 def personal_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """The first active job per personal email, home emails before external."""
-    return prep.personal_jobs(prepped_jobs(Extracts(spark, folder)))
+    return prep.personal_jobs(prepped_jobs(Extracts.of(spark, folder)))
 
 
 def work_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """The most recent active job per work email."""
-    return prep.work_jobs(prepped_jobs(Extracts(spark, folder)))
+    return prep.work_jobs(prepped_jobs(Extracts.of(spark, folder)))
 
 
 def latest_job_per_member(spark: SparkSession, folder: str) -> DataFrame:
     """Each member's most recent active job."""
-    return prep.latest_job_per_member(prepped_jobs(Extracts(spark, folder)))
+    return prep.latest_job_per_member(prepped_jobs(Extracts.of(spark, folder)))
 
 
 def personal_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """One row per allowed personal email after opt-outs."""
-    return prep.personal_contacts(Extracts(spark, folder)["member_contacts"])
+    return prep.personal_contacts(Extracts.of(spark, folder)["member_contacts"])
 
 
 def work_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """One row per allowed work email after opt-outs."""
-    return prep.work_contacts(Extracts(spark, folder)["member_contacts"])
+    return prep.work_contacts(Extracts.of(spark, folder)["member_contacts"])
 
 
 def role_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Five role flags per member from active positions."""
-    return prep.role_flags(Extracts(spark, folder)["member_roles"])
+    return prep.role_flags(Extracts.of(spark, folder)["member_roles"])
 
 
 def pac_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Every member of the political action programme marked ``Y``."""
-    return prep.pac_flags(Extracts(spark, folder)["pac_enrolments"])
+    return prep.pac_flags(Extracts.of(spark, folder)["pac_enrolments"])
 
 
 def worksites_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct worksite rows per job."""
-    return prep.worksites_distinct(Extracts(spark, folder)["job_worksites"])
+    return prep.worksites_distinct(Extracts.of(spark, folder)["job_worksites"])
 
 
 def latest_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Each member's latest postal address, blanked when mail is refused or bad."""
-    return prep.latest_addresses(Extracts(spark, folder)["member_addresses"])
+    return prep.latest_addresses(Extracts.of(spark, folder)["member_addresses"])
 
 
 def contracts_by_member(spark: SparkSession, folder: str) -> DataFrame:
     """Each member's contract name translated to its code."""
-    ex = Extracts(spark, folder)
+    ex = Extracts.of(spark, folder)
     return prep.contracts_by_member(ex["member_contracts"], ex["contract_name_map"])
 
 
@@ -181,7 +181,7 @@ def local_personal_list(spark: SparkSession, folder: str, local: int | None = No
 
 def header_map_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Each header-map row checked against the columns the assembled lists have."""
-    return lists.header_map_check(Extracts(spark, folder)["header_map"])
+    return lists.header_map_check(Extracts.of(spark, folder)["header_map"])
 
 
 # --- the same jobs stated in SQL, over the tables registered under their names ---------------

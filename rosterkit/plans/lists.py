@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from rosterkit.functions import capitalize_name, clean_phone, format_date, with_dates
 from rosterkit.functions.numbers import to_integer_strict
-from rosterkit.operators.joins import attach_values, left_enrich
+from rosterkit.functions.sql import ident
+from rosterkit.operators.joins import attach_values, left_enrich, small_rows
 from rosterkit.operators.review import sample_exact
 from rosterkit.operators.schema import missing_columns, q, require_columns
 from rosterkit.plans import prep
@@ -109,14 +110,20 @@ class Prepared:
     @cached_property
     def header_rows(self) -> list:
         # The header map is a fixed, small contract table (tens of rows).
-        return self.header_map.limit(10_000).collect()
+        return small_rows(self.header_map, 10_000)
 
 
-def assemble(p: Prepared, variant: str, null_safe_jobs: bool = False) -> DataFrame:
-    """Joins contacts to programme, roles, address, job and worksites (internal names).
+def assemble(p: Prepared, variant: str, null_safe_jobs: bool = False,
+             counterparts: DataFrame | None = None) -> DataFrame:
+    """Joins contacts to job, programme, roles, address and worksites (internal names).
 
-    ``k`` worksites of a job give ``k`` rows. With ``null_safe_jobs`` a null
-    job id matches every worksite row with a null job id.
+    The join order follows the data's partitioning: contacts leave their
+    dedupe hash-partitioned by email, so the job join by email needs no
+    new shuffle; one shuffle by member serves every member-level join (and
+    ``counterparts``, the other list's ``(member_id, email)`` pairs, when
+    given); one more by job id serves the worksites. ``k`` worksites of a
+    job give ``k`` rows. With ``null_safe_jobs`` a null job id matches every
+    worksite row with a null job id.
     """
     key = email_column(variant)
     if variant == PERSONAL:
@@ -124,14 +131,20 @@ def assemble(p: Prepared, variant: str, null_safe_jobs: bool = False) -> DataFra
     else:
         base, jobs = p.work_contacts, p.work_jobs
     base = base.select("member_id", "first_name", "last_name", "cell_phone", key, "job_id")
+    # The list's emails are never null, so this is a plain equi-join on the dedupe key.
+    out = base.join(jobs.select(key, *_JOB_SIDE), key, "left")
     out = (
-        base.join(p.pac, "member_id", "left")
+        out.join(p.pac, "member_id", "left")
         .join(p.roles, "member_id", "left")
         .join(p.addresses.drop("ord"), "member_id", "left")
     )
-    out = left_enrich(out, jobs.select(key, *_JOB_SIDE), key)
+    extra = []
+    if counterparts is not None:
+        other = [c for c in counterparts.columns if c != "member_id"][0]
+        out = attach_values(out, counterparts, "member_id", other, other)
+        extra = [other]
     out = left_enrich(out, p.worksites, "job_id", null_safe=null_safe_jobs)
-    return out.select(*assembled_columns(variant))
+    return out.select(*assembled_columns(variant), *extra)
 
 
 def header_mapping(header_map_rows: list, variant: str) -> dict[str, str]:
@@ -159,7 +172,7 @@ def finalize(assembled: DataFrame, header_rows: list, variant: str) -> DataFrame
             **{c: to_integer_strict(c) for c in INTEGER_COLUMNS},
         }
     )
-    return out.select(*[q(c).alias(mapping.get(c, c)) for c in assembled.columns])
+    return out.selectExpr(*[f"{ident(c)} AS {ident(mapping.get(c, c))}" for c in assembled.columns])
 
 
 def header_map_check(header_map: DataFrame) -> DataFrame:
@@ -175,8 +188,9 @@ def header_map_check(header_map: DataFrame) -> DataFrame:
     return spark.createDataFrame(out, "variant string, from_name string, to_name string, present boolean")
 
 
-def _finished(p: Prepared, variant: str, null_safe_jobs: bool) -> DataFrame:
-    return finalize(assemble(p, variant, null_safe_jobs), p.header_rows, variant)
+def _finished(p: Prepared, variant: str, null_safe_jobs: bool,
+              counterparts: DataFrame | None = None) -> DataFrame:
+    return finalize(assemble(p, variant, null_safe_jobs, counterparts), p.header_rows, variant)
 
 
 def _member_col(header_map_rows: list, variant: str) -> str:
@@ -202,15 +216,10 @@ def finished_list(p: Prepared, variant: str, chained: bool = False, null_safe_jo
     rows = p.header_rows
     mp, mw = _member_col(rows, PERSONAL), _member_col(rows, WORK)
     if not chained:
+        # Each row once per distinct email of the same member in the other list.
         if variant == PERSONAL:
-            return attach_values(
-                _finished(p, PERSONAL, null_safe_jobs),
-                p.work_contacts.select(F.col("member_id").alias(mp), "work_email"), mp,
-                "work_email", "work_email")
-        return attach_values(
-            _finished(p, WORK, null_safe_jobs),
-            p.personal_contacts.select(F.col("member_id").alias(mw), "email"), mw,
-            "email", "email")
+            return _finished(p, PERSONAL, null_safe_jobs, p.work_contacts.select("member_id", "work_email"))
+        return _finished(p, WORK, null_safe_jobs, p.personal_contacts.select("member_id", "email"))
     p0 = _finished(p, PERSONAL, null_safe_jobs)
     w0 = _finished(p, WORK, null_safe_jobs)
     p_emails = p0.select(F.col(mp).alias(mw), F.col("email").alias("__e"))
@@ -255,4 +264,4 @@ def missing_header_columns(header_map: DataFrame, variant: str) -> list[str]:
 
 
 def list_from_folder(spark: SparkSession, folder: str, variant: str, **opts) -> DataFrame:
-    return finished_list(Prepared.from_extracts(Extracts(spark, folder)), variant, **opts)
+    return finished_list(Prepared.from_extracts(Extracts.of(spark, folder)), variant, **opts)

@@ -61,7 +61,7 @@ def bad_address_model(spark: SparkSession, folder: str, holdout: int = 5, seed:
     Rows whose bad-address flag cannot be read are neither trained on nor
     scored. Returns ``(ord, p_bad)`` for every labelled held-out row.
     """
-    addresses = Extracts(spark, folder)["member_addresses"]
+    addresses = Extracts.of(spark, folder)["member_addresses"]
     labelled = addresses.withColumn("label", parse_flag("bad_address").cast("double")).where(
         F.col("label").isNotNull())
     feats, names = address_features(labelled)

@@ -41,7 +41,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def extract_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per extract column: stored type, row count and count of real (non-token) values."""
-    ex = Extracts(spark, folder)
+    ex = Extracts.of(spark, folder)
 
     def present(name: str, dtype) -> object:
         if isinstance(dtype, StringType):
@@ -66,7 +66,7 @@ def _unread(table: str, col: str):
 
 def extract_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per extract text column: nulls, null tokens, padded values and values no rule can read."""
-    ex = Extracts(spark, folder)
+    ex = Extracts.of(spark, folder)
     parts = []
     for table in EXTRACTS:
         df = ex.stored(table)
@@ -100,7 +100,7 @@ def extract_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw flag value of every flag column, how it reads, and how many rows carry it."""
-    ex = Extracts(spark, folder)
+    ex = Extracts.of(spark, folder)
     parts = []
     for table, cols in FLAG_COLUMNS.items():
         df = ex.stored(table)
@@ -120,7 +120,7 @@ def repeated_export_rows(spark: SparkSession, folder: str) -> DataFrame:
     Rows of identical content are grouped (nulls equal); all but the first
     of each group count as repeats.
     """
-    ex = Extracts(spark, folder)
+    ex = Extracts.of(spark, folder)
     parts = []
     for table in ORDERED_EXTRACTS:
         df = ex.stored(table)

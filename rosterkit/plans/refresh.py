@@ -34,7 +34,7 @@ def refresh_lists(spark: SparkSession, folder: str, output_root: str,
     the previous run's folder only once it is complete; the sample is
     written last. Returns one row per output with its row count.
     """
-    ex = Extracts(spark, folder)
+    ex = Extracts.of(spark, folder)
     validate_header_map(ex["header_map"])
     p = lists.Prepared.from_extracts(ex)
     personal = lists.finished_list(p, lists.PERSONAL).persist(StorageLevel.MEMORY_AND_DISK)

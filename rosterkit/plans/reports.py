@@ -49,7 +49,7 @@ def member_emails(df: DataFrame) -> DataFrame:
 
 def active_jobs_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """How many members hold zero, one, two or more active jobs."""
-    j = Extracts(spark, folder)["member_jobs"]
+    j = Extracts.of(spark, folder)["member_jobs"]
     per_member = j.groupBy("member_id").agg(
         F.count_distinct(F.when(flag_not_false("job_active"), F.col("job_id"))).alias("active_jobs")
     )
@@ -60,7 +60,7 @@ def active_jobs_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def membership_by_contract(spark: SparkSession, folder: str) -> DataFrame:
     """Active job rows and distinct members per contract and member type."""
-    active = prep.active_jobs(jobs.prepped_jobs(Extracts(spark, folder)))
+    active = prep.active_jobs(jobs.prepped_jobs(Extracts.of(spark, folder)))
     return active.groupBy("contract_code", "member_type").agg(
         F.count(F.lit(1)).alias("job_rows"), F.count_distinct("member_id").alias("members")
     )
@@ -68,7 +68,7 @@ def membership_by_contract(spark: SparkSession, folder: str) -> DataFrame:
 
 def type_changes_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Job rows with a readable type date per calendar month and new member type."""
-    dated = with_dates(jobs.prepped_jobs(Extracts(spark, folder)), {"__ts": "type_date"})
+    dated = with_dates(jobs.prepped_jobs(Extracts.of(spark, folder)), {"__ts": "type_date"})
     return (
         dated.where(F.col("__ts").isNotNull())
         .groupBy(F.date_format("__ts", "yyyy-MM").alias("month"), "member_type")
@@ -78,7 +78,7 @@ def type_changes_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_type_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive member-type pairs per member over time, counted."""
-    dated = with_dates(jobs.prepped_jobs(Extracts(spark, folder)), {"__ts": "type_date"})
+    dated = with_dates(jobs.prepped_jobs(Extracts.of(spark, folder)), {"__ts": "type_date"})
     w = Window.partitionBy("member_id").orderBy("__ts", "ord")
     pairs = (
         dated.where(F.col("__ts").isNotNull())
@@ -97,7 +97,7 @@ def member_type_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def type_date_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles of membership-type timestamps per member type."""
-    dated = with_dates(jobs.prepped_jobs(Extracts(spark, folder)), {"__ts": "type_date"})
+    dated = with_dates(jobs.prepped_jobs(Extracts.of(spark, folder)), {"__ts": "type_date"})
     q = F.percentile_approx(F.col("__ts"), [0.25, 0.5, 0.75], 10_000)
     return (
         dated.where(F.col("__ts").isNotNull())
@@ -109,7 +109,7 @@ def type_date_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_members_per_agency_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct members per employing agency (HyperLogLog++, about 1% error)."""
-    j = Extracts(spark, folder)["member_jobs"]
+    j = Extracts.of(spark, folder)["member_jobs"]
     return j.groupBy("agency_code").agg(
         F.approx_count_distinct("member_id", rsd=0.01).cast("bigint").alias("distinct_members")
     )
@@ -117,7 +117,7 @@ def distinct_members_per_agency_approx(spark: SparkSession, folder: str) -> Data
 
 def distinct_emails_per_local_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct email addresses per union local (HyperLogLog++, about 1% error)."""
-    j = Extracts(spark, folder)["member_jobs"].withColumn("local_number", to_integer("local_code"))
+    j = Extracts.of(spark, folder)["member_jobs"].withColumn("local_number", to_integer("local_code"))
     stacked = stack_columns(j, ["local_number"], {c: c for c in EMAIL_COLUMNS}, into="email")
     return stacked.groupBy("local_number").agg(
         F.approx_count_distinct(normalize_email("email"), rsd=0.01).cast("bigint").alias("distinct_emails")
@@ -130,7 +130,7 @@ def member_summary(spark: SparkSession, folder: str) -> DataFrame:
     Each extract contributes partial counts; one final aggregation by member
     combines them, instead of four full outer joins.
     """
-    ex = Extracts(spark, folder)
+    ex = Extracts.of(spark, folder)
     zero = F.lit(0).cast("bigint")
 
     def part(df: DataFrame, **counts) -> DataFrame:
@@ -160,7 +160,7 @@ def latest_jobs(ex: Extracts) -> DataFrame:
 
 def pac_rate_by_local(spark: SparkSession, folder: str) -> DataFrame:
     """Share of members (by latest active job) enrolled in the political action programme."""
-    ex = Extracts(spark, folder)
+    ex = Extracts.of(spark, folder)
     pac = prep.pac_flags(ex["pac_enrolments"]).select("member_id", F.lit(1).alias("__pac"))
     members = latest_jobs(ex).select("member_id", F.col("local_code").alias("local_number"))
     joined = members.join(pac, "member_id", "left")
@@ -173,7 +173,7 @@ def pac_rate_by_local(spark: SparkSession, folder: str) -> DataFrame:
 
 def role_roster_by_local(spark: SparkSession, folder: str) -> DataFrame:
     """Members holding each active role, per local of their latest job."""
-    ex = Extracts(spark, folder)
+    ex = Extracts.of(spark, folder)
     roles = prep.role_flags(ex["member_roles"])
     local = latest_jobs(ex).select("member_id", F.col("local_code").alias("local_number"))
     joined = roles.join(local, "member_id", "left")
@@ -188,7 +188,7 @@ def role_roster_by_local(spark: SparkSession, folder: str) -> DataFrame:
 
 def steward_coverage_by_worksite(spark: SparkSession, folder: str) -> DataFrame:
     """Per worksite code, members with active jobs there and how many are stewards."""
-    ex = Extracts(spark, folder)
+    ex = Extracts.of(spark, folder)
     active = ex["member_jobs"].where(flag_not_false("job_active")).select("member_id", "job_id")
     sites = prep.worksites_distinct(ex["job_worksites"]).select("job_id", "site_code")
     stewards = prep.role_flags(ex["member_roles"]).where(F.col("steward") == "Y").select(
@@ -203,7 +203,7 @@ def steward_coverage_by_worksite(spark: SparkSession, folder: str) -> DataFrame:
 
 def steward_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Contact sheet of stewards: printed name, local, work email and mobile."""
-    ex = Extracts(spark, folder)
+    ex = Extracts.of(spark, folder)
     c = ex["member_contacts"]
     stewards = prep.role_flags(ex["member_roles"]).where(F.col("steward") == "Y").select("member_id")
     first_row = keep_first(c.select("member_id", "ord", "first_name", "last_name"),
@@ -230,7 +230,7 @@ def contract_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
     The per-member code sets are bounded by the size of the contract lookups.
     """
-    ex = Extracts(spark, folder)
+    ex = Extracts.of(spark, folder)
     unit = (
         prep.active_jobs(jobs.prepped_jobs(ex)).where(F.col("contract_code").isNotNull())
         .select("member_id", "contract_code").distinct()
@@ -249,7 +249,7 @@ def contract_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def opt_out_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Contact rows and members per combination of email and phone permission."""
-    c = Extracts(spark, folder)["member_contacts"]
+    c = Extracts.of(spark, folder)["member_contacts"]
     return c.groupBy(parse_flag("email_allowed").alias("email_allowed"),
                      parse_flag("phone_allowed").alias("phone_allowed")).agg(
         F.count(F.lit(1)).alias("row_count"), F.count_distinct("member_id").alias("member_count")
@@ -258,7 +258,7 @@ def opt_out_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_email_report(spark: SparkSession, folder: str) -> DataFrame:
     """Email addresses held by two or more members across contacts and jobs."""
-    ex = Extracts(spark, folder)
+    ex = Extracts.of(spark, folder)
     emails = member_emails(ex["member_contacts"]).unionByName(member_emails(ex["member_jobs"]))
     return (
         emails.groupBy("email")
@@ -269,7 +269,7 @@ def shared_email_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def phone_shared_by_members(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised cell phones given by two or more members (permission ignored)."""
-    c = Extracts(spark, folder)["member_contacts"]
+    c = Extracts.of(spark, folder)["member_contacts"]
     return (
         c.select("member_id", clean_phone("cell_phone").alias("phone"))
         .where(F.col("phone").isNotNull())
@@ -289,7 +289,7 @@ def email_domain_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def malformed_emails(spark: SparkSession, folder: str) -> DataFrame:
     """List emails that cannot be deliverable, with the member of their contact row."""
-    c = Extracts(spark, folder)["member_contacts"]
+    c = Extracts.of(spark, folder)["member_contacts"]
     personal = prep.personal_contacts(c).select(F.lit("personal").alias("list"), "email", "member_id")
     work = prep.work_contacts(c).select(F.lit("work").alias("list"), F.col("work_email").alias("email"),
                                         "member_id")
@@ -299,14 +299,14 @@ def malformed_emails(spark: SparkSession, folder: str) -> DataFrame:
 
 def contacts_without_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Contact rows whose primary job id matches no job row."""
-    ex = Extracts(spark, folder)
+    ex = Extracts.of(spark, folder)
     c = ex["member_contacts"].where(F.col("job_id").isNotNull()).select("ord", "member_id", "job_id")
     return c.join(ex["member_jobs"].select("job_id"), "job_id", "left_anti").select("ord", "member_id", "job_id")
 
 
 def members_missing_contact(spark: SparkSession, folder: str) -> DataFrame:
     """Contact members reachable by no channel: no list email, no phone, no address."""
-    ex = Extracts(spark, folder)
+    ex = Extracts.of(spark, folder)
     c = ex["member_contacts"]
     reachable = (
         prep.personal_contacts(c).select("member_id")
@@ -321,7 +321,7 @@ def members_missing_contact(spark: SparkSession, folder: str) -> DataFrame:
 
 def contactability_by_agency(spark: SparkSession, folder: str) -> DataFrame:
     """Per agency of the latest job: members reachable by each channel."""
-    ex = Extracts(spark, folder)
+    ex = Extracts.of(spark, folder)
     c = ex["member_contacts"]
 
     def mark(df: DataFrame, name: str) -> DataFrame:
@@ -349,7 +349,7 @@ def personal_list_changes(spark: SparkSession, folder: str, cutoff: int | None =
     The default cutoff is the middle of the ord range, read with one small
     aggregate so that the filter on ``ord`` reaches the Parquet scan.
     """
-    c = Extracts(spark, folder)["member_contacts"]
+    c = Extracts.of(spark, folder)["member_contacts"]
     if cutoff is None:
         lo, hi = c.agg(F.min("ord"), F.max("ord")).first()
         cutoff = (lo + hi) // 2 if lo is not None else 0
@@ -373,7 +373,7 @@ def duplicate_member_candidates(spark: SparkSession, folder: str) -> DataFrame:
     then matched with an equi-join on the full combination; the output is
     the set of pairs itself.
     """
-    ex = Extracts(spark, folder)
+    ex = Extracts.of(spark, folder)
     names = ex["member_contacts"].select(
         "member_id", capitalize_name("first_name").alias("first_name"),
         capitalize_name("last_name").alias("last_name"),
@@ -393,7 +393,7 @@ def duplicate_member_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_reexports(spark: SparkSession, folder: str) -> DataFrame:
     """Members exported more than once, with the columns whose values differ."""
-    c = Extracts(spark, folder)["member_contacts"]
+    c = Extracts.of(spark, folder)["member_contacts"]
     compared = sorted(("first_name", "last_name", "home_email", "external_email", "work_email",
                        "cell_phone", "job_id", "email_allowed", "phone_allowed"))
     aggs = [F.count(F.lit(1)).alias("rows")]
@@ -427,7 +427,7 @@ def _member_address_stats(addresses: DataFrame) -> DataFrame:
 
 def address_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per member: address rows, distinct addresses and the latest update."""
-    return _member_address_stats(Extracts(spark, folder)["member_addresses"])
+    return _member_address_stats(Extracts.of(spark, folder)["member_addresses"])
 
 
 def stale_addresses(spark: SparkSession, folder: str, as_of: dt.datetime | None = None,
@@ -436,7 +436,7 @@ def stale_addresses(spark: SparkSession, folder: str, as_of: dt.datetime | None
 
     The default ``as_of`` is the newest readable update in the extract.
     """
-    stats = _member_address_stats(Extracts(spark, folder)["member_addresses"])
+    stats = _member_address_stats(Extracts.of(spark, folder)["member_addresses"])
     if as_of is None:
         as_of = stats.agg(F.max("latest_update")).first()[0]
     if as_of is None:
@@ -451,14 +451,14 @@ def stale_addresses(spark: SparkSession, folder: str, as_of: dt.datetime | None
 
 def jobs_without_worksite(spark: SparkSession, folder: str) -> DataFrame:
     """Active jobs with no worksite row."""
-    ex = Extracts(spark, folder)
+    ex = Extracts.of(spark, folder)
     active = ex["member_jobs"].where(flag_not_false("job_active")).select("job_id", "member_id").distinct()
     return active.join(ex["job_worksites"].select("job_id"), "job_id", "left_anti")
 
 
 def orphan_worksites(spark: SparkSession, folder: str) -> DataFrame:
     """Worksite rows whose job id is null or matches no job, counted per job id."""
-    ex = Extracts(spark, folder)
+    ex = Extracts.of(spark, folder)
     orphans = ex["job_worksites"].select("job_id").join(
         ex["member_jobs"].select("job_id"), "job_id", "left_anti")
     return orphans.groupBy("job_id").agg(F.count(F.lit(1)).alias("row_count"))
@@ -469,7 +469,7 @@ def orphan_worksites(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_counts_by_contract(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and members of both finished lists per contract and membership type."""
-    p = lists.Prepared.from_extracts(Extracts(spark, folder))
+    p = lists.Prepared.from_extracts(Extracts.of(spark, folder))
 
     def counts(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy(F.lit(name).alias("list"), "contract", "membership_type").agg(
@@ -484,7 +484,7 @@ def list_counts_by_contract(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_miss_report(spark: SparkSession, folder: str) -> DataFrame:
     """Code values with no entry in their lookup, with the rows carrying them."""
-    ex = Extracts(spark, folder)
+    ex = Extracts.of(spark, folder)
     checks = (
         ("unit", ex["member_jobs"], "unit_code", ex["unit_contract_map"], "unit_code", "contract"),
         ("member_type", ex["member_jobs"], "member_type", ex["member_type_map"], "type_from", "type_to"),

@@ -30,3 +30,13 @@ def test_filters_and_columns_reach_the_scan(spark, sf):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(ord), LessThanOrEqual(ord,100)]" in text
     assert "ReadSchema: struct<ord:bigint,member_id:bigint>" in text
+
+
+def test_null_job_ids_are_spread_over_partitions(spark):
+    from rosterkit.operators.joins import left_enrich
+    left = spark.createDataFrame([(i, None if i % 3 else i) for i in range(300)], "id int, job int")
+    right = spark.createDataFrame([(i, "s") for i in range(0, 300, 3)], "job int, site string")
+    joined = left_enrich(left, right, "job")
+    text = plan(joined)
+    assert "__salt" in text.split("SortMergeJoin")[1].split("\n")[0] or "BroadcastHashJoin" in text
+    assert joined.count() == 300
