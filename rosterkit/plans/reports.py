@@ -434,11 +434,15 @@ def stale_addresses(spark: SparkSession, folder: str, as_of: dt.datetime | None
                     years: int = 5) -> DataFrame:
     """Members whose latest address update is unknown or older than ``years`` before ``as_of``.
 
-    The default ``as_of`` is the newest readable update in the extract.
+    The default ``as_of`` is the newest readable update in the extract, read
+    with one global aggregate over that single column (partial maxima per
+    task, no shuffle of rows).
     """
-    stats = _member_address_stats(Extracts.of(spark, folder)["member_addresses"])
+    addresses = Extracts.of(spark, folder)["member_addresses"]
+    stats = _member_address_stats(addresses)
     if as_of is None:
-        as_of = stats.agg(F.max("latest_update")).first()[0]
+        dated = with_dates(addresses.select("last_updated_on"), {"__ts": "last_updated_on"})
+        as_of = dated.agg(F.max("__ts")).first()[0]
     if as_of is None:
         return stats.select("member_id", "latest_update")
     limit = F.expr(f"TIMESTAMP_NTZ '{as_of.isoformat(sep=' ')}' - make_interval({int(years)})")
