@@ -343,6 +343,43 @@ def contactability_by_agency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reachable_members(ex: Extracts) -> DataFrame:
+    """Per contact member, which channels reach them (1 or null per channel)."""
+    c = ex["member_contacts"]
+
+    def mark(df: DataFrame, name: str) -> DataFrame:
+        return df.select("member_id").distinct().withColumn(name, F.lit(1))
+
+    members = c.select("member_id").where(F.col("member_id").isNotNull()).distinct()
+    return (
+        members.join(mark(prep.personal_contacts(c), "by_email"), "member_id", "left")
+        .join(mark(prep.work_contacts(c), "by_work_email"), "member_id", "left")
+        .join(mark(c.where(flag_not_false("phone_allowed") & clean_phone("cell_phone").isNotNull()), "by_phone"),
+              "member_id", "left")
+        .join(mark(prep.latest_addresses(ex["member_addresses"]).where(F.col("address_line_1").isNotNull()),
+                   "by_mail"), "member_id", "left")
+    )
+
+
+def worksite_contactability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per worksite code: members with active jobs there and how many each channel reaches.
+
+    For planning worksite visits: a site whose members are mostly unreachable
+    by email or phone needs a visit more than one that can be mailed.
+    """
+    ex = Extracts.of(spark, folder)
+    active = ex["member_jobs"].where(flag_not_false("job_active")).select("member_id", "job_id")
+    sites = prep.worksites_distinct(ex["job_worksites"]).select("job_id", "site_code")
+    at_site = active.join(sites, "job_id").select("site_code", "member_id").distinct()
+    joined = at_site.join(reachable_members(ex), "member_id", "left")
+    channels = ("by_email", "by_work_email", "by_phone", "by_mail")
+    return joined.groupBy("site_code").agg(
+        F.count(F.lit(1)).alias("members"),
+        *[F.count(ch).alias(f"reachable_{ch}") for ch in channels],
+        F.count(F.when(F.coalesce(*[F.col(ch) for ch in channels]).isNull(), 1)).alias("unreachable"),
+    )
+
+
 def personal_list_changes(spark: SparkSession, folder: str, cutoff: int | None = None) -> DataFrame:
     """Personal emails added, removed or moved to another member by the rows after ``cutoff``.
 

@@ -51,3 +51,41 @@ def test_member_type_transitions(spark, export):
 
 def test_active_jobs_distribution(spark, export):
     assert rows(reports.active_jobs_distribution(spark, export)) == [(0, 1), (1, 3), (2, 1)]
+
+
+def test_worksite_contactability_matches_brute_force(spark, data_root):
+    from collections import defaultdict
+
+    from rosterkit.functions import clean_phone, flag_not_false
+    from rosterkit.plans import jobs
+    from rosterkit.sources.extracts import Extracts
+
+    folder = str(data_root / "sf0.001")
+    ex = Extracts.of(spark, folder)
+    active = {(r.member_id, r.job_id) for r in
+              ex["member_jobs"].where(flag_not_false("job_active")).select("member_id", "job_id").collect()}
+    sites = defaultdict(set)
+    for r in jobs.worksites_distinct(spark, folder).collect():
+        sites[r.job_id].add(r.site_code)
+    c = ex["member_contacts"]
+    contact_members = {r.member_id for r in c.select("member_id").collect()}
+    channels = {
+        "by_email": {r.member_id for r in jobs.personal_contacts(spark, folder).collect()},
+        "by_work_email": {r.member_id for r in jobs.work_contacts(spark, folder).collect()},
+        "by_phone": {r.member_id for r in c.where(flag_not_false("phone_allowed")).select(
+            "member_id", clean_phone("cell_phone").alias("p")).collect() if r.p is not None},
+        "by_mail": {r.member_id for r in jobs.latest_addresses(spark, folder).collect()
+                    if r.address_line_1 is not None},
+    }
+    at_site = defaultdict(set)
+    for member, job_id in active:
+        for site in sites.get(job_id, ()):
+            at_site[site].add(member)
+    want = []
+    for site, members in at_site.items():
+        counts = [len(members & (channels[ch] & contact_members)) for ch in channels]
+        unreachable = len([m for m in members if not any(m in channels[ch] and m in contact_members
+                                                          for ch in channels)])
+        want.append((site, len(members), *counts, unreachable))
+    got = rows(reports.worksite_contactability(spark, folder))
+    assert got == rows(spark.createDataFrame(want, reports.worksite_contactability(spark, folder).schema))
