@@ -243,7 +243,7 @@ def local_list(personal: DataFrame, local: int | None = None, column: str = "loc
 
     Ties go to the smaller local number; rows without a local never qualify.
     The default is found inside the plan (a one-row top-1 joined back), so
-    the list is not computed twice on the driver's behalf.
+    the list is not collected to the Spark driver first.
     """
     if local is not None:
         return personal.where(q(column) == F.lit(local))
