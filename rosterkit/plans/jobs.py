@@ -19,7 +19,7 @@ from rosterkit.functions import (
 )
 from rosterkit.operators.review import first_rows
 from rosterkit.plans import lists, prep
-from rosterkit.plans.sql_text import phone, tok
+from rosterkit.plans.sql_text import flag, phone, tok
 from rosterkit.sources.extracts import Extracts
 
 
@@ -203,3 +203,13 @@ SELECT ord,
          AS last_name
 FROM member_contacts
 """
+
+CONTACTS_READ_SQL = f"""
+SELECT ord, member_id, {tok('first_name')} AS first_name, {tok('last_name')} AS last_name,
+       {tok('home_email')} AS home_email, {tok('external_email')} AS external_email,
+       {tok('work_email')} AS work_email, {tok('cell_phone')} AS cell_phone, job_id,
+       {flag('email_allowed')} AS email_allowed, {flag('phone_allowed')} AS phone_allowed
+FROM member_contacts
+"""
+
+EXTRACT_PREVIEW_SQL = f"SELECT * FROM ({CONTACTS_READ_SQL}) ORDER BY ord LIMIT 5"

@@ -627,3 +627,78 @@ SELECT 'contract_name', n, count(*)
 FROM (SELECT {tok('contract_name')} AS n FROM member_contracts) c
 WHERE n IS NULL OR n NOT IN (SELECT contract_name FROM contract_name_map) GROUP BY n
 """
+
+MEMBER_SUMMARY_SQL = f"""
+WITH parts AS (
+  SELECT member_id, 1 AS contact_rows, 0 AS job_rows, 0 AS active_jobs, 0 AS address_rows, 0 AS role_rows,
+         0 AS pac FROM member_contacts WHERE member_id IS NOT NULL
+  UNION ALL SELECT member_id, 0, 1, CASE WHEN {flag('job_active')} IS DISTINCT FROM false THEN 1 ELSE 0 END,
+         0, 0, 0 FROM member_jobs WHERE member_id IS NOT NULL
+  UNION ALL SELECT member_id, 0, 0, 0, 1, 0, 0 FROM member_addresses WHERE member_id IS NOT NULL
+  UNION ALL SELECT member_id, 0, 0, 0, 0, 1, 0 FROM member_roles WHERE member_id IS NOT NULL
+  UNION ALL SELECT member_id, 0, 0, 0, 0, 0, 1 FROM pac_enrolments WHERE member_id IS NOT NULL)
+SELECT member_id, CAST(sum(contact_rows) AS BIGINT) AS contact_rows, CAST(sum(job_rows) AS BIGINT) AS job_rows,
+       CAST(sum(active_jobs) AS BIGINT) AS active_jobs, CAST(sum(address_rows) AS BIGINT) AS address_rows,
+       CAST(sum(role_rows) AS BIGINT) AS role_rows, max(pac) > 0 AS in_pac
+FROM parts GROUP BY member_id
+"""
+
+_REEXPORT_COLUMNS = sorted(("first_name", "last_name", "home_email", "external_email", "work_email",
+                            "cell_phone", "job_id", "email_allowed", "phone_allowed"))
+
+
+def _values_sql(col: str) -> str:
+    x = col if col == "job_id" else tok(col)
+    return f"(count(DISTINCT {x}) + CASE WHEN count({x}) < count(*) THEN 1 ELSE 0 END)"
+
+
+CONTACT_REEXPORTS_SQL = f"""
+SELECT member_id, count(*) AS rows,
+       list_filter([{", ".join(f"CASE WHEN {_values_sql(c)} > 1 THEN '{c}' END" for c in _REEXPORT_COLUMNS)}],
+                   lambda x: x IS NOT NULL) AS changed_columns
+FROM member_contacts GROUP BY member_id HAVING count(*) >= 2
+"""
+
+STEWARD_COVERAGE_BY_WORKSITE_SQL = f"""
+WITH s AS (SELECT DISTINCT w.site_code, j.member_id
+           FROM member_jobs j JOIN ({prep.WORKSITES_DISTINCT_SQL}) w ON j.job_id = w.job_id
+           WHERE {flag('job_active')} IS DISTINCT FROM false),
+r AS (SELECT member_id FROM ({prep.ROLE_FLAGS_SQL}) WHERE steward = 'Y')
+SELECT site_code, count(*) AS members, count(r.member_id) AS stewards
+FROM s LEFT JOIN r USING (member_id) GROUP BY site_code
+"""
+
+_PREP_JOBS_CODES = f"""
+SELECT j.member_id, j.ord, u.contract AS contract_code, t.type_to AS member_type,
+       {flag('j.job_active')} AS active
+FROM member_jobs j
+LEFT JOIN unit_contract_map u ON {tok('j.unit_code')} = u.unit_code
+LEFT JOIN member_type_map t ON {tok('j.member_type')} = t.type_from"""
+
+MEMBERSHIP_BY_CONTRACT_SQL = f"""
+SELECT contract_code, member_type, count(*) AS job_rows, count(DISTINCT member_id) AS members
+FROM ({_PREP_JOBS_CODES}) WHERE active IS DISTINCT FROM false GROUP BY contract_code, member_type
+"""
+
+CONTRACT_MISMATCH_SQL = f"""
+WITH u AS (SELECT member_id, list_sort(list(DISTINCT contract_code)) AS unit_contracts
+           FROM ({_PREP_JOBS_CODES}) WHERE active IS DISTINCT FROM false AND contract_code IS NOT NULL
+           GROUP BY member_id),
+n AS (SELECT member_id, list_sort(list(DISTINCT contract_code)) AS name_contracts
+      FROM ({prep.CONTRACTS_BY_MEMBER_SQL}) WHERE contract_code IS NOT NULL GROUP BY member_id)
+SELECT member_id, unit_contracts, name_contracts FROM u JOIN n USING (member_id)
+WHERE NOT list_has_any(unit_contracts, name_contracts)
+"""
+
+PERSONAL_LIST_CHANGES_SQL = f"""
+WITH cut AS (SELECT (min(ord) + max(ord)) // 2 AS c FROM member_contacts),
+new AS (SELECT email, member_id FROM ({prep.PERSONAL_CONTACTS_SQL})),
+old AS (SELECT email, member_id FROM ({prep.PERSONAL_CONTACTS_SQL.replace(
+    "FROM member_contacts", "FROM member_contacts WHERE ord <= (SELECT c FROM cut)")}))
+SELECT coalesce(n.email, o.email) AS email,
+       CASE WHEN o.email IS NULL THEN 'added' WHEN n.email IS NULL THEN 'removed' ELSE 'member_changed' END
+         AS change,
+       o.member_id AS old_member_id, n.member_id AS new_member_id
+FROM new n FULL JOIN old o ON n.email = o.email
+WHERE o.email IS NULL OR n.email IS NULL OR o.member_id <> n.member_id
+"""

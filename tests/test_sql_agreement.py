@@ -28,6 +28,14 @@ CASES = {
     "lookup_miss_report": (reports.lookup_miss_report, reports.LOOKUP_MISS_REPORT_SQL),
     "flag_audit": (quality.flag_audit, quality.FLAG_AUDIT_SQL),
     "repeated_export_rows": (quality.repeated_export_rows, quality.REPEATED_EXPORT_ROWS_SQL),
+    "member_summary": (reports.member_summary, reports.MEMBER_SUMMARY_SQL),
+    "contact_reexports": (reports.contact_reexports, reports.CONTACT_REEXPORTS_SQL),
+    "steward_coverage_by_worksite": (reports.steward_coverage_by_worksite, reports.STEWARD_COVERAGE_BY_WORKSITE_SQL),
+    "membership_by_contract": (reports.membership_by_contract, reports.MEMBERSHIP_BY_CONTRACT_SQL),
+    "contract_mismatch": (reports.contract_mismatch, reports.CONTRACT_MISMATCH_SQL),
+    "personal_list_changes": (reports.personal_list_changes, reports.PERSONAL_LIST_CHANGES_SQL),
+    "contacts_read": (jobs.contacts_read, jobs.CONTACTS_READ_SQL),
+    "extract_preview": (jobs.extract_preview, jobs.EXTRACT_PREVIEW_SQL),
 }
 
 TABLES = ("member_contacts", "member_jobs", "member_roles", "pac_enrolments", "member_addresses",
