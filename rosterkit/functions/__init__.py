@@ -5,8 +5,6 @@ from rosterkit.functions.flags import (
     flag_is_false,
     flag_is_true,
     flag_not_false,
-    is_true,
-    not_false,
     parse_flag,
     render_flag,
 )
@@ -36,9 +34,7 @@ __all__ = [
     "is_malformed_email",
     "is_null_token",
     "is_padded",
-    "is_true",
     "normalize_email",
-    "not_false",
     "null_tokens",
     "parse_flag",
     "render_flag",

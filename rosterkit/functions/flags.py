@@ -39,16 +39,6 @@ def flag_not_false(c: str) -> Column:
     return expr(f"coalesce({parse_flag_sql(arg(c))}, true)")
 
 
-def not_false(flag: Column) -> Column:
-    """True unless the parsed flag is explicitly false; a null flag allows."""
-    return F.coalesce(flag, F.lit(True))
-
-
-def is_true(flag: Column) -> Column:
-    """True only when the parsed flag is true; null counts as false."""
-    return F.coalesce(flag, F.lit(False))
-
-
 def render_flag(flag: Column, yes: str = "Y", no: str | None = None) -> Column:
     """Prints a boolean as ``Y``, and false or null as ``no``."""
     out = F.when(flag, F.lit(yes))

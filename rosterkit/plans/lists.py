@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit.functions import capitalize_name, clean_phone, format_date, with_dates
-from rosterkit.functions.numbers import to_integer_strict
 from rosterkit.functions.sql import ident
 from rosterkit.operators.joins import attach_values, left_enrich, small_rows
 from rosterkit.operators.review import sample_exact
-from rosterkit.operators.schema import missing_columns, q, require_columns
+from rosterkit.operators.schema import enforce_types, fill_defaults, q, require_columns
 from rosterkit.plans import prep
 from rosterkit.sources.extracts import Extracts
 
@@ -53,10 +52,6 @@ def email_column(variant: str) -> str:
     return "email" if variant == PERSONAL else "work_email"
 
 
-def other_email_column(variant: str) -> str:
-    return "work_email" if variant == PERSONAL else "email"
-
-
 class Prepared:
     """The prepared side tables the lists share, each planned on first use."""
 
@@ -167,11 +162,11 @@ def finalize(assembled: DataFrame, header_rows: list, variant: str) -> DataFrame
             "first_name": capitalize_name("first_name"),
             "last_name": capitalize_name("last_name"),
             "cell_phone": clean_phone("cell_phone"),
-            **{c: F.coalesce(q(c), F.lit("N")) for c in FLAG_COLUMNS},
             **{c: format_date(f"__ts_{c}") for c in DATE_COLUMNS},
-            **{c: to_integer_strict(c) for c in INTEGER_COLUMNS},
         }
     )
+    out = fill_defaults(out, {c: "N" for c in FLAG_COLUMNS})
+    out = enforce_types(out, {c: "bigint" for c in INTEGER_COLUMNS})
     return out.selectExpr(*[f"{ident(c)} AS {ident(mapping.get(c, c))}" for c in assembled.columns])
 
 
@@ -258,10 +253,5 @@ def local_list(personal: DataFrame, local: int | None = None, column: str = "loc
     return personal.join(F.broadcast(top), q(column) == F.col("__top")).drop("__top")
 
 
-def missing_header_columns(header_map: DataFrame, variant: str) -> list[str]:
-    rows = header_map.limit(10_000).collect()
-    return missing_columns(assembled_columns(variant), list(header_mapping(rows, variant)))
-
-
 def list_from_folder(spark: SparkSession, folder: str, variant: str, **opts) -> DataFrame:
     return finished_list(Prepared.from_extracts(Extracts.of(spark, folder)), variant, **opts)

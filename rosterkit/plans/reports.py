@@ -18,7 +18,6 @@ from rosterkit.functions import (
     capitalize_name,
     clean_phone,
     email_domain,
-    flag_is_false,
     flag_not_false,
     is_malformed_email,
     normalize_email,

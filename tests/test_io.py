@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from rosterkit.plans.refresh import write_local_lists
 from rosterkit.sources.csv import clean_header, read_csv_extract, write_csv_export, write_csv_folder
