@@ -53,21 +53,28 @@ class KeyedStream:
 
 
 def run(spark: SparkSession, spec: KeyedStream, landing: str, table: str, checkpoint: str,
-        files_per_batch: int = 1) -> None:
-    """Processes every file now in ``landing`` and returns; rerun to pick up new files."""
+        files_per_batch: int = 1, every: str | None = None):
+    """Keeps ``table`` current with the files landing in ``landing``.
+
+    By default processes every file now present and returns (rerun to pick
+    up new files). With ``every`` (such as ``"5 minutes"``) the query keeps
+    running on that schedule and its handle is returned.
+    """
     updates = spec.reduce(read_landing(spark, landing, spec.schema, files_per_batch))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         changelog.upsert_batch(table, batch_id, batch)
 
-    query = (
+    writer = (
         updates.writeStream.outputMode("update")
         .foreachBatch(commit)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 # --- reducers --------------------------------------------------------------------------------
