@@ -19,7 +19,7 @@ from rosterkit.functions import (
 )
 from rosterkit.operators.review import first_rows
 from rosterkit.plans import lists, prep
-from rosterkit.plans.sql_text import flag, phone, tok
+from rosterkit.plans.sql_text import flag, integer, phone, tok
 from rosterkit.sources.extracts import Extracts
 
 
@@ -213,3 +213,9 @@ FROM member_contacts
 """
 
 EXTRACT_PREVIEW_SQL = f"SELECT * FROM ({CONTACTS_READ_SQL}) ORDER BY ord LIMIT 5"
+
+INTEGER_COERCION_SQL = f"""
+SELECT ord, {integer('employee_no')} AS employee_no, {integer('local_code')} AS local_code,
+       {integer('agency_code')} AS agency_code
+FROM member_jobs
+"""

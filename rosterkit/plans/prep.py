@@ -21,7 +21,7 @@ from rosterkit.functions import (
 from rosterkit.operators.dedupe import distinct_rows, keep_first, keep_latest, stack_columns
 from rosterkit.operators.joins import recode
 from rosterkit.operators.rules import any_of, mask, rollup_flags, title_flags
-from rosterkit.plans.sql_text import flag, tok
+from rosterkit.plans.sql_text import flag, integer, tok
 
 # Role flags and the exact position titles that set them. The officer list
 # carries the common misspelling "Secreatary" as well as the right spelling.
@@ -272,3 +272,34 @@ CONTRACTS_BY_MEMBER_SQL = f"""
 SELECT c.member_id, m.contract_code
 FROM member_contracts c LEFT JOIN contract_name_map m ON {tok('c.contract_name')} = m.contract_name
 """
+
+_TEXT_JOB_COLUMNS = ("birth_date", "affiliate_id", "local_code", "type_date", "agency_code", "job_class_code",
+                     "mod_card", "agency_name", "unit_code", "building_name", "job_active",
+                     "home_email", "external_email", "work_email")
+
+PREP_JOBS_SQL = f"""
+SELECT j.ord, j.member_id, j.job_id, {tok('j.home_email')} AS home_email,
+       {tok('j.external_email')} AS external_email, {tok('j.work_email')} AS work_email,
+       {tok('j.birth_date')} AS birth_date, {tok('j.affiliate_id')} AS affiliate_id,
+       {tok('j.local_code')} AS local_code, {integer('j.employee_no')} AS employee_no,
+       t.type_to AS member_type, {tok('j.type_date')} AS type_date, {tok('j.agency_code')} AS agency_code,
+       {tok('j.job_class_code')} AS job_class_code, {tok('j.mod_card')} AS mod_card,
+       {tok('j.agency_name')} AS agency_name, {tok('j.unit_code')} AS unit_code,
+       {tok('j.building_name')} AS building_name, u.contract AS contract_code, {tok('j.job_active')} AS job_active
+FROM member_jobs j
+LEFT JOIN unit_contract_map u ON {tok('j.unit_code')} = u.unit_code
+LEFT JOIN member_type_map t ON {tok('j.member_type')} = t.type_from
+"""
+
+_JOB_OUT = ", ".join(JOB_COLUMNS)
+
+PERSONAL_JOBS_SQL = f"""
+WITH p AS ({PREP_JOBS_SQL}),
+a AS (SELECT * FROM p WHERE {flag('job_active')} IS DISTINCT FROM false),
+cand AS (
+  SELECT lower(home_email) AS email, 0 AS r, ord, {_JOB_OUT} FROM a WHERE home_email IS NOT NULL
+  UNION ALL
+  SELECT lower(external_email), 1, ord, {_JOB_OUT} FROM a WHERE external_email IS NOT NULL)
+SELECT email, ord, {_JOB_OUT} FROM cand
+QUALIFY row_number() OVER (PARTITION BY email ORDER BY r, ord) = 1
+"""

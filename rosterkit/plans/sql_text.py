@@ -27,3 +27,12 @@ def phone(col: str) -> str:
     d = (f"regexp_replace(regexp_replace({tok(col)}, '(?i)(ext\\.?|x)\\s*\\d+', '', 'g'),"
          " '[^0-9]', '', 'g')")
     return f"(CASE length({d}) WHEN 10 THEN CAST('1' || {d} AS BIGINT) WHEN 11 THEN CAST({d} AS BIGINT) END)"
+
+
+def integer(col: str) -> str:
+    """The integer rule: whole decimal numbers that fit 64 bits, else NULL."""
+    v = f"regexp_replace({tok(col)}, '^\\s+|\\s+$', '', 'g')"
+    d = f"try_cast({v} AS DECIMAL(38, 18))"
+    return (f"(CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN try_cast({v} AS BIGINT)"
+            f" WHEN regexp_full_match({v}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
+            f" AND {d} = floor({d}) THEN try_cast({d} AS BIGINT) END)")

@@ -36,6 +36,9 @@ CASES = {
     "personal_list_changes": (reports.personal_list_changes, reports.PERSONAL_LIST_CHANGES_SQL),
     "contacts_read": (jobs.contacts_read, jobs.CONTACTS_READ_SQL),
     "extract_preview": (jobs.extract_preview, jobs.EXTRACT_PREVIEW_SQL),
+    "integer_coercion": (jobs.integer_coercion, jobs.INTEGER_COERCION_SQL),
+    "prep_jobs": (jobs.prep_jobs, prep.PREP_JOBS_SQL),
+    "personal_jobs": (jobs.personal_jobs, prep.PERSONAL_JOBS_SQL),
 }
 
 TABLES = ("member_contacts", "member_jobs", "member_roles", "pac_enrolments", "member_addresses",
