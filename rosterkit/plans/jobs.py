@@ -19,7 +19,7 @@ from rosterkit.functions import (
 )
 from rosterkit.operators.review import first_rows
 from rosterkit.plans import lists, prep
-from rosterkit.plans.sql_text import flag, integer, phone, tok
+from rosterkit.plans.sql_text import date, flag, integer, phone, tok
 from rosterkit.sources.extracts import Extracts
 
 
@@ -219,3 +219,10 @@ SELECT ord, {integer('employee_no')} AS employee_no, {integer('local_code')} AS
        {integer('agency_code')} AS agency_code
 FROM member_jobs
 """
+
+DATE_NORMALIZATION_SQL = f"""
+SELECT ord, birth_date, type_date, birth_ts, type_ts,
+       coalesce(strftime(birth_ts, '%m-%d-%Y'), '') AS birth_text, coalesce(strftime(type_ts, '%m-%d-%Y'), '') AS type_text
+FROM (SELECT ord, {tok('birth_date')} AS birth_date, {tok('type_date')} AS type_date,
+             {date('birth_date')} AS birth_ts, {date('type_date')} AS type_ts FROM member_jobs)
+"""

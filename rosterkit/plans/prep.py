@@ -21,7 +21,7 @@ from rosterkit.functions import (
 from rosterkit.operators.dedupe import distinct_rows, keep_first, keep_latest, stack_columns
 from rosterkit.operators.joins import recode
 from rosterkit.operators.rules import any_of, mask, rollup_flags, title_flags
-from rosterkit.plans.sql_text import flag, integer, tok
+from rosterkit.plans.sql_text import date, flag, integer, tok
 
 # Role flags and the exact position titles that set them. The officer list
 # carries the common misspelling "Secreatary" as well as the right spelling.
@@ -303,3 +303,30 @@ cand AS (
 SELECT email, ord, {_JOB_OUT} FROM cand
 QUALIFY row_number() OVER (PARTITION BY email ORDER BY r, ord) = 1
 """
+
+WORK_JOBS_SQL = f"""
+WITH p AS ({PREP_JOBS_SQL})
+SELECT lower(work_email) AS work_email, ord, {_JOB_OUT} FROM p
+WHERE {flag('job_active')} IS DISTINCT FROM false AND work_email IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY lower(work_email) ORDER BY {date('type_date')} DESC NULLS LAST, ord DESC) = 1
+"""
+
+LATEST_JOB_PER_MEMBER_SQL = f"""
+WITH p AS ({PREP_JOBS_SQL})
+SELECT member_id, ord, job_id, member_type, {date('type_date')} AS type_ts, contract_code, agency_code,
+       {integer('local_code')} AS local_code
+FROM p WHERE {flag('job_active')} IS DISTINCT FROM false
+QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY {date('type_date')} DESC NULLS LAST, ord DESC) = 1
+"""
+
+_REFUSED = f"(coalesce({flag('mail_allowed')} = false, false) OR coalesce({flag('bad_address')}, false))"
+
+LATEST_ADDRESSES_SQL = f"""
+SELECT member_id, ord,
+       CASE WHEN NOT {_REFUSED} THEN {tok('address_line_1')} END AS address_line_1,
+       CASE WHEN NOT {_REFUSED} THEN {tok('city')} END AS city,
+       CASE WHEN NOT {_REFUSED} THEN {tok('state_abbr')} END AS state_abbr,
+       CASE WHEN NOT {_REFUSED} THEN {tok('zip_code')} END AS zip_code
+FROM member_addresses
+QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY {date('last_updated_on')} DESC NULLS LAST, ord DESC) = 1
+"""

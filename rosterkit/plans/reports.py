@@ -29,7 +29,7 @@ from rosterkit.functions import (
 from rosterkit.operators.dedupe import keep_first, stack_columns
 from rosterkit.operators.joins import lookup_map
 from rosterkit.plans import jobs, lists, prep
-from rosterkit.plans.sql_text import flag, phone, tok
+from rosterkit.plans.sql_text import date, flag, phone, tok
 from rosterkit.sources.extracts import Extracts
 
 EMAIL_COLUMNS = ("home_email", "external_email", "work_email")
@@ -701,3 +701,26 @@ SELECT coalesce(n.email, o.email) AS email,
 FROM new n FULL JOIN old o ON n.email = o.email
 WHERE o.email IS NULL OR n.email IS NULL OR o.member_id <> n.member_id
 """
+
+ADDRESS_CHANGE_COUNTS_SQL = f"""
+SELECT member_id, count(*) AS address_rows,
+       count(DISTINCT CASE WHEN {tok('address_line_1')} IS NOT NULL THEN
+             [lower(regexp_replace({tok('address_line_1')}, '^\\s+|\\s+$', '', 'g')),
+              lower(regexp_replace({tok('zip_code')}, '^\\s+|\\s+$', '', 'g'))] END) AS distinct_addresses,
+       max({date('last_updated_on')}) AS latest_update
+FROM member_addresses GROUP BY member_id
+"""
+
+TYPE_CHANGES_BY_MONTH_SQL = f"""
+WITH p AS (SELECT member_id, member_type, {date('type_date')} AS ts FROM ({prep.PREP_JOBS_SQL}))
+SELECT strftime(ts, '%Y-%m') AS month, member_type, count(*) AS job_rows, count(DISTINCT member_id) AS members
+FROM p WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+MEMBER_TYPE_TRANSITIONS_SQL = f"""
+WITH p AS (SELECT member_id, ord, member_type, {date('type_date')} AS ts FROM ({prep.PREP_JOBS_SQL})),
+s AS (SELECT member_id, lag(member_type) OVER w AS from_type, member_type AS to_type, row_number() OVER w AS pos
+      FROM p WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY member_id ORDER BY ts, ord))
+SELECT from_type, to_type, count(*) AS pair_count, count(DISTINCT member_id) AS members
+FROM s WHERE pos > 1 GROUP BY 1, 2
+"""

@@ -39,6 +39,13 @@ CASES = {
     "integer_coercion": (jobs.integer_coercion, jobs.INTEGER_COERCION_SQL),
     "prep_jobs": (jobs.prep_jobs, prep.PREP_JOBS_SQL),
     "personal_jobs": (jobs.personal_jobs, prep.PERSONAL_JOBS_SQL),
+    "date_normalization": (jobs.date_normalization, jobs.DATE_NORMALIZATION_SQL),
+    "work_jobs": (jobs.work_jobs, prep.WORK_JOBS_SQL),
+    "latest_job_per_member": (jobs.latest_job_per_member, prep.LATEST_JOB_PER_MEMBER_SQL),
+    "latest_addresses": (jobs.latest_addresses, prep.LATEST_ADDRESSES_SQL),
+    "address_change_counts": (reports.address_change_counts, reports.ADDRESS_CHANGE_COUNTS_SQL),
+    "type_changes_by_month": (reports.type_changes_by_month, reports.TYPE_CHANGES_BY_MONTH_SQL),
+    "member_type_transitions": (reports.member_type_transitions, reports.MEMBER_TYPE_TRANSITIONS_SQL),
 }
 
 TABLES = ("member_contacts", "member_jobs", "member_roles", "pac_enrolments", "member_addresses",
