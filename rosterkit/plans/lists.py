@@ -22,6 +22,7 @@ from rosterkit.operators.joins import attach_values, left_enrich, small_rows
 from rosterkit.operators.review import sample_exact
 from rosterkit.operators.schema import enforce_types, fill_defaults, q, require_columns
 from rosterkit.plans import prep
+from rosterkit.plans.sql_text import date, integer, phone
 from rosterkit.sources.extracts import Extracts
 
 PERSONAL, WORK = "personal", "work"
@@ -255,3 +256,58 @@ def local_list(personal: DataFrame, local: int | None = None, column: str = "loc
 
 def list_from_folder(spark: SparkSession, folder: str, variant: str, **opts) -> DataFrame:
     return finished_list(Prepared.from_extracts(Extracts.of(spark, folder)), variant, **opts)
+
+
+# --- the lists stated in SQL, over the tables registered under their names -------------------
+
+
+def _name_sql(col: str) -> str:
+    return f"coalesce(upper(substring(lower({col}), 1, 1)) || substring(lower({col}), 2), '')"
+
+
+def _list_sql(variant: str) -> str:
+    key = email_column(variant)
+    contacts = prep.PERSONAL_CONTACTS_SQL if variant == PERSONAL else prep.WORK_CONTACTS_SQL
+    job_rows = prep.PERSONAL_JOBS_SQL if variant == PERSONAL else prep.WORK_JOBS_SQL
+    other = ("SELECT DISTINCT member_id, work_email AS other FROM (" + prep.WORK_CONTACTS_SQL + ")"
+             if variant == PERSONAL else
+             "SELECT DISTINCT member_id, email AS other FROM (" + prep.PERSONAL_CONTACTS_SQL + ")")
+    head = ("c.cell_phone_n AS mobile, c.email AS email" if variant == PERSONAL
+            else "c.work_email AS work_email, c.cell_phone_n AS mobile")
+    other_name = "work_email" if variant == PERSONAL else "email"
+    flag_cols = ("local_president", "exec_board", "policy_delegate", "steward", "local_officer")
+    flag_src = ("local_president", "exec_board_member", "policy_committee_delegate", "steward", "local_officer")
+    return f"""
+WITH c AS (SELECT *, {phone('cell_phone')} AS cell_phone_n FROM ({contacts})),
+j AS ({job_rows}),
+pac AS ({prep.PAC_FLAGS_SQL}),
+r AS ({prep.ROLE_FLAGS_SQL}),
+a AS ({prep.LATEST_ADDRESSES_SQL}),
+w AS ({prep.WORKSITES_DISTINCT_SQL}),
+o AS ({other})
+SELECT c.member_id AS member_number, {_name_sql('c.first_name')} AS first_name,
+       {_name_sql('c.last_name')} AS last_name, {head},
+       coalesce(pac.pac_active, 'N') AS pac_member,
+       {", ".join(f"coalesce(r.{s}, 'N') AS {t}" for s, t in zip(flag_src, flag_cols))},
+       coalesce(strftime({date('j.birth_date')}, '%m-%d-%Y'), '') AS birth_date,
+       {integer('j.local_code')} AS local_number, j.member_type AS membership_type,
+       coalesce(strftime({date('j.type_date')}, '%m-%d-%Y'), '') AS membership_type_date,
+       {integer('j.agency_code')} AS employer_code, j.job_class_code AS job_class, j.mod_card,
+       j.agency_name AS agency, j.unit_code AS bargaining_unit, j.building_name AS org_unit,
+       j.contract_code AS contract, j.job_active,
+       a.address_line_1 AS street, a.city, a.state_abbr AS state, a.zip_code AS zip,
+       {integer('w.policy_group_code')} AS policy_group, w.work_address AS worksite_street, w.work_city,
+       w.work_county, w.site_code AS subagency, w.field_office,
+       o.other AS {other_name}
+FROM c
+LEFT JOIN j ON c.{key} = j.{key}
+LEFT JOIN pac ON c.member_id = pac.member_id
+LEFT JOIN r ON c.member_id = r.member_id
+LEFT JOIN a ON c.member_id = a.member_id
+LEFT JOIN w ON c.job_id = w.job_id
+LEFT JOIN o ON c.member_id = o.member_id
+"""
+
+
+PERSONAL_LIST_SQL = _list_sql(PERSONAL)
+WORK_LIST_SQL = _list_sql(WORK)

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from rosterkit.plans import jobs, prep, quality, reports
+from rosterkit.plans import jobs, lists, prep, quality, reports
 
 CASES = {
     "personal_contacts": (jobs.personal_contacts, prep.PERSONAL_CONTACTS_SQL),
@@ -46,6 +46,8 @@ CASES = {
     "address_change_counts": (reports.address_change_counts, reports.ADDRESS_CHANGE_COUNTS_SQL),
     "type_changes_by_month": (reports.type_changes_by_month, reports.TYPE_CHANGES_BY_MONTH_SQL),
     "member_type_transitions": (reports.member_type_transitions, reports.MEMBER_TYPE_TRANSITIONS_SQL),
+    "personal_list": (jobs.personal_list, lists.PERSONAL_LIST_SQL),
+    "work_list": (jobs.work_list, lists.WORK_LIST_SQL),
 }
 
 TABLES = ("member_contacts", "member_jobs", "member_roles", "pac_enrolments", "member_addresses",
