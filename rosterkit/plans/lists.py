@@ -311,3 +311,10 @@ LEFT JOIN o ON c.member_id = o.member_id
 
 PERSONAL_LIST_SQL = _list_sql(PERSONAL)
 WORK_LIST_SQL = _list_sql(WORK)
+
+LOCAL_PERSONAL_LIST_SQL = f"""
+WITH l AS ({PERSONAL_LIST_SQL}),
+top AS (SELECT local_number FROM l WHERE local_number IS NOT NULL GROUP BY local_number
+        ORDER BY count(*) DESC, local_number LIMIT 1)
+SELECT l.* FROM l JOIN top ON l.local_number = top.local_number
+"""

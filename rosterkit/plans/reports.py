@@ -724,3 +724,113 @@ s AS (SELECT member_id, lag(member_type) OVER w AS from_type, member_type AS to_
 SELECT from_type, to_type, count(*) AS pair_count, count(DISTINCT member_id) AS members
 FROM s WHERE pos > 1 GROUP BY 1, 2
 """
+
+LIST_COUNTS_BY_CONTRACT_SQL = f"""
+SELECT 'personal' AS list, contract, membership_type, count(*) AS rows, count(DISTINCT member_number) AS members
+FROM ({lists.PERSONAL_LIST_SQL}) GROUP BY 2, 3
+UNION ALL
+SELECT 'work', contract, membership_type, count(*), count(DISTINCT member_number)
+FROM ({lists.WORK_LIST_SQL}) GROUP BY 2, 3
+"""
+
+STALE_ADDRESSES_SQL = f"""
+WITH s AS ({ADDRESS_CHANGE_COUNTS_SQL}),
+m AS (SELECT max({date('last_updated_on')}) AS as_of FROM member_addresses)
+SELECT member_id, latest_update FROM s, m
+WHERE latest_update IS NULL OR latest_update < as_of - INTERVAL 5 YEAR
+"""
+
+PAC_RATE_BY_LOCAL_SQL = f"""
+WITH l AS ({prep.LATEST_JOB_PER_MEMBER_SQL}), p AS ({prep.PAC_FLAGS_SQL})
+SELECT l.local_code AS local_number, count(*) AS members, count(p.member_id) AS pac_members,
+       count(p.member_id) / count(*) AS pac_rate
+FROM l LEFT JOIN p ON l.member_id = p.member_id GROUP BY 1
+"""
+
+ROLE_ROSTER_BY_LOCAL_SQL = f"""
+WITH r AS ({prep.ROLE_FLAGS_SQL}), l AS ({prep.LATEST_JOB_PER_MEMBER_SQL})
+SELECT l.local_code AS local_number,
+       count(CASE WHEN local_president = 'Y' THEN 1 END) AS presidents,
+       count(CASE WHEN exec_board_member = 'Y' THEN 1 END) AS board_members,
+       count(CASE WHEN policy_committee_delegate = 'Y' THEN 1 END) AS delegates,
+       count(CASE WHEN steward = 'Y' THEN 1 END) AS stewards,
+       count(CASE WHEN local_officer = 'Y' THEN 1 END) AS officers
+FROM r LEFT JOIN l ON r.member_id = l.member_id GROUP BY 1
+"""
+
+_PHONE_MEMBERS = f"""
+SELECT DISTINCT member_id FROM member_contacts
+WHERE {flag('phone_allowed')} IS DISTINCT FROM false AND {phone('cell_phone')} IS NOT NULL"""
+
+MEMBERS_MISSING_CONTACT_SQL = f"""
+SELECT DISTINCT member_id FROM member_contacts
+EXCEPT SELECT member_id FROM ({prep.PERSONAL_CONTACTS_SQL})
+EXCEPT SELECT member_id FROM ({prep.WORK_CONTACTS_SQL})
+EXCEPT {_PHONE_MEMBERS}
+EXCEPT SELECT member_id FROM ({prep.LATEST_ADDRESSES_SQL}) WHERE address_line_1 IS NOT NULL
+"""
+
+CONTACTABILITY_BY_AGENCY_SQL = f"""
+WITH l AS ({prep.LATEST_JOB_PER_MEMBER_SQL}),
+e AS (SELECT DISTINCT member_id FROM ({prep.PERSONAL_CONTACTS_SQL})),
+w AS (SELECT DISTINCT member_id FROM ({prep.WORK_CONTACTS_SQL})),
+p AS ({_PHONE_MEMBERS}),
+m AS (SELECT DISTINCT member_id FROM ({prep.LATEST_ADDRESSES_SQL}) WHERE address_line_1 IS NOT NULL)
+SELECT l.agency_code, count(*) AS members, count(e.member_id) AS with_email, count(w.member_id) AS with_work_email,
+       count(p.member_id) AS with_phone, count(m.member_id) AS with_mail
+FROM l LEFT JOIN e ON l.member_id = e.member_id LEFT JOIN w ON l.member_id = w.member_id
+LEFT JOIN p ON l.member_id = p.member_id LEFT JOIN m ON l.member_id = m.member_id
+GROUP BY 1
+"""
+
+_NAME = "coalesce(upper(substring(lower({c}), 1, 1)) || substring(lower({c}), 2), '')"
+
+STEWARD_DIRECTORY_SQL = f"""
+WITH s AS (SELECT member_id FROM ({prep.ROLE_FLAGS_SQL}) WHERE steward = 'Y'),
+f AS (SELECT member_id, {tok('first_name')} AS first_name, {tok('last_name')} AS last_name FROM member_contacts
+      QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY ord) = 1),
+l AS ({prep.LATEST_JOB_PER_MEMBER_SQL}),
+w AS (SELECT member_id, min(work_email) AS work_email FROM ({prep.WORK_CONTACTS_SQL}) GROUP BY member_id),
+p AS (SELECT member_id, {phone('cell_phone')} AS mobile FROM member_contacts
+      WHERE {flag('phone_allowed')} IS DISTINCT FROM false AND {phone('cell_phone')} IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY ord) = 1)
+SELECT s.member_id, {_NAME.format(c='f.first_name')} AS first_name, {_NAME.format(c='f.last_name')} AS last_name,
+       l.local_code AS local_number, w.work_email, p.mobile
+FROM s LEFT JOIN f ON s.member_id = f.member_id LEFT JOIN l ON s.member_id = l.member_id
+LEFT JOIN w ON s.member_id = w.member_id LEFT JOIN p ON s.member_id = p.member_id
+"""
+
+DUPLICATE_MEMBER_CANDIDATES_SQL = f"""
+WITH n AS (SELECT DISTINCT member_id, {_NAME.format(c=tok('first_name'))} AS first_name,
+                  {_NAME.format(c=tok('last_name'))} AS last_name FROM member_contacts),
+b AS (SELECT DISTINCT member_id, CAST({date('birth_date')} AS DATE) AS birth_date FROM member_jobs),
+c AS (SELECT DISTINCT n.member_id, first_name, last_name, birth_date FROM n JOIN b ON n.member_id = b.member_id
+      WHERE first_name <> '' AND last_name <> '' AND birth_date IS NOT NULL)
+SELECT a.member_id AS member_a, z.member_id AS member_b, a.first_name, a.last_name, a.birth_date
+FROM c a JOIN c z ON a.first_name = z.first_name AND a.last_name = z.last_name AND a.birth_date = z.birth_date
+WHERE a.member_id < z.member_id
+"""
+
+WORKSITE_CONTACTABILITY_SQL = f"""
+WITH s AS (SELECT DISTINCT w.site_code, j.member_id
+           FROM member_jobs j JOIN ({prep.WORKSITES_DISTINCT_SQL}) w ON j.job_id = w.job_id
+           WHERE {flag('job_active')} IS DISTINCT FROM false),
+cm AS (SELECT DISTINCT member_id FROM member_contacts),
+e AS (SELECT DISTINCT member_id FROM ({prep.PERSONAL_CONTACTS_SQL})),
+w AS (SELECT DISTINCT member_id FROM ({prep.WORK_CONTACTS_SQL})),
+p AS ({_PHONE_MEMBERS}),
+m AS (SELECT DISTINCT member_id FROM ({prep.LATEST_ADDRESSES_SQL}) WHERE address_line_1 IS NOT NULL),
+x AS (SELECT s.site_code, s.member_id,
+             cm.member_id IS NOT NULL AND e.member_id IS NOT NULL AS be,
+             cm.member_id IS NOT NULL AND w.member_id IS NOT NULL AS bw,
+             cm.member_id IS NOT NULL AND p.member_id IS NOT NULL AS bp,
+             cm.member_id IS NOT NULL AND m.member_id IS NOT NULL AS bm
+      FROM s LEFT JOIN cm ON s.member_id = cm.member_id LEFT JOIN e ON s.member_id = e.member_id
+      LEFT JOIN w ON s.member_id = w.member_id LEFT JOIN p ON s.member_id = p.member_id
+      LEFT JOIN m ON s.member_id = m.member_id)
+SELECT site_code, count(*) AS members, count(CASE WHEN be THEN 1 END) AS reachable_by_email,
+       count(CASE WHEN bw THEN 1 END) AS reachable_by_work_email, count(CASE WHEN bp THEN 1 END) AS reachable_by_phone,
+       count(CASE WHEN bm THEN 1 END) AS reachable_by_mail,
+       count(CASE WHEN NOT (be OR bw OR bp OR bm) THEN 1 END) AS unreachable
+FROM x GROUP BY site_code
+"""

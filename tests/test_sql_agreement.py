@@ -48,6 +48,16 @@ CASES = {
     "member_type_transitions": (reports.member_type_transitions, reports.MEMBER_TYPE_TRANSITIONS_SQL),
     "personal_list": (jobs.personal_list, lists.PERSONAL_LIST_SQL),
     "work_list": (jobs.work_list, lists.WORK_LIST_SQL),
+    "local_personal_list": (jobs.local_personal_list, lists.LOCAL_PERSONAL_LIST_SQL),
+    "list_counts_by_contract": (reports.list_counts_by_contract, reports.LIST_COUNTS_BY_CONTRACT_SQL),
+    "stale_addresses": (reports.stale_addresses, reports.STALE_ADDRESSES_SQL),
+    "pac_rate_by_local": (reports.pac_rate_by_local, reports.PAC_RATE_BY_LOCAL_SQL),
+    "role_roster_by_local": (reports.role_roster_by_local, reports.ROLE_ROSTER_BY_LOCAL_SQL),
+    "members_missing_contact": (reports.members_missing_contact, reports.MEMBERS_MISSING_CONTACT_SQL),
+    "contactability_by_agency": (reports.contactability_by_agency, reports.CONTACTABILITY_BY_AGENCY_SQL),
+    "steward_directory": (reports.steward_directory, reports.STEWARD_DIRECTORY_SQL),
+    "duplicate_member_candidates": (reports.duplicate_member_candidates, reports.DUPLICATE_MEMBER_CANDIDATES_SQL),
+    "worksite_contactability": (reports.worksite_contactability, reports.WORKSITE_CONTACTABILITY_SQL),
 }
 
 TABLES = ("member_contacts", "member_jobs", "member_roles", "pac_enrolments", "member_addresses",
