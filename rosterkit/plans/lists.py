@@ -318,3 +318,18 @@ top AS (SELECT local_number FROM l WHERE local_number IS NOT NULL GROUP BY local
         ORDER BY count(*) DESC, local_number LIMIT 1)
 SELECT l.* FROM l JOIN top ON l.local_number = top.local_number
 """
+
+
+def _header_map_validation_sql() -> str:
+    names = " UNION ALL ".join(f"SELECT '{v}' AS variant, '{c}' AS name" for v in (PERSONAL, WORK)
+                               for c in assembled_columns(v))
+    return f"""
+WITH a AS ({names})
+SELECT 'personal' AS variant, from_personal AS from_name, to_personal AS to_name,
+       from_personal IN (SELECT name FROM a WHERE variant = 'personal') AS present FROM header_map
+UNION ALL
+SELECT 'work', from_work, to_work, from_work IN (SELECT name FROM a WHERE variant = 'work') FROM header_map
+"""
+
+
+HEADER_MAP_VALIDATION_SQL = _header_map_validation_sql()

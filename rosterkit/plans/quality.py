@@ -22,8 +22,9 @@ from rosterkit.functions import (
     with_dates,
 )
 from rosterkit.functions.sql import ident
+from rosterkit.functions.text import NULL_TOKENS
 from rosterkit.operators.review import profile
-from rosterkit.plans.sql_text import flag
+from rosterkit.plans.sql_text import date, flag, integer, phone, tok
 from rosterkit.sources.extracts import Extracts
 from rosterkit.sources.schemas import EXTRACTS, FLAG_COLUMNS, ORDERED_EXTRACTS
 
@@ -147,3 +148,51 @@ REPEATED_EXPORT_ROWS_SQL = "\nUNION ALL\n".join(
     f" FROM {t}"
     for t in ORDERED_EXTRACTS
 )
+
+
+
+def _profile_sql() -> str:
+    parts = []
+    for table, schema in EXTRACTS.items():
+        for f in schema.fields:
+            t = f.dataType.simpleString()
+            present = f"count({tok(f.name)})" if t == "string" else f"count({f.name})"
+            parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, '{t}' AS data_type,"
+                         f" count(*) AS row_count, {present} AS non_null_count FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+EXTRACT_PROFILE_SQL = _profile_sql()
+
+
+def _unread_sql(table: str, col: str) -> str:
+    if col in FLAG_COLUMNS.get(table, ()):
+        rule = flag(col)
+    elif col in PHONE_COLUMNS.get(table, ()):
+        rule = phone(col)
+    elif col in INTEGER_COLUMNS.get(table, ()):
+        rule = integer(col)
+    elif col in DATE_COLUMNS.get(table, ()):
+        rule = date(col)
+    else:
+        return "0"
+    return f"count(CASE WHEN {tok(col)} IS NOT NULL AND ({rule}) IS NULL THEN 1 END)"
+
+
+def _quality_sql() -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+    parts = []
+    for table, schema in EXTRACTS.items():
+        for f in schema.fields:
+            if f.dataType.simpleString() != "string":
+                continue
+            c = f.name
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS row_count,"
+                f" count(*) - count({c}) AS null_count, count(CASE WHEN {c} IN ({tokens}) THEN 1 END) AS token_count,"
+                f" count(CASE WHEN regexp_matches({c}, '^\\s|\\s$') THEN 1 END) AS padded_count,"
+                f" {_unread_sql(table, c)} AS unread_count FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+EXTRACT_QUALITY_REPORT_SQL = _quality_sql()

@@ -131,3 +131,11 @@ def maintained_list(spark: SparkSession, table: str, variant: str) -> DataFrame:
     key = lists.email_column(variant)
     cur = changelog.read_current(spark, table, [key])
     return cur
+
+
+# What a refresh reports, stated in SQL over the tables registered under their names.
+LIST_REFRESH_RUN_SQL = f"""
+SELECT 'personal_list' AS output, (SELECT count(*) FROM ({lists.PERSONAL_LIST_SQL})) AS row_count
+UNION ALL SELECT 'work_list', (SELECT count(*) FROM ({lists.WORK_LIST_SQL}))
+UNION ALL SELECT 'review_sample', least(100, (SELECT count(*) FROM ({lists.PERSONAL_LIST_SQL})))
+"""

@@ -29,6 +29,7 @@ from rosterkit.operators.rules import title_flags
 from rosterkit.plans import prep
 from rosterkit.sources import schemas
 from rosterkit.sources.extracts import conform
+from rosterkit.plans.sql_text import flag, tok
 from rosterkit.streaming import changelog
 
 
@@ -177,3 +178,14 @@ def suppression_table(spark: SparkSession, table: str) -> DataFrame:
     pairs = changelog.read_current(spark, table, ["email", "member_id"])
     return pairs.groupBy("email").agg(
         F.min("first_ord").alias("first_ord"), F.count(F.lit(1)).alias("member_count"))
+
+
+# The suppression table stated in SQL, over the contacts table registered under its name.
+SUPPRESSION_SQL = "\nUNION ALL\n".join(
+    f"SELECT lower({tok(c)}) AS email, member_id, ord FROM member_contacts"
+    f" WHERE {flag('email_allowed')} = false AND {tok(c)} IS NOT NULL"
+    for c in ("home_email", "external_email", "work_email")
+)
+SUPPRESSION_SQL = f"""
+SELECT email, min(ord) AS first_ord, count(DISTINCT member_id) AS member_count FROM ({SUPPRESSION_SQL}) GROUP BY email
+"""

@@ -58,6 +58,9 @@ CASES = {
     "steward_directory": (reports.steward_directory, reports.STEWARD_DIRECTORY_SQL),
     "duplicate_member_candidates": (reports.duplicate_member_candidates, reports.DUPLICATE_MEMBER_CANDIDATES_SQL),
     "worksite_contactability": (reports.worksite_contactability, reports.WORKSITE_CONTACTABILITY_SQL),
+    "header_map_validation": (jobs.header_map_validation, lists.HEADER_MAP_VALIDATION_SQL),
+    "extract_profile": (quality.extract_profile, quality.EXTRACT_PROFILE_SQL),
+    "extract_quality_report": (quality.extract_quality_report, quality.EXTRACT_QUALITY_REPORT_SQL),
 }
 
 TABLES = ("member_contacts", "member_jobs", "member_roles", "pac_enrolments", "member_addresses",
