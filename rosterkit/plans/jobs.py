@@ -226,3 +226,9 @@ SELECT ord, birth_date, type_date, birth_ts, type_ts,
 FROM (SELECT ord, {tok('birth_date')} AS birth_date, {tok('type_date')} AS type_date,
              {date('birth_date')} AS birth_ts, {date('type_date')} AS type_ts FROM member_jobs)
 """
+
+JOBS_FOR_MEMBER_SQL = f"""
+SELECT ord, member_id, job_id, {tok('member_type')} AS member_type, {tok('type_date')} AS type_date,
+       {tok('unit_code')} AS unit_code, {tok('job_active')} AS job_active
+FROM member_jobs WHERE member_id = (SELECT min(member_id) FROM member_jobs)
+"""

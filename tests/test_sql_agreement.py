@@ -61,6 +61,7 @@ CASES = {
     "header_map_validation": (jobs.header_map_validation, lists.HEADER_MAP_VALIDATION_SQL),
     "extract_profile": (quality.extract_profile, quality.EXTRACT_PROFILE_SQL),
     "extract_quality_report": (quality.extract_quality_report, quality.EXTRACT_QUALITY_REPORT_SQL),
+    "jobs_for_member": (jobs.jobs_for_member, jobs.JOBS_FOR_MEMBER_SQL),
 }
 
 TABLES = ("member_contacts", "member_jobs", "member_roles", "pac_enrolments", "member_addresses",
