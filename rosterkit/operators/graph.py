@@ -86,12 +86,29 @@ def component_sizes(labels: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("id", "component", "size")
 
 
-def link_by_key(members: DataFrame, key: str, member: str = "member_id") -> DataFrame:
-    """Edges that tie every member holding a key to the key's smallest member.
+# A key's members are spread over this many buckets before they are linked.
+LINK_SALTS = 64
 
-    A key shared by ``k`` members gives ``k - 1`` edges, never all pairs.
+
+def link_by_key(members: DataFrame, key: str, member: str = "member_id", salts: int = LINK_SALTS) -> DataFrame:
+    """Edges that connect all members holding the same key, never all pairs.
+
+    Members are spread over ``salts`` buckets per key by a hash of the member;
+    each member links to its bucket's smallest member, and each bucket's
+    smallest member links to the key's smallest member. A key shared by
+    ``k`` members gives fewer than ``k + salts`` edges. The member-level
+    join is keyed on (key, bucket), so a key held by a third of all members
+    is spread over up to ``salts`` tasks instead of landing in one.
     """
-    rows = members.where(F.col(key).isNotNull() & F.col(member).isNotNull()).select(key, member).distinct()
-    low = rows.groupBy(key).agg(F.min(member).alias("__low"))
-    return rows.join(low, key).where(F.col(member) != F.col("__low")).select(
+    rows = (
+        members.where(F.col(key).isNotNull() & F.col(member).isNotNull())
+        .select(key, member).distinct()
+        .withColumn("__salt", F.pmod(F.xxhash64(member), F.lit(salts)))
+    )
+    bucket_low = rows.groupBy(key, "__salt").agg(F.min(member).alias("__low"))
+    to_bucket = rows.join(bucket_low, [key, "__salt"]).select(
         F.col(member).alias("src"), F.col("__low").alias("dst"))
+    key_low = bucket_low.groupBy(key).agg(F.min("__low").alias("__top"))
+    to_key = bucket_low.join(key_low, key).select(F.col("__low").alias("src"), F.col("__top").alias("dst"))
+    both = to_bucket.unionByName(to_key)
+    return both.where(F.col("src") != F.col("dst"))
