@@ -111,3 +111,18 @@ def test_sample_exact_is_seeded_sub_multiset(spark):
     full = Counter(rows(df))
     assert all(full[k] >= v for k, v in Counter(s1).items())
     assert len(rows(sample_exact(df.limit(10), 100))) == 10
+
+
+def test_hot_key_links_without_pairs(spark):
+    from rosterkit.operators.graph import LINK_SALTS, link_by_key
+    # One key held by 2,000 members, plus a few small keys.
+    rows = [("hot", m) for m in range(1, 2001)] + [("a", 5000), ("a", 5001), ("b", 6000)]
+    df = spark.createDataFrame(rows, "k string, member_id long")
+    edges = link_by_key(df, "k")
+    assert edges.count() < 2000 + LINK_SALTS + 1
+    plan = edges._jdf.queryExecution().executedPlan().toString()
+    assert "__salt" in plan
+    nodes = df.select(F.col("member_id").alias("id"))
+    labels = {r.id: r.component for r in connected_components(nodes, edges).collect()}
+    assert {labels[m] for m in range(1, 2001)} == {1}
+    assert labels[5001] == 5000 and labels[6000] == 6000
