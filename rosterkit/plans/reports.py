@@ -446,6 +446,26 @@ def contact_reexports(spark: SparkSession, folder: str) -> DataFrame:
     return per.select("member_id", "rows", names.alias("changed_columns"))
 
 
+def contact_changes_by_member(spark: SparkSession, folder: str) -> DataFrame:
+    """For members exported more than once: the fields that differ between their first and last row.
+
+    First and last follow the export sequence; null equals null, case and
+    white space count. One aggregation per member (smallest and largest row
+    by ``ord``), partial before the shuffle.
+    """
+    c = Extracts.of(spark, folder)["member_contacts"]
+    compared = sorted(("first_name", "last_name", "home_email", "external_email", "work_email",
+                       "cell_phone", "job_id", "email_allowed", "phone_allowed"))
+    row = F.struct("ord", *compared)
+    per = c.groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(row).alias("__first"), F.max(row).alias("__last"))
+    names = F.array_compact(F.array(*[
+        F.when(~F.col(f"__first.{col}").eqNullSafe(F.col(f"__last.{col}")), F.lit(col)) for col in compared]))
+    return per.where(F.col("rows") >= 2).select(
+        "member_id", F.col("__first.ord").alias("first_ord"), F.col("__last.ord").alias("last_ord"),
+        names.alias("changed_columns"))
+
+
 # --- addresses -------------------------------------------------------------------------------
 
 
@@ -834,3 +854,15 @@ SELECT site_code, count(*) AS members, count(CASE WHEN be THEN 1 END) AS reachab
        count(CASE WHEN NOT (be OR bw OR bp OR bm) THEN 1 END) AS unreachable
 FROM x GROUP BY site_code
 """
+
+CONTACT_CHANGES_BY_MEMBER_SQL = f"""
+WITH c AS (SELECT member_id, ord, {", ".join(f"{tok(x)} AS {x}" if x != "job_id" else x
+                                           for x in _REEXPORT_COLUMNS)} FROM member_contacts),
+f AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY ord) = 1),
+l AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY ord DESC) = 1),
+n AS (SELECT member_id FROM member_contacts GROUP BY member_id HAVING count(*) >= 2)
+SELECT n.member_id, f.ord AS first_ord, l.ord AS last_ord,
+       list_filter([{", ".join(f"CASE WHEN f.{x} IS DISTINCT FROM l.{x} THEN '{x}' END" for x in _REEXPORT_COLUMNS)}],
+                   lambda x: x IS NOT NULL) AS changed_columns
+FROM n JOIN f ON n.member_id = f.member_id JOIN l ON n.member_id = l.member_id
+"""

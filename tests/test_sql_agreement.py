@@ -62,6 +62,7 @@ CASES = {
     "extract_profile": (quality.extract_profile, quality.EXTRACT_PROFILE_SQL),
     "extract_quality_report": (quality.extract_quality_report, quality.EXTRACT_QUALITY_REPORT_SQL),
     "jobs_for_member": (jobs.jobs_for_member, jobs.JOBS_FOR_MEMBER_SQL),
+    "contact_changes_by_member": (reports.contact_changes_by_member, reports.CONTACT_CHANGES_BY_MEMBER_SQL),
 }
 
 TABLES = ("member_contacts", "member_jobs", "member_roles", "pac_enrolments", "member_addresses",
