@@ -101,3 +101,20 @@ def test_opted_out_member_is_absent(spark, export):
     for variant in (lists.PERSONAL, lists.WORK):
         out = lists.list_from_folder(spark, export, variant)
         assert out.where("member_number = 3").count() == 0
+
+
+def test_refresh_writes_three_outputs_and_reruns_cleanly(spark, export, tmp_path):
+    import os
+
+    from rosterkit.plans import refresh
+
+    out = str(tmp_path / "lists")
+    first = {r.output: r.row_count for r in refresh.refresh_lists(spark, export, out).collect()}
+    again = {r.output: r.row_count for r in refresh.refresh_lists(spark, export, out).collect()}
+    assert first == again == {"personal_list": 5, "work_list": 3, "review_sample": 5}
+    for name, n in first.items():
+        back = spark.read.options(header="true", multiLine="true", escape='"').csv(f"{out}/{name}")
+        assert back.count() == n
+    assert len(os.listdir(f"{out}/_previous")) == 3
+    header = spark.read.option("header", "true").csv(f"{out}/personal_list").columns
+    assert header[:5] == ["member_number", "first_name", "last_name", "mobile", "email"]
