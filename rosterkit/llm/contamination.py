@@ -28,7 +28,7 @@ LITERAL = 2
 # Bits of the screen that documents' windows pass before they are joined with items.
 SCREEN_BITS = 1 << 25
 # Tokens whose codes a worker remembers.
-KNOWN_TOKENS = 500_000
+KNOWN_TOKENS = 200_000
 
 UNITS = frozenset(
     "mm cm m km inch inches foot feet ft yard yards mile miles mg g kg gram grams kilogram kilograms ton tons tonne tonnes oz ounce ounces "

@@ -27,14 +27,14 @@ from pyspark.sql import functions as F
 from rosterkit.llm.workers import ship
 
 # Labelled excerpts a language learns from at most, and their length in characters.
-EXCERPTS = 60
-EXCERPT_CHARS = 800
+EXCERPTS = 50
+EXCERPT_CHARS = 500
 # Every fifth excerpt is kept out of the automata to measure the phrases a language needs.
 MEASURED = 5
 # Letters with an arc column of their own; rarer ones share the rest by code point.
 OWN_LETTERS, SHARED_LETTERS = 80, 16
 # The automata of all languages together have at most about this many table cells.
-TABLE_CELLS = 40_000_000
+TABLE_CELLS = 20_000_000
 # Texts are walked in pieces of this many characters, so that a long one takes no longer.
 PIECE = 1024
 UNDETERMINED = "und"
@@ -139,20 +139,20 @@ class _Parser:
             learnt = [t for i, t in enumerate(texts) if len(texts) < MEASURED or i % MEASURED]
             codes = self.column[np.concatenate([np.append(t, 0) for t in learnt])][:room].tolist()
             arcs = _automaton(codes)
-            root = np.full(self.width, at * self.width * 4 + 1, np.int64)
+            kind = np.int32 if 16 * len(codes) * self.width * len(folded) < 2**31 else np.int64  # fewer than two states a character
+            root = np.full(self.width, at * self.width * 4 + 1, kind)
             for c, to in arcs[0].items():
                 root[c] += (to * self.width) * 4
             table = np.tile(root, (len(arcs), 1))  # where an arc is missing a phrase ends and the next begins
             for s, out in enumerate(arcs):
                 if out:
-                    table[s, list(out)] = (np.fromiter(out.values(), np.int64, len(out)) + at) * self.width * 4
+                    table[s, list(out)] = (np.fromiter(out.values(), kind, len(out)) + kind(at)) * self.width * 4
             table[:, -1] = (np.arange(len(arcs)) + at) * self.width * 4
+            del arcs
             tables.append(table)
             self.first.append(at * self.width)
-            at += len(arcs)
+            at += len(table)
         self.table = np.concatenate(tables).ravel()
-        if self.table.max() < 2**31:
-            self.table = self.table.astype(np.int32)
         self.first = np.array(self.first, self.table.dtype)
         self.needed = np.ones(len(folded))
         needed = np.array([self._own_rate(i, texts) for i, texts in enumerate(folded)])
@@ -199,16 +199,17 @@ class _Parser:
                 for t, b, s in zip(folded, best, score)]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _parser(samples: Samples) -> _Parser:
     return _Parser(samples)
 
 
-def _runs(texts: list[str | None], chars: int = 2_000_000) -> Iterator[list[str | None]]:
+def _runs(texts: pa.Array, chars: int = 1_000_000) -> Iterator[list[str | None]]:
+    """Parts of a column with about so many characters, so that little is held at a time."""
     run, size = [], 0
     for t in texts:
-        run.append(t)
-        size += len(t or "")
+        run.append(t.as_py())
+        size += len(run[-1] or "")
         if size >= chars:
             yield run
             run, size = [], 0
@@ -229,7 +230,7 @@ def language_of(text: Column | str, samples: Samples) -> Column:
         kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
         for batch in batches:
             out = []
-            for run in _runs(batch.to_pylist()):
+            for run in _runs(batch):
                 out += _parser(samples).predict(run) if samples.excerpts else [{"lang": UNDETERMINED, "score": 0.0}] * len(run)
             yield pa.array(out, kind)
 

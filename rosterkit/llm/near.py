@@ -12,8 +12,8 @@ their sets' intersection is at least ``SIMILARITY`` percent of their union.
 
 Candidates never include all pairs of a large group. Each key's smallest node is
 compared with the others; where the links found leave a key's nodes in one
-component nothing is left to compare, else further nodes take their turn until
-every pair of nodes in different components has been compared.
+component nothing is left to compare, else the nodes outside its main component
+take their turn until every pair in different components has been compared.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ BANDS, ROWS = 24, 4
 ESTIMATE_SLACK = 0.165
 # Nodes of a key that are compared with all its others at a time, after the first.
 TURN = 64
+BROADCAST_IDS = 1_000_000
 
 _FACTORS = np.random.default_rng(11).integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _BAND_FACTORS = np.random.default_rng(12).integers(1, 2**62, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -106,7 +107,10 @@ def _confirm(pairs: DataFrame, docs: DataFrame, size: int, similarity: int) -> D
                 keep.append(100 * both >= similarity * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
-    text = lambda side: docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    # Few ids are sent to the scan, so that other texts aren't shuffled.
+    wanted = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+    text = lambda side: wanted.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
     return pairs.select("a", "b").join(text("a"), "a").join(text("b"), "b").mapInArrow(compare, "src long, dst long")
 
 
@@ -151,37 +155,37 @@ def _links(docs, nodes, members, pairs, compared, size, similarity) -> DataFrame
             .where(F.col("estimate") >= similarity / 100 - ESTIMATE_SLACK)
         )
 
-    def apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-        """Pairs whose ends aren't in one component yet."""
-        side = lambda s: labels.select(F.col("node").alias(s), F.col("label").alias(f"label_{s}"))
-        joined = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
-        return joined.where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).drop("label_a", "label_b")
+    def joined(edges: DataFrame) -> DataFrame:
+        ends = edges.select(F.col("src").alias("id")).union(edges.select("dst"))
+        return connected_components(ends, edges).select(F.col("id").alias("node"), F.col("component").alias("label")).checkpoint()
 
     # Each node's likeliest partner first: most other pairs then lie within a component.
     waiting = likely(pairs).checkpoint()
-    best = waiting.groupBy("b").agg(F.max(F.struct("estimate", "a")).alias("m")).select(F.col("m")["a"].alias("a"), "b")
-    edges = _confirm(best, docs, size, similarity).checkpoint()
-    waiting = waiting.join(best, ["a", "b"], "left_anti")
+    best = waiting.groupBy("b").agg(F.max(F.struct("estimate", "a")).alias("m")).select(F.col("m")["a"].alias("a"), "b").checkpoint()
+    labels = joined(_confirm(best, docs, size, similarity).checkpoint())
+    waiting = waiting.join(best, ["a", "b"], "left_anti").select("a", "b")
     while True:
-        ends = edges.select(F.col("src").alias("id")).union(edges.select("dst"))
-        labels = connected_components(ends, edges).select(F.col("id").alias("node"), F.col("component").alias("label")).checkpoint()
-
-        # Keys whose nodes are still in several components, without the nodes that were compared with all others.
+        # Keys whose nodes are still in several components, without nodes that were compared with all others.
         members = members.join(compared, ["key", "node"], "left_anti").join(labels, "node", "left")
-        members = members.withColumn("label", F.coalesce("label", "node")).checkpoint()
+        members = members.select("key", "node", F.coalesce("label", "node").alias("label")).checkpoint()
         mixed = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("key")
         members = members.join(mixed, "key").checkpoint()
+        main = members.groupBy("key", "label").count().groupBy("key").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
         turn = Window.partitionBy("key").orderBy("node")
-        compared = members.withColumn("i", F.row_number().over(turn)).where(F.col("i") <= TURN).select("key", "node", "label").checkpoint()
-        pairs = (
-            compared.select("key", F.col("node").alias("a"), F.col("label").alias("x"))
-            .join(members.select("key", F.col("node").alias("b"), F.col("label").alias("y")), "key")
-            .where("a < b and x <> y").select("a", "b")
+        compared = members.join(main, "key").where("label <> main").withColumn("i", F.row_number().over(turn)).where(
+            F.col("i") <= TURN).select("key", "node", "label").checkpoint()
+        fresh = (
+            compared.select("key", F.col("node").alias("x"), F.col("label").alias("label_x"))
+            .join(members.select("key", F.col("node").alias("y"), F.col("label").alias("label_y")), "key").where("label_x <> label_y")
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         )
-        waiting = apart(waiting.select("a", "b").unionByName(likely(pairs).select("a", "b")).distinct(), labels).checkpoint()
+        side = lambda s: labels.select(F.col("node").alias(s), F.col("label").alias(f"label_{s}"))
+        waiting = waiting.union(likely(fresh).select("a", "b")).distinct().join(side("a"), "a", "left").join(side("b"), "b", "left").where(
+            F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b").checkpoint()
         if not waiting.isEmpty():
-            edges = edges.unionByName(_confirm(waiting, docs, size, similarity)).checkpoint()
-            waiting = waiting.limit(0)
+            found = _confirm(waiting, docs, size, similarity).checkpoint()
+            if not found.isEmpty():
+                labels = joined(found.union(labels.select("node", "label")))
         elif members.isEmpty():
             return labels
-        members, compared = members.drop("label"), compared.drop("label")
+        waiting, members, compared = waiting.limit(0), members.drop("label"), compared.drop("label")

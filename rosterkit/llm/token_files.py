@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -29,7 +30,7 @@ from rosterkit.llm.workers import ship
 # A block ends with the document that brings it to this many ids.
 BLOCK_IDS = 1 << 18
 # Pieces of text whose ids a worker remembers, and their longest length.
-KNOWN_PIECES, KNOWN_CHARS = 600_000, 40
+KNOWN_PIECES, KNOWN_CHARS = 300_000, 40
 
 BLOCKS = "part int, block int, doc_ids array<long>, sizes array<int>, checkpoints array<long>, bits binary"
 
@@ -50,19 +51,23 @@ class _Tokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.met = bytearray(1 << 22)  # pieces met before, by hash: most never come again and aren't kept
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.AFTER_WORD.split(t) if self.OTHER_SPACE.search(t) else self.PIECES.findall(t) for t in texts]
         pieces = set().union(*split)
-        if len(self.known) + len(pieces) > KNOWN_PIECES:
-            self.known = {}
         new = [p for p in pieces if p not in self.known]
-        found = dict(zip(new, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(new, add_special_tokens=False))))
-        self.known.update(found)
-        out = [b"".join(map(self.known.__getitem__, p)) for p in split]
-        for p in found:
-            if len(p) > KNOWN_CHARS:
-                del self.known[p]
+        ids = (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(new, add_special_tokens=False))
+        found = dict(zip(new, ids))
+        known = self.known.get
+        out = [b"".join([known(p) or found[p] if p else b"" for p in ps]) for ps in split]
+        for p in new:
+            h = hash(p) & 0x3FFFFF
+            if self.met[h] and len(p) <= KNOWN_CHARS:
+                if len(self.known) >= KNOWN_PIECES:
+                    self.known.clear()
+                self.known[p] = found[p]
+            self.met[h] = 1
         return out
 
 
@@ -91,8 +96,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition.value)
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                part = batch.slice(i, 500)
+            for i in range(0, batch.num_rows, 300):
+                part = batch.slice(i, 300)
                 ids = [np.frombuffer(b + end, "<u4") for b in tokenizer.encode([t or "" for t in part["text"].to_pylist()])]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(map(len, ids), pa.int64()), pa.array(map(_pack, ids), pa.binary())], names=["doc_id", "n", "ids"])

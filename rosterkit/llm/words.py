@@ -105,7 +105,7 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return scramble(total)
 
 
-def slices(texts: pa.Array, rows: int = 2000) -> Iterator[tuple[int, pa.Array]]:
+def slices(texts: pa.Array, rows: int = 500) -> Iterator[tuple[int, pa.Array]]:
     """Parts of a column with their first row, so that arrays made of them stay small."""
     for i in range(0, len(texts), rows):
         yield i, texts.slice(i, rows)
