@@ -59,7 +59,10 @@ def normalize_email(c: str) -> Column:
 
 
 def capitalize_name_sql(x: str) -> str:
-    return f"coalesce(concat(upper(substring(lower({x}), 1, 1)), substring(lower({x}), 2)), '')"
+    # lower() and upper() may turn one character into two, or a final sigma into another letter.
+    low = f"lower(translate({x}, '\u0130\u03a3', 'i\u03c3'))"
+    first = f"substring({low}, 1, 1)"
+    return f"coalesce(concat(if(length(upper({first})) = 1, upper({first}), {first}), substring({low}, 2)), '')"
 
 
 def capitalize_name(c: str) -> Column:

@@ -1,25 +1,13 @@
-"""Joins: lookup recoding, many-to-one enrichment and fan-out enrichment.
-
-Lookups are small by contract but are checked, not trusted: a lookup is
-read with a row cap, and only when it fits the cap is it turned into an
-in-plan map literal (no join and no exchange at all). A larger lookup falls
-back to an ordinary shuffled join and its key uniqueness is enforced in the
-plan itself.
-"""
+"""Joins: lookup recoding, many-to-one enrichment and fan-out enrichment."""
 
 from __future__ import annotations
 
-import weakref
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterkit.functions.sql import ident, text
+from rosterkit.functions.sql import ident
 from rosterkit.operators.schema import q
 
-# Lookups with at most this many rows are inlined as map literals.
-MAX_INLINE_LOOKUP_ROWS = 10_000
-
 # Null join keys never match; they are spread over this many salt values so
 # that a column full of nulls does not pile into one shuffle partition.
 NULL_KEY_SALTS = 64
@@ -29,48 +17,11 @@ class DuplicateLookupKey(ValueError):
     """A lookup's key column holds the same value twice."""
 
 
-_SMALL: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
-
-
-def small_rows(df: DataFrame, max_rows: int) -> list:
-    """Up to ``max_rows + 1`` rows of a small table, read once per DataFrame object."""
-    cache = _SMALL.setdefault(df, {})
-    if max_rows not in cache:
-        cache[max_rows] = df.limit(max_rows + 1).collect()
-    return cache[max_rows]
-
-
-def lookup_map(lookup: DataFrame, key: str, value: str,
-               max_rows: int = MAX_INLINE_LOOKUP_ROWS) -> Column | None:
-    """A map literal for a small lookup, or ``None`` when it exceeds ``max_rows``.
-
-    Raises :class:`DuplicateLookupKey` when a key repeats.
-    """
-    rows = [(r[key], r[value]) for r in small_rows(lookup, max_rows)]
-    if len(rows) > max_rows:
-        return None
-    seen: dict = {}
-    dups = []
-    for k, v in rows:
-        if k in seen:
-            dups.append(k)
-        seen[k] = v
-    if dups:
-        raise DuplicateLookupKey(f"lookup key {key} repeats: {sorted(set(map(str, dups)))}")
-    vtype = lookup.schema[value].dataType.simpleString()
-    pairs = ", ".join(
-        f"{_literal(k)}, {_literal(v)}" for k, v in seen.items() if k is not None
-    )
-    # One SQL map literal: a single call to build, evaluated inside generated code.
-    return F.expr(f"CAST(map({pairs}) AS MAP<STRING, {vtype}>)" if pairs else f"CAST(map() AS MAP<STRING, {vtype}>)")
-
-
-def _literal(v) -> str:
-    if v is None:
-        return "NULL"
-    if isinstance(v, str):
-        return text(v)
-    return repr(v)
+def require_unique_key(lookup: DataFrame, key: str) -> None:
+    """Raises :class:`DuplicateLookupKey` naming a few keys when any repeats."""
+    repeated = lookup.groupBy(q(key)).count().where("count > 1").limit(5).collect()
+    if repeated:
+        raise DuplicateLookupKey(f"lookup key {key} repeats: {sorted(str(r[0]) for r in repeated)}")
 
 
 def recode(df: DataFrame, col: str, lookup: DataFrame, key: str, value: str,
@@ -78,25 +29,16 @@ def recode(df: DataFrame, col: str, lookup: DataFrame, key: str, value: str,
     """Translates ``col`` through ``lookup`` by exact match; unmatched gives null.
 
     The result goes to ``into``, or replaces ``col`` in place. A repeated
-    lookup key is an error.
+    lookup key is an error. Spark broadcasts the lookup while it is small.
     """
     into = into or col
-    m = lookup_map(lookup, key, value)
-    if m is not None:
-        return df.withColumn(into, F.try_element_at(m, q(col)))
-    # Large lookup: a shuffled left join, failing the job on a repeated key.
-    counted = (
-        lookup.groupBy(q(key).alias("__lk"))
-        .agg(F.first(q(value)).alias("__lv"), F.count(F.lit(1)).alias("__ln"))
-        .withColumn("__lv", F.when(F.col("__ln") == 1, F.col("__lv")).otherwise(
-            F.raise_error(F.concat(F.lit(f"lookup key {key} repeats: "), F.col("__lk")))))
-    )
-    out = df.join(counted, q(col) == F.col("__lk"), "left")
-    cols = [c for c in df.columns if c != into] if into != col else df.columns
-    sel = [F.col("__lv").alias(into) if c == into else q(c) for c in cols]
-    if into not in cols:
-        sel.append(F.col("__lv").alias(into))
-    return out.select(*sel)
+    require_unique_key(lookup, key)
+    pairs = lookup.select(q(key).alias("__code"), q(value).alias("__value"))
+    joined = left_enrich(df.withColumn("__code", q(col)), pairs, "__code")
+    out = [F.col("__value").alias(into) if c == into else q(c) for c in df.columns]
+    if into not in df.columns:
+        out.append(F.col("__value").alias(into))
+    return joined.select(*out)
 
 
 def _salt_for_nulls(key: Column, salt_source: list[Column]) -> Column:

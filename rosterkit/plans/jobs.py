@@ -159,21 +159,6 @@ def work_list(spark: SparkSession, folder: str) -> DataFrame:
     return lists.list_from_folder(spark, folder, lists.WORK)
 
 
-def personal_list_chained(spark: SparkSession, folder: str) -> DataFrame:
-    """The personal list as an in-memory merge builds it.
-
-    Null job ids match each other in the worksite join, and the work
-    emails are attached from the work list already expanded by the personal
-    emails (so a member with p personal and w work rows gets w·p² rows).
-    """
-    return lists.list_from_folder(spark, folder, lists.PERSONAL, chained=True, null_safe_jobs=True)
-
-
-def work_list_chained(spark: SparkSession, folder: str) -> DataFrame:
-    """The work list as an in-memory merge builds it: null job ids match, emails attached per personal row."""
-    return lists.list_from_folder(spark, folder, lists.WORK, chained=True, null_safe_jobs=True)
-
-
 def review_sample(spark: SparkSession, folder: str, n: int = 100, seed: int = 2024) -> DataFrame:
     """A seeded sample of ``min(n, rows)`` rows of the personal list."""
     return lists.review_sample(personal_list(spark, folder), n, seed)

@@ -11,14 +11,15 @@ the lookups never join at all (they are inlined map literals).
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit.functions import capitalize_name, clean_phone, format_date, with_dates
 from rosterkit.functions.sql import ident
-from rosterkit.operators.joins import attach_values, left_enrich, small_rows
+from rosterkit.operators.joins import attach_values, left_enrich
 from rosterkit.operators.review import sample_exact
 from rosterkit.operators.schema import enforce_types, fill_defaults, q, require_columns
 from rosterkit.plans import prep
@@ -53,6 +54,9 @@ def email_column(variant: str) -> str:
     return "email" if variant == PERSONAL else "work_email"
 
 
+HEADER_SOURCES = {PERSONAL: "from_personal", WORK: "from_work"}
+
+
 class Prepared:
     """The prepared side tables the lists share, each planned on first use."""
 
@@ -105,8 +109,13 @@ class Prepared:
 
     @cached_property
     def header_rows(self) -> list:
-        # The header map is a fixed, small contract table (tens of rows).
-        return small_rows(self.header_map, 10_000)
+        """Rows that rename a column of either list, and a few that name an absent one.
+
+        However long the map is, a list has few columns; ``finalize`` fails on absent names.
+        """
+        known = reduce(or_, (F.col(src).isin(assembled_columns(v)) for v, src in HEADER_SOURCES.items()))
+        absent = reduce(or_, (~F.col(src).isin(assembled_columns(v)) for v, src in HEADER_SOURCES.items()))
+        return self.header_map.where(known).collect() + self.header_map.where(absent).limit(5).collect()
 
 
 def assemble(p: Prepared, variant: str, null_safe_jobs: bool = False,
@@ -173,15 +182,13 @@ def finalize(assembled: DataFrame, header_rows: list, variant: str) -> DataFrame
 
 def header_map_check(header_map: DataFrame) -> DataFrame:
     """One row per list variant and header-map row: does the source column exist?"""
-    spark = header_map.sparkSession
-    # The header map is a fixed, small contract table (tens of rows).
-    rows = header_map.limit(10_000).collect()
-    out = []
-    for variant in (PERSONAL, WORK):
-        have = set(assembled_columns(variant))
-        for src, dst in header_mapping(rows, variant).items():
-            out.append((variant, src, dst, src in have))
-    return spark.createDataFrame(out, "variant string, from_name string, to_name string, present boolean")
+    parts = [
+        header_map.select(F.lit(variant).alias("variant"), F.col(src).alias("from_name"),
+                          F.col(src.replace("from_", "to_")).alias("to_name"),
+                          F.coalesce(F.col(src).isin(assembled_columns(variant)), F.lit(False)).alias("present"))
+        for variant, src in HEADER_SOURCES.items()
+    ]
+    return parts[0].unionByName(parts[1])
 
 
 def _finished(p: Prepared, variant: str, null_safe_jobs: bool,
@@ -189,44 +196,16 @@ def _finished(p: Prepared, variant: str, null_safe_jobs: bool,
     return finalize(assemble(p, variant, null_safe_jobs, counterparts), p.header_rows, variant)
 
 
-def _member_col(header_map_rows: list, variant: str) -> str:
-    return header_mapping(header_map_rows, variant).get("member_id", "member_id")
-
-
-def build_lists(p: Prepared, chained: bool = False, null_safe_jobs: bool = False
-                ) -> tuple[DataFrame, DataFrame]:
-    """The finished personal and work lists.
-
-    Each personal row is repeated once per distinct work email the same
-    member has in the work contacts (and the other way round). With
-    ``chained`` the cross-attachment instead reads the other list's rows with
-    their multiplicity, first into the work list, then from that expanded work
-    list into the personal list.
-    """
-    return finished_list(p, PERSONAL, chained, null_safe_jobs), finished_list(p, WORK, chained, null_safe_jobs)
-
-
-def finished_list(p: Prepared, variant: str, chained: bool = False, null_safe_jobs: bool = False
-                  ) -> DataFrame:
-    """One finished list; see :func:`build_lists`. Only what this list needs is planned."""
-    rows = p.header_rows
-    mp, mw = _member_col(rows, PERSONAL), _member_col(rows, WORK)
-    if not chained:
-        # Each row once per distinct email of the same member in the other list.
-        if variant == PERSONAL:
-            return _finished(p, PERSONAL, null_safe_jobs, p.work_contacts.select("member_id", "work_email"))
-        return _finished(p, WORK, null_safe_jobs, p.personal_contacts.select("member_id", "email"))
-    p0 = _finished(p, PERSONAL, null_safe_jobs)
-    w0 = _finished(p, WORK, null_safe_jobs)
-    p_emails = p0.select(F.col(mp).alias(mw), F.col("email").alias("__e"))
-    w1 = w0.join(p_emails, mw, "left").select(*[q(c) for c in w0.columns], F.col("__e").alias("email"))
-    w_emails = w1.select(F.col(mw).alias(mp), F.col("work_email").alias("__w"))
-    if variant == WORK:
-        return w1
-    return p0.join(w_emails, mp, "left").select(*[q(c) for c in p0.columns],
-                                                F.col("__w").alias("work_email"))
+def build_lists(p: Prepared, null_safe_jobs: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The finished personal and work lists."""
+    return finished_list(p, PERSONAL, null_safe_jobs), finished_list(p, WORK, null_safe_jobs)
 
 
+def finished_list(p: Prepared, variant: str, null_safe_jobs: bool = False) -> DataFrame:
+    """One finished list: each row once per distinct email that the member has in the other list."""
+    if variant == PERSONAL:
+        return _finished(p, PERSONAL, null_safe_jobs, p.work_contacts.select("member_id", "work_email"))
+    return _finished(p, WORK, null_safe_jobs, p.personal_contacts.select("member_id", "email"))
 
 
 def review_sample(personal: DataFrame, n: int = 100, seed: int = 2024) -> DataFrame:

@@ -32,7 +32,7 @@ DATE_COLUMNS = {"member_jobs": ("birth_date", "type_date"), "member_addresses":
 PHONE_COLUMNS = {"member_contacts": ("cell_phone",)}
 INTEGER_COLUMNS = {
     "member_jobs": ("employee_no", "local_code", "agency_code"),
-    "job_worksites": ("policy_group_code",),
+    "job_worksites": ("employee_no", "policy_group_code"),
 }
 
 
@@ -128,8 +128,8 @@ def repeated_export_rows(spark: SparkSession, folder: str) -> DataFrame:
         content = [c for c in df.columns if c != "ord"]
         groups = df.groupBy(*content).agg(F.count(F.lit(1)).alias("__n"))
         parts.append(groups.agg(
-            F.sum("__n").cast("bigint").alias("row_count"),
-            F.sum(F.col("__n") - 1).cast("bigint").alias("repeated_rows"),
+            F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("row_count"),
+            F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("bigint").alias("repeated_rows"),
         ).select(F.lit(table).alias("table_name"), "row_count", "repeated_rows"))
     return _union(parts)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -64,19 +65,21 @@ def list_refresh_run(spark: SparkSession, folder: str, output_root: str | None =
     return refresh_lists(spark, folder, output_root or default_output_root(spark, folder))
 
 
-def write_local_lists(personal: DataFrame, output: str, column: str = "local_number") -> str:
+def write_local_lists(personal: DataFrame, output: str, column: str = "local_number", locals_: list[int] | None = None) -> str:
     """Writes one headered CSV folder per local (``local=<number>``) under ``output``.
 
-    One partitioned write produces every local's folder; rows without a
-    local are left out. The whole set replaces ``output`` once complete.
+    One partitioned write produces the folders of the locals in ``locals_``,
+    by default all; a large local has several files. Rows without a local are
+    left out. The whole set replaces ``output`` once complete.
     """
     spark = personal.sparkSession
     fs, final_p, jvm = _fs(spark, output)
     staged = str(jvm.org.apache.hadoop.fs.Path(final_p.getParent(), f"_staging/{final_p.getName()}"
-                                                 f"-{hashlib.sha1(output.encode()).hexdigest()[:8]}"
-                                                 f"-{id(personal)}"))
-    rows = personal.where(q(column).isNotNull()).withColumn("local", q(column))
-    rows.repartition("local").write.mode("errorifexists").partitionBy("local").options(
+                                                 f"-{uuid4().hex}"))
+    wanted = q(column).isNotNull() if locals_ is None else q(column).isin(locals_)
+    rows = personal.where(wanted).withColumn("local", q(column))
+    # Rebalancing keeps a local's rows together but splits what is too large for one task.
+    rows.hint("rebalance", "local").write.mode("errorifexists").partitionBy("local").options(
         header="true", quote='"', escape='"', emptyValue="", nullValue="",
         ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(staged)
     replace_folder(spark, staged, output)
@@ -88,7 +91,8 @@ def write_local_lists(personal: DataFrame, output: str, column: str = "local_num
 
 def _digest(df: DataFrame, key: str) -> DataFrame:
     """Per key: row count and an order-independent hash of its rows."""
-    h = F.xxhash64(*[q(c) for c in df.columns]).cast("decimal(38,0)")
+    # The hash skips nulls, so which columns are null is hashed as well.
+    h = F.xxhash64(*[q(c) for c in df.columns], *[q(c).isNull() for c in df.columns]).cast("decimal(38,0)")
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"), F.sum(h).alias("__h"))
 
 

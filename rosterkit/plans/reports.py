@@ -27,7 +27,6 @@ from rosterkit.functions import (
     with_dates,
 )
 from rosterkit.operators.dedupe import keep_first, stack_columns
-from rosterkit.operators.joins import lookup_map
 from rosterkit.plans import jobs, lists, prep
 from rosterkit.plans.sql_text import date, flag, phone, tok
 from rosterkit.sources.extracts import Extracts
@@ -117,7 +116,8 @@ def distinct_members_per_agency_approx(spark: SparkSession, folder: str) -> Data
 def distinct_emails_per_local_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct email addresses per union local (HyperLogLog++, about 1% error)."""
     j = Extracts.of(spark, folder)["member_jobs"].withColumn("local_number", to_integer("local_code"))
-    stacked = stack_columns(j, ["local_number"], {c: c for c in EMAIL_COLUMNS}, into="email")
+    # Rows without any email stay, so that their local is listed with 0.
+    stacked = j.select("local_number", F.explode(F.array(*EMAIL_COLUMNS)).alias("email"))
     return stacked.groupBy("local_number").agg(
         F.approx_count_distinct(normalize_email("email"), rsd=0.01).cast("bigint").alias("distinct_emails")
     )
@@ -342,14 +342,15 @@ def contactability_by_agency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def reachable_members(ex: Extracts) -> DataFrame:
-    """Per contact member, which channels reach them (1 or null per channel)."""
+def reachable_members(ex: Extracts, members: DataFrame | None = None) -> DataFrame:
+    """Which channels reach each member (1 or null per channel); by default all in the contacts."""
     c = ex["member_contacts"]
 
     def mark(df: DataFrame, name: str) -> DataFrame:
         return df.select("member_id").distinct().withColumn(name, F.lit(1))
 
-    members = c.select("member_id").where(F.col("member_id").isNotNull()).distinct()
+    if members is None:
+        members = c.select("member_id").where(F.col("member_id").isNotNull()).distinct()
     return (
         members.join(mark(prep.personal_contacts(c), "by_email"), "member_id", "left")
         .join(mark(prep.work_contacts(c), "by_work_email"), "member_id", "left")
@@ -370,7 +371,7 @@ def worksite_contactability(spark: SparkSession, folder: str) -> DataFrame:
     active = ex["member_jobs"].where(flag_not_false("job_active")).select("member_id", "job_id")
     sites = prep.worksites_distinct(ex["job_worksites"]).select("job_id", "site_code")
     at_site = active.join(sites, "job_id").select("site_code", "member_id").distinct()
-    joined = at_site.join(reachable_members(ex), "member_id", "left")
+    joined = at_site.join(reachable_members(ex, at_site.select("member_id").distinct()), "member_id", "left")
     channels = ("by_email", "by_work_email", "by_phone", "by_mail")
     return joined.groupBy("site_code").agg(
         F.count(F.lit(1)).alias("members"),
@@ -546,20 +547,16 @@ def lookup_miss_report(spark: SparkSession, folder: str) -> DataFrame:
     """Code values with no entry in their lookup, with the rows carrying them."""
     ex = Extracts.of(spark, folder)
     checks = (
-        ("unit", ex["member_jobs"], "unit_code", ex["unit_contract_map"], "unit_code", "contract"),
-        ("member_type", ex["member_jobs"], "member_type", ex["member_type_map"], "type_from", "type_to"),
-        ("contract_name", ex["member_contracts"], "contract_name", ex["contract_name_map"],
-         "contract_name", "contract_code"),
+        ("unit", ex["member_jobs"], "unit_code", ex["unit_contract_map"], "unit_code"),
+        ("member_type", ex["member_jobs"], "member_type", ex["member_type_map"], "type_from"),
+        ("contract_name", ex["member_contracts"], "contract_name", ex["contract_name_map"], "contract_name"),
     )
     out = None
-    for name, df, col, lookup, key, value in checks:
-        m = lookup_map(lookup, key, value)
-        if m is not None:
-            missing = df.where(F.try_element_at(m, F.col(col)).isNull())
-        else:
-            missing = df.join(lookup.select(F.col(key).alias(col)), col, "left_anti")
-        part = missing.groupBy(F.lit(name).alias("lookup"), F.col(col).alias("raw_value")).agg(
+    for name, df, col, lookup, key in checks:
+        # Counted before the join, so that a frequent code is one row there.
+        codes = df.groupBy(F.lit(name).alias("lookup"), F.col(col).alias("raw_value")).agg(
             F.count(F.lit(1)).alias("row_count"))
+        part = codes.join(lookup.select(F.col(key).alias("raw_value")), "raw_value", "left_anti").select(*codes.columns)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -835,17 +832,16 @@ WORKSITE_CONTACTABILITY_SQL = f"""
 WITH s AS (SELECT DISTINCT w.site_code, j.member_id
            FROM member_jobs j JOIN ({prep.WORKSITES_DISTINCT_SQL}) w ON j.job_id = w.job_id
            WHERE {flag('job_active')} IS DISTINCT FROM false),
-cm AS (SELECT DISTINCT member_id FROM member_contacts),
 e AS (SELECT DISTINCT member_id FROM ({prep.PERSONAL_CONTACTS_SQL})),
 w AS (SELECT DISTINCT member_id FROM ({prep.WORK_CONTACTS_SQL})),
 p AS ({_PHONE_MEMBERS}),
 m AS (SELECT DISTINCT member_id FROM ({prep.LATEST_ADDRESSES_SQL}) WHERE address_line_1 IS NOT NULL),
 x AS (SELECT s.site_code, s.member_id,
-             cm.member_id IS NOT NULL AND e.member_id IS NOT NULL AS be,
-             cm.member_id IS NOT NULL AND w.member_id IS NOT NULL AS bw,
-             cm.member_id IS NOT NULL AND p.member_id IS NOT NULL AS bp,
-             cm.member_id IS NOT NULL AND m.member_id IS NOT NULL AS bm
-      FROM s LEFT JOIN cm ON s.member_id = cm.member_id LEFT JOIN e ON s.member_id = e.member_id
+             e.member_id IS NOT NULL AS be,
+             w.member_id IS NOT NULL AS bw,
+             p.member_id IS NOT NULL AS bp,
+             m.member_id IS NOT NULL AS bm
+      FROM s LEFT JOIN e ON s.member_id = e.member_id
       LEFT JOIN w ON s.member_id = w.member_id LEFT JOIN p ON s.member_id = p.member_id
       LEFT JOIN m ON s.member_id = m.member_id)
 SELECT site_code, count(*) AS members, count(CASE WHEN be THEN 1 END) AS reachable_by_email,

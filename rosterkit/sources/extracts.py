@@ -52,49 +52,24 @@ def read_table(
     return conform(spark.read.parquet(table_path(folder, name)), schema, clean=clean)
 
 
-def folder_stamp(spark: SparkSession, folder: str) -> tuple:
-    """Names and modification times of a folder's entries (one listing call).
-
-    A table file or folder that is replaced, or gains or loses files, gets a
-    new modification time, so the stamp changes whenever the export does.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return ()
-    return tuple(sorted((s.getPath().getName(), s.getModificationTime(), s.getLen())
-                        for s in fs.listStatus(path)))
-
-
 class Extracts:
     """The extracts and lookups of one export folder, read on demand.
 
     Reads are lazy Spark plans, so asking for a table twice costs nothing
     until an action runs; a job that needs several tables simply asks for
-    them by name. :meth:`of` hands out one instance per unchanged folder, so
-    schema discovery and small lookups are read once, not once per job.
+    them by name. Every job lists
+    the folder's files anew, so it sees whatever has been exported since.
     """
 
-    _shared: dict[tuple, Extracts] = {}
-
     def __init__(self, spark: SparkSession, folder: str, clean: bool = True):
         self.spark = spark
         self.folder = folder
         self.clean = clean
         self._tables: dict[tuple[str, bool], DataFrame] = {}
-        self.small: dict[tuple, object] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str) -> Extracts:
-        """The shared reader of ``folder`` while its contents are unchanged."""
-        key = (spark.sparkContext.applicationId, folder, folder_stamp(spark, folder))
-        inst = cls._shared.get(key)
-        if inst is None:
-            if len(cls._shared) > 64:
-                cls._shared.clear()
-            inst = cls._shared[key] = cls(spark, folder)
-        return inst
+        return cls(spark, folder)
 
     def _get(self, name: str, clean: bool) -> DataFrame:
         key = (name, clean)

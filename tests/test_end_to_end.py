@@ -87,14 +87,10 @@ def test_work_list(spark, export):
     assert rows(out.select(*WORK_COLS)) == rows(spark.createDataFrame(WORK, out.select(*WORK_COLS).schema))
 
 
-def test_null_safe_worksites_and_chained_counts(spark, export):
+def test_null_safe_worksites(spark, export):
     safe = lists.list_from_folder(spark, export, lists.PERSONAL, null_safe_jobs=True)
     streets = {r.worksite_street for r in safe.where("member_number = 4").collect()}
     assert streets == {"999 Nowhere Rd"}
-    chained = lists.list_from_folder(spark, export, lists.PERSONAL, chained=True)
-    # Member 4 has two personal rows and one work row: w * p^2 = 4 rows.
-    assert chained.count() == 7
-    assert lists.list_from_folder(spark, export, lists.WORK, chained=True).count() == 3
 
 
 def test_opted_out_member_is_absent(spark, export):

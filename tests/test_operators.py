@@ -46,6 +46,15 @@ def test_recode_rejects_repeated_keys(spark):
         recode(df, "u", lk, "k", "v")
 
 
+def test_recode_at_any_size(spark):
+    df = spark.createDataFrame([("7",), ("11000",), ("none",), (None,)], "u string")
+    lk = spark.range(12_000).selectExpr("string(id) k", "if(id = 7, null, concat('v', id)) v")
+    assert rows(recode(df, "u", lk, "k", "v", into="c")) == [
+        ("11000", "v11000"), ("7", None), ("none", None), (None, None)]
+    with pytest.raises(DuplicateLookupKey):
+        recode(df, "u", lk.union(lk.where("k = '9'")), "k", "v")
+
+
 def test_recode_exact_text(spark):
     df = spark.createDataFrame([("8",), ("08",), ("ZZ",), (None,)], "u string")
     lk = spark.createDataFrame([("8", "GG"), ("08", "GG2")], "k string, v string")

@@ -19,9 +19,9 @@ def test_dedupe_limits_rows_before_the_shuffle(spark, sf):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-def test_lookups_are_inlined_not_joined(spark, sf):
+def test_small_lookups_are_broadcast(spark, sf):
     text = plan(jobs.prep_jobs(spark, sf))
-    assert "Join" not in text and "Exchange" not in text
+    assert "SortMergeJoin" not in text and "Exchange hashpartitioning" not in text
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf):

@@ -1,3 +1,4 @@
+import pytest
 """Incremental jobs: a stopped and restarted stream ends equal to the batch job.
 
 The contact rows are made up for the test.
@@ -61,5 +62,28 @@ def test_change_log_batches_are_idempotent(spark, scratch):
                           .unionByName(changelog.delete_batch_rows(spark.createDataFrame([("b",)], "k string")),
                                        allowMissingColumns=True))
     assert rows(changelog.read_current(spark, table, ["k"])) == [("a", 5)]
-    changelog.compact(spark, table, ["k"], 2)
+    assert changelog.compact(spark, table, ["k"]) == 1
     assert rows(changelog.read_current(spark, table, ["k"])) == [("a", 5)]
+    assert changelog.upsert_batch(table, 2, spark.createDataFrame([("b", 7)], "k string, v int"))
+    assert rows(changelog.read_current(spark, table, ["k"])) == [("a", 5), ("b", 7)]
+
+
+def test_stream_stopped_between_publishing_and_committing_restarts(spark, scratch, monkeypatch):
+    roles = [(1, "Steward", "TRUE"), (2, "Local President", "TRUE"), (2, "Steward", "TRUE"), (3, "Steward", "TRUE")]
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
+    _land(spark, landing, roles, MEMBER_ROLES, 2)
+    publish = changelog.upsert_batch
+
+    def stop_after_publishing(*args):
+        publish(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(changelog, "upsert_batch", stop_after_publishing)
+    with pytest.raises(Exception, match="stopped"):
+        streams.run(spark, streams.ROLE_FLAGS, landing, table, ckpt)
+    monkeypatch.setattr(changelog, "upsert_batch", publish)
+    streams.run(spark, streams.ROLE_FLAGS, landing, table, ckpt)
+    want = prep.role_flags(conform(spark.createDataFrame(roles, MEMBER_ROLES), MEMBER_ROLES))
+    assert rows(streams.role_flags_table(spark, table)) == rows(want)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        streams.run(spark, streams.ROLE_FLAGS, landing, table, f"{scratch}/other")
