@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterkit.llm.words import shingles
-from rosterkit.llm.workers import ship
+from rosterkit.llm.workers import hold, ship
 
 WINDOW = 5
 SHARE = 80  # percent
@@ -58,18 +59,13 @@ class _Codes(dict):
 
 
 def _digest(token: str) -> bytes:
-    from hashlib import blake2b
-
     return blake2b(token.encode("utf-8", "replace"), digest_size=8).digest()
 
 
-_codes = _Codes()
-
-
-def _template(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+def _template(text: str, known: _Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
     """Template codes, which of them are placeholders, their tokens' numbers, and all tokens."""
     tokens = _TOKEN.findall(text)
-    raw = np.fromiter(map(_codes.__getitem__, tokens), np.int64, len(tokens)).astype(np.uint64)
+    raw = np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens)).astype(np.uint64)
     kind = (raw & np.uint64(7)).astype(np.int64)
     before = np.concatenate([[_STOP], kind[:-1]])[:len(kind)]
     # A capitalised word is a name unless it begins a sentence; a unit is one only after a number.
@@ -83,11 +79,12 @@ def _template(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]
 def _windows(id_name: str, screen):
     """Windows of texts as rows ``(id, at, window, slots)``; only those that pass the screen, if there is one."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = hold("template codes", _Codes)
         passed = np.frombuffer(screen.value, np.uint8) if screen else None
         for batch in batches:
             ids, at, found, slots = [], [], [], []
             for i, text in zip(batch[id_name], batch["text"]):
-                codes, slot, where, tokens = _template(text.as_py() or "")
+                codes, slot, where, tokens = _template(text.as_py() or "", known)
                 keys = shingles(codes, WINDOW)
                 if not len(keys):
                     continue

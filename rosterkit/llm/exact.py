@@ -9,8 +9,6 @@ compared byte by byte; the rest is new and needs no join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -38,8 +36,9 @@ def _shard(shards: int) -> Column:
     return F.pmod(F.conv(F.substring("text_sha256", 1, 8), 16, 10).cast("long"), F.lit(shards)).cast("int").alias("shard")
 
 
-# 60 of a digest's bits; the shard uses others.
-_KEY = F.conv(F.substring("text_sha256", 17, 15), 16, 10).cast("long").alias("key")
+def _key() -> Column:
+    """60 of a digest's bits; the shard uses others."""
+    return F.conv(F.substring("text_sha256", 17, 15), 16, 10).cast("long").alias("key")
 
 
 def build_filters(entries: DataFrame, shards: int) -> DataFrame:
@@ -49,26 +48,21 @@ def build_filters(entries: DataFrame, shards: int) -> DataFrame:
         f = fuse.build(rows["key"].to_numpy().astype(np.uint64))
         return pd.DataFrame([{"shard": rows["shard"].iloc[0], **f._asdict()}])
 
-    return entries.select(_shard(shards), _KEY).groupBy("shard").applyInPandas(
+    return entries.select(_shard(shards), _key()).groupBy("shard").applyInPandas(
         build, "shard int, seed long, segment long, segments long, marks binary")
 
 
 def screen(groups: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
     """Digests of the groups that a snapshot may hold: ``text_sha256``."""
 
-    def probe(key: tuple, new: Iterator[pd.DataFrame], known: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        f = next((fuse.Filter(int(r.seed), int(r.segment), int(r.segments), r.marks) for part in known for r in part.itertuples()), None)
-        for rows in new:
-            hit = fuse.contains(f, rows["key"].to_numpy().astype(np.uint64)) if f else np.zeros(len(rows), bool)
-            yield rows.loc[hit, ["text_sha256"]]
-
-    probe.__annotations__ = {"key": tuple, "new": Iterator[pd.DataFrame], "known": Iterator[pd.DataFrame], "return": Iterator[pd.DataFrame]}
-
-    def whole(key: tuple, new: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat([*probe(key, iter([new]), iter([known]))])
+    def probe(new: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        if not len(known):
+            return new.loc[[], ["text_sha256"]]
+        f = fuse.Filter(*(int(known[k].iloc[0]) for k in ("seed", "segment", "segments")), known["marks"].iloc[0])
+        return new.loc[fuse.contains(f, new["key"].to_numpy().astype(np.uint64)), ["text_sha256"]]
 
-    return groups.select("text_sha256", _shard(shards), _KEY).groupBy("shard").cogroup(filters.groupBy("shard")).applyInPandas(
-        whole, "text_sha256 string")
+    return groups.select("text_sha256", _shard(shards), _key()).groupBy("shard").cogroup(filters.groupBy("shard")).applyInPandas(
+        probe, "text_sha256 string")
 
 
 def find_duplicates(docs: DataFrame, in_snapshot: Column) -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterkit.llm.workers import ship
+from rosterkit.llm.workers import hold, ship
 
 # Labelled excerpts a language learns from at most, and their length in characters.
 EXCERPTS = 50
@@ -199,11 +199,6 @@ class _Parser:
                 for t, b, s in zip(folded, best, score)]
 
 
-@lru_cache(maxsize=1)
-def _parser(samples: Samples) -> _Parser:
-    return _Parser(samples)
-
-
 def _runs(texts: pa.Array, chars: int = 1_000_000) -> Iterator[list[str | None]]:
     """Parts of a column with about so many characters, so that little is held at a time."""
     run, size = [], 0
@@ -231,7 +226,7 @@ def language_of(text: Column | str, samples: Samples) -> Column:
         for batch in batches:
             out = []
             for run in _runs(batch):
-                out += _parser(samples).predict(run) if samples.excerpts else [{"lang": UNDETERMINED, "score": 0.0}] * len(run)
+                out += hold(samples, lambda: _Parser(samples)).predict(run) if samples.excerpts else [{"lang": UNDETERMINED, "score": 0.0}] * len(run)
             yield pa.array(out, kind)
 
     # Type hints are given as objects so that Spark can read them.

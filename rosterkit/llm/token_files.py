@@ -9,11 +9,11 @@ every part's first position is known from the sizes of those before it.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 from pathlib import Path
 
@@ -25,12 +25,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterkit.llm.huffman import Code, Decoder, Encoder, make_code
-from rosterkit.llm.workers import ship
+from rosterkit.llm.workers import hold, ship
 
 # A block ends with the document that brings it to this many ids.
 BLOCK_IDS = 1 << 18
 # Pieces of text whose ids a worker remembers, and their longest length.
-KNOWN_PIECES, KNOWN_CHARS = 300_000, 40
+KNOWN_PIECES, KNOWN_CHARS = 250_000, 40
 
 BLOCKS = "part int, block int, doc_ids array<long>, sizes array<int>, checkpoints array<long>, bits binary"
 
@@ -47,6 +47,8 @@ class _Tokenizer:
     AFTER_WORD = re.compile(r"(?<=\S)(?=[ \n])")
 
     def __init__(self, definition: str):
+        # Spark runs a worker per core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -57,7 +59,7 @@ class _Tokenizer:
         split = [self.AFTER_WORD.split(t) if self.OTHER_SPACE.search(t) else self.PIECES.findall(t) for t in texts]
         pieces = set().union(*split)
         new = [p for p in pieces if p not in self.known]
-        ids = (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(new, add_special_tokens=False))
+        ids = (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))
         found = dict(zip(new, ids))
         known = self.known.get
         out = [b"".join([known(p) or found[p] if p else b"" for p in ps]) for ps in split]
@@ -71,11 +73,6 @@ class _Tokenizer:
         return out
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> _Tokenizer:
-    return _Tokenizer(definition)
-
-
 def _pack(ids: np.ndarray) -> bytes:
     return zstandard.compress(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
@@ -94,7 +91,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition.value)
+        tokenizer = hold(("tokenizer", definition.value), lambda: _Tokenizer(definition.value))
         for batch in batches:
             for i in range(0, batch.num_rows, 300):
                 part = batch.slice(i, 300)

@@ -2,14 +2,31 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import zipfile
+from collections.abc import Callable, Hashable
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 PACKAGE = Path(__file__).resolve().parents[1]
 _shipped: set[str] = set()
+_held: dict[Hashable, Any] = {}
+
+
+def hold(key: Hashable, build: Callable[[], Any]) -> Any:
+    """What a worker has built for its tasks under ``key``.
+
+    Workers outlive their tasks, so only the latest object is kept: operators
+    that run one after the other don't add up their memory.
+    """
+    if key not in _held:
+        _held.clear()
+        gc.collect()
+        _held[key] = build()
+    return _held[key]
 
 
 def ship(spark: SparkSession) -> None:
