@@ -84,21 +84,27 @@ def active_jobs(prepped: DataFrame) -> DataFrame:
     return prepped.where(flag_not_false("job_active"))
 
 
-def personal_jobs(prepped: DataFrame) -> DataFrame:
-    """The first active job per personal email: home emails before external, then file order."""
+def personal_jobs(prepped: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The first active job per personal email: home emails before external, then file order.
+
+    ``extra`` names further columns of the job row to keep.
+    """
     stacked = stack_columns(
         active_jobs(prepped),
-        ids=["ord", *JOB_COLUMNS],
+        ids=["ord", *extra, *JOB_COLUMNS],
         sources={"home_email": "home", "external_email": "external"},
         into="email",
         rank="__src",
     ).withColumn("email", normalize_email("email"))
     first = keep_first(stacked, ["email"], [F.col("__src"), F.col("ord")])
-    return first.select("email", "ord", *JOB_COLUMNS)
+    return first.select("email", "ord", *extra, *JOB_COLUMNS)
 
 
-def work_jobs(prepped: DataFrame) -> DataFrame:
-    """The latest active job per work email, by parsed type date; ties to the later row."""
+def work_jobs(prepped: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The latest active job per work email, by parsed type date; ties to the later row.
+
+    ``extra`` names further columns of the job row to keep.
+    """
     rows = (
         active_jobs(prepped)
         .where(F.col("work_email").isNotNull())
@@ -106,7 +112,7 @@ def work_jobs(prepped: DataFrame) -> DataFrame:
         .transform(with_dates, {"__ts": "type_date"})
     )
     latest = keep_latest(rows, ["work_email"], by=F.col("__ts"), tiebreak=F.col("ord"))
-    return latest.select("work_email", "ord", *JOB_COLUMNS)
+    return latest.select("work_email", "ord", *extra, *JOB_COLUMNS)
 
 
 def latest_job_per_member(prepped: DataFrame) -> DataFrame:

@@ -50,6 +50,8 @@ JOB_WORKSITES = _schema(
 
 MEMBER_CONTRACTS = _schema("member_id", "contract", "contract_name", ints=_IDS)
 
+JOB_TERMS = _schema("ord", "member_id", "job_id", "start_date", "end_date", "end_reason", ints=_IDS)
+
 UNIT_CONTRACT_MAP = _schema("unit_code", "contract")
 CONTRACT_NAME_MAP = _schema("contract_name", "contract_code")
 MEMBER_TYPE_MAP = _schema("type_from", "type_to")
@@ -72,7 +74,8 @@ LOOKUPS: dict[str, StructType] = {
     "header_map": HEADER_MAP,
 }
 
-SCHEMAS: dict[str, StructType] = {**EXTRACTS, **LOOKUPS}
+# Job terms serve reports only; the lists are built without them.
+SCHEMAS: dict[str, StructType] = {**EXTRACTS, **LOOKUPS, "job_terms": JOB_TERMS}
 
 # The extracts exported with a sequence number (file order).
 ORDERED_EXTRACTS = ("member_contacts", "member_jobs", "member_addresses")

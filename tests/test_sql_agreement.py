@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from rosterkit.plans import jobs, lists, prep, quality, reports
+from rosterkit.plans import jobs, lists, prep, quality, reports, upkeep
 
 CASES = {
     "personal_contacts": (jobs.personal_contacts, prep.PERSONAL_CONTACTS_SQL),
@@ -63,11 +63,17 @@ CASES = {
     "extract_quality_report": (quality.extract_quality_report, quality.EXTRACT_QUALITY_REPORT_SQL),
     "jobs_for_member": (jobs.jobs_for_member, jobs.JOBS_FOR_MEMBER_SQL),
     "contact_changes_by_member": (reports.contact_changes_by_member, reports.CONTACT_CHANGES_BY_MEMBER_SQL),
+    "lapsed_members": (upkeep.lapsed_members, upkeep.LAPSED_MEMBERS_SQL),
+    "job_tenure_by_agency": (upkeep.job_tenure_by_agency, upkeep.JOB_TENURE_BY_AGENCY_SQL),
+    "list_job_owner_mismatch": (upkeep.list_job_owner_mismatch, upkeep.LIST_JOB_OWNER_MISMATCH_SQL),
+    "list_quality_summary": (upkeep.list_quality_summary, upkeep.LIST_QUALITY_SUMMARY_SQL),
+    "email_repair_suggestions": (upkeep.email_repair_suggestions, upkeep.EMAIL_REPAIR_SUGGESTIONS_SQL),
+    "offline_outreach_list": (upkeep.offline_outreach_list, upkeep.OFFLINE_OUTREACH_LIST_SQL),
 }
 
 TABLES = ("member_contacts", "member_jobs", "member_roles", "pac_enrolments", "member_addresses",
           "job_worksites", "member_contracts", "unit_contract_map", "contract_name_map", "member_type_map",
-          "header_map")
+          "header_map", "job_terms")
 
 
 def _norm(v):
