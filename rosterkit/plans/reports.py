@@ -520,9 +520,9 @@ def jobs_without_worksite(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_worksites(spark: SparkSession, folder: str) -> DataFrame:
     """Worksite rows whose job id is null or matches no job, counted per job id."""
     ex = Extracts.of(spark, folder)
-    orphans = ex["job_worksites"].select("job_id").join(
-        ex["member_jobs"].select("job_id"), "job_id", "left_anti")
-    return orphans.groupBy("job_id").agg(F.count(F.lit(1)).alias("row_count"))
+    # Counted before the join, so that the rows without a job id are one row there.
+    counts = ex["job_worksites"].groupBy("job_id").agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.join(ex["member_jobs"].select("job_id"), "job_id", "left_anti")
 
 
 # --- lists ------------------------------------------------------------------------------------
