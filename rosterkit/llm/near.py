@@ -8,7 +8,11 @@ their sets' intersection is at least ``SIMILARITY`` percent of their union.
 2. Documents with the same set are one node from here on.
 3. Nodes that share a band key are candidates. Counting equal low bits estimates
    their similarity, corrected for low bits that agree by chance.
+   Every set also has a row of bits, each telling whether an odd number of shingles
+   falls on it. Two sets differ in at least as many shingles as these bits.
 4. Pairs that may reach the limit are compared on their full sets.
+5. Where a key's nodes stay apart, the shingles that only one of them holds are
+   counted. No pair can share those, which rules most other pairs out exactly.
 
 Candidates never include all pairs of a large group. Each key's smallest node is
 compared with the others; where the links found leave a key's nodes in one
@@ -44,7 +48,7 @@ _FACTORS = np.random.default_rng(11).integers(0, 2**31, HASHES, dtype=np.uint32)
 _BAND_FACTORS = np.random.default_rng(12).integers(1, 2**62, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOW_BITS = np.uint64(4) * np.arange(16, dtype=np.uint64)
 
-SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits array<long>"
+SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits array<long>, odd array<long>"
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -63,14 +67,22 @@ def _minima(found: np.ndarray) -> np.ndarray:
     return low
 
 
+def _odd_bits(found: np.ndarray) -> np.ndarray:
+    """Parities of the number of shingles per bit, over at least four bits a shingle."""
+    n = max(64, 1 << (4 * len(found) - 1).bit_length()) if len(found) else 64
+    counts = np.bincount((found & np.uint64(n - 1)).astype(np.int64), minlength=n)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").view("<i8")
+
+
 def _sign(size: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, sums, minima = [], [], []
+            n, sums, minima, odd = [], [], [], []
             for found in shingle_sets(batch["text"], size):
                 n.append(len(found))
                 sums.append((int(found.sum()), int((found * (found >> np.uint64(7) | np.uint64(1))).sum())))
                 minima.append(_minima(found))
+                odd.append(_odd_bits(found))
             low = np.array(minima, np.uint32).reshape(-1, HASHES)
             bands = (low[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS).astype(np.uint64) * _BAND_FACTORS).sum(axis=2, dtype=np.uint64)
             bands = (bands ^ (bands >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + np.arange(BANDS, dtype=np.uint64)
@@ -80,8 +92,8 @@ def _sign(size: int):
             arrays = lambda m: pa.ListArray.from_arrays(
                 pa.array(np.arange(0, m.size + 1, m.shape[1]), pa.int32()), pa.array(m.view(np.int64).ravel()))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(n, pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), arrays(bands), arrays(packed)],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits"])
+                [batch["doc_id"], pa.array(n, pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), arrays(bands), arrays(packed), pa.array(odd, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits", "odd"])
     return sign
 
 
@@ -97,6 +109,41 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (equal - chance) / (1 - chance)
 
 
+def _least_difference(a: Column, b: Column) -> Column:
+    """A number of shingles that two sets differ in at least, from their odd bits; 0 if one has over twice as many bits."""
+    xor = lambda x, y: x.bitwiseXOR(y)
+    half = lambda x, n: F.when(F.size(x) == 2 * n, F.zip_with(F.slice(x, 1, n), F.slice(x, n + 1, n), xor)).otherwise(x)
+    short = F.least(F.size(a), F.size(b))
+    a, b = half(a, short), half(b, short)
+    return F.when(F.size(a) == F.size(b), F.aggregate(F.zip_with(a, b, xor), F.lit(0), lambda s, x: s + F.bit_count(x))).otherwise(0)
+
+
+def _linkable(a: str, b: str, similarity: int) -> Column:
+    """Whether two sets can be similar enough, by their sizes ``n_`` and the shingles ``known_`` elsewhere."""
+    return (100 + similarity) * F.least(f"known_{a}", f"known_{b}") >= similarity * (F.col(f"n_{a}") + F.col(f"n_{b}"))
+
+
+def _known_elsewhere(nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``node, known``: how many of a node's shingles another of the ``nodes`` holds too."""
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, found in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"], size)):
+                for i in range(0, len(found), 1 << 16):
+                    part = found[i:i + (1 << 16)].view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), node)), pa.array(part)], names=["node", "shingle"])
+
+    texts = _texts_of(nodes.select(F.col("node").alias("doc_id")), docs)
+    alone = texts.mapInArrow(explode, "node long, shingle long").groupBy("shingle").agg(
+        F.min("node").alias("node"), F.max("node").alias("last")).where("node = last").groupBy("node").agg(F.count(F.lit(1)).alias("alone"))
+    return nodes.join(alone, "node", "left").select("node", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("known"))
+
+
+def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    # Few ids are sent to the scan, so that other texts aren't shuffled.
+    ids = ids.checkpoint()
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+
+
 def _confirm(pairs: DataFrame, docs: DataFrame, size: int, similarity: int) -> DataFrame:
     """Pairs ``(a, b)`` whose full shingle sets are similar enough, as edges ``(src, dst)``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,9 +154,7 @@ def _confirm(pairs: DataFrame, docs: DataFrame, size: int, similarity: int) -> D
                 keep.append(100 * both >= similarity * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
-    # Few ids are sent to the scan, so that other texts aren't shuffled.
-    wanted = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+    wanted = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs)
     text = lambda side: wanted.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
     return pairs.select("a", "b").join(text("a"), "a").join(text("b"), "b").mapInArrow(compare, "src long, dst long")
 
@@ -131,7 +176,7 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: in
     same = ["set_a", "set_b", "n_shingles"]
     sets = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node")).checkpoint()
     nodes = signed.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    nodes = nodes.select(F.col("doc_id").alias("node"), "n_shingles", "bits", "bands").checkpoint()
+    nodes = nodes.select(F.col("doc_id").alias("node"), "n_shingles", "bits", "odd", "bands").checkpoint()
 
     by_key = nodes.select("node", F.explode("bands").alias("key"))
     shared = by_key.groupBy("key").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
@@ -146,11 +191,11 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: in
 
 def _links(docs, nodes, members, pairs, compared, size, similarity) -> DataFrame:
     """Components ``(node, label)`` of the nodes that have links."""
-    def likely(pairs: DataFrame) -> DataFrame:
-        side = lambda s: nodes.select(F.col("node").alias(s), F.col("bits").alias(f"bits_{s}"), F.col("n_shingles").alias(f"n_{s}"))
-        sized = 100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")
+    def likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+        side = lambda s: nodes.select(*[F.col(c).alias(f"{n}{s}") for c, n in (("node", ""), ("bits", "bits_"), ("odd", "odd_"), ("n_shingles", "n_"), ("known", "known_"))])
         return (
-            pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(sized)
+            pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(_linkable("a", "b", similarity))
+            .where((100 + similarity) * _least_difference(F.col("odd_a"), F.col("odd_b")) <= (100 - similarity) * (F.col("n_a") + F.col("n_b")))
             .select("a", "b", estimated_similarity(F.col("bits_a"), F.col("bits_b")).alias("estimate"))
             .where(F.col("estimate") >= similarity / 100 - ESTIMATE_SLACK)
         )
@@ -159,28 +204,37 @@ def _links(docs, nodes, members, pairs, compared, size, similarity) -> DataFrame
         ends = edges.select(F.col("src").alias("id")).union(edges.select("dst"))
         return connected_components(ends, edges).select(F.col("id").alias("node"), F.col("component").alias("label")).checkpoint()
 
+    def apart(members: DataFrame, labels: DataFrame) -> DataFrame:
+        """Members of the keys whose nodes are in several components, with their labels."""
+        members = members.drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")).checkpoint()
+        mixed = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("key")
+        return members.join(mixed, "key").checkpoint()
+
     # Each node's likeliest partner first: most other pairs then lie within a component.
-    waiting = likely(pairs).checkpoint()
+    waiting = likely(pairs, nodes.withColumn("known", F.col("n_shingles"))).checkpoint()
     best = waiting.groupBy("b").agg(F.max(F.struct("estimate", "a")).alias("m")).select(F.col("m")["a"].alias("a"), "b").checkpoint()
     labels = joined(_confirm(best, docs, size, similarity).checkpoint())
     waiting = waiting.join(best, ["a", "b"], "left_anti").select("a", "b")
+
+    members = apart(members, labels)
+    nodes = nodes.drop("bands").join(members.select("node").distinct(), "node", "left_semi").checkpoint()
+    nodes = nodes.join(_known_elsewhere(nodes, docs, size), "node").where(100 * F.col("known") >= similarity * F.col("n_shingles")).checkpoint()
+    members = members.join(nodes.select("node", F.col("n_shingles").alias("n"), "known"), "node")
+    waiting = likely(waiting, nodes).select("a", "b")
     while True:
-        # Keys whose nodes are still in several components, without nodes that were compared with all others.
-        members = members.join(compared, ["key", "node"], "left_anti").join(labels, "node", "left")
-        members = members.select("key", "node", F.coalesce("label", "node").alias("label")).checkpoint()
-        mixed = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("key")
-        members = members.join(mixed, "key").checkpoint()
+        # Nodes that were compared with all others of their key are done.
+        members = apart(members.join(compared, ["key", "node"], "left_anti"), labels)
         main = members.groupBy("key", "label").count().groupBy("key").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
         turn = Window.partitionBy("key").orderBy("node")
-        compared = members.join(main, "key").where("label <> main").withColumn("i", F.row_number().over(turn)).where(
-            F.col("i") <= TURN).select("key", "node", "label").checkpoint()
+        chosen = members.join(main, "key").where("label <> main").withColumn("i", F.row_number().over(turn)).where(F.col("i") <= TURN).checkpoint()
+        side = lambda df, s: df.select("key", *[F.col(c).alias(n + s) for c, n in (("node", ""), ("label", "label_"), ("n", "n_"), ("known", "known_"))])
         fresh = (
-            compared.select("key", F.col("node").alias("x"), F.col("label").alias("label_x"))
-            .join(members.select("key", F.col("node").alias("y"), F.col("label").alias("label_y")), "key").where("label_x <> label_y")
+            side(chosen, "x").join(side(members, "y"), "key").where((F.col("label_x") != F.col("label_y")) & _linkable("x", "y", similarity))
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         )
-        side = lambda s: labels.select(F.col("node").alias(s), F.col("label").alias(f"label_{s}"))
-        waiting = waiting.union(likely(fresh).select("a", "b")).distinct().join(side("a"), "a", "left").join(side("b"), "b", "left").where(
+        compared = chosen.select("key", "node")
+        label = lambda s: labels.select(F.col("node").alias(s), F.col("label").alias(f"label_{s}"))
+        waiting = waiting.union(likely(fresh, nodes).select("a", "b")).distinct().join(label("a"), "a", "left").join(label("b"), "b", "left").where(
             F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b").checkpoint()
         if not waiting.isEmpty():
             found = _confirm(waiting, docs, size, similarity).checkpoint()
@@ -188,4 +242,4 @@ def _links(docs, nodes, members, pairs, compared, size, similarity) -> DataFrame
                 labels = joined(found.union(labels.select("node", "label")))
         elif members.isEmpty():
             return labels
-        waiting, members, compared = waiting.limit(0), members.drop("label"), compared.drop("label")
+        waiting = waiting.limit(0)

@@ -91,6 +91,41 @@ def test_near_duplicates_match_all_pairs(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), label[i]) for i, s in sets.items()}
 
 
+def test_copies_at_every_distance_from_their_original(spark):
+    """A made-up original with copies on both sides of the limit, changed by replacing, dropping and adding words."""
+    rng = random.Random(5)
+    original = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(140):
+        copy = original[:]
+        for _ in range(i // 14):
+            at = rng.randrange(len(copy))
+            copy[at:at + rng.randrange(2)] = [f"new{rng.randrange(40)}"] * rng.randrange(3)
+        texts.append(" ".join(copy))
+    sets = [set(zip(*[t.split()[k:] for k in range(4)])) for t in texts]
+    component = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    assert len(set(component)) > 10
+    got = near.link_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(component))
+
+
+def test_odd_bits_never_overstate_a_difference(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for n in (0, 1, 15, 16, 17, 300, 5000):
+        a = np.unique(rng.integers(0, 2**63, n, dtype=np.uint64))
+        b = np.unique(np.concatenate([a[n // 9:], rng.integers(0, 2**63, n // 5, dtype=np.uint64)]))
+        rows.append((near._odd_bits(a).tolist(), near._odd_bits(b).tolist(), len(np.setxor1d(a, b))))
+    df = spark.createDataFrame(rows, "a array<long>, b array<long>, differ long")
+    for r in df.select("differ", near._least_difference(F.col("a"), F.col("b")).alias("least")).collect():
+        assert 0.7 * r.differ <= r.least <= r.differ
+
+
 def test_scores_match_plain_counts(docs):
     learn = F.col("doc_id") % 5 != 0
     tokens = {r.doc_id: [*words(r.text), None] for r in docs.collect()}
