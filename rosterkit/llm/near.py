@@ -41,7 +41,7 @@ BANDS, ROWS = 24, 4
 # 4.5 standard deviations of the estimate below the limit.
 ESTIMATE_SLACK = 0.165
 # Nodes of a key that are compared with all its others at a time, after the first.
-TURN = 64
+TURN = 1024
 BROADCAST_IDS = 1_000_000
 
 _FACTORS = np.random.default_rng(11).integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
