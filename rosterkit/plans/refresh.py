@@ -5,14 +5,13 @@ from __future__ import annotations
 import hashlib
 from uuid import uuid4
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit.operators.schema import q
-from rosterkit.plans import lists
+from rosterkit.plans import lists, prep
 from rosterkit.session import checkpoint_root
-from rosterkit.sources.csv import _fs, replace_folder, write_csv_folder
+from rosterkit.sources.csv import WRITE_OPTIONS, CsvExtracts, _fs, replace_folder, write_csv_folder
 from rosterkit.sources.extracts import Extracts
 from rosterkit.streaming import changelog
 
@@ -27,31 +26,38 @@ def validate_header_map(header_map: DataFrame) -> None:
         raise ValueError(f"header map names columns the lists do not have: {', '.join(problems)}")
 
 
-def refresh_lists(spark: SparkSession, folder: str, output_root: str,
-                  sample_size: int = 100, seed: int = 2024) -> DataFrame:
-    """Reads every extract, builds both lists and the review sample, and writes them.
+def write_lists(ex: Extracts, output_root: str, sample_size: int = 100, seed: int = 2024) -> dict[str, DataFrame]:
+    """Builds both lists and the review sample from every extract, writes them, and returns them by name.
 
     Each output is a headered CSV folder under ``output_root`` that replaces
     the previous run's folder only once it is complete; the sample is
-    written last. Returns one row per output with its row count.
+    written last. The contract codes of members are written beside them as
+    ``contracts_by_member``. The lists are kept in the checkpoint folder, so
+    that each is built once.
     """
-    ex = Extracts.of(spark, folder)
+    checkpoint_root(ex.spark)
     validate_header_map(ex["header_map"])
     p = lists.Prepared.from_extracts(ex)
-    personal = lists.finished_list(p, lists.PERSONAL).persist(StorageLevel.MEMORY_AND_DISK)
-    work = lists.finished_list(p, lists.WORK).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = {"personal_list": personal.count(), "work_list": work.count()}
-        write_csv_folder(personal, f"{output_root}/personal_list")
-        write_csv_folder(work, f"{output_root}/work_list")
-        sample = lists.review_sample(personal, sample_size, seed).persist(StorageLevel.MEMORY_AND_DISK)
-        counts["review_sample"] = sample.count()
-        write_csv_folder(sample, f"{output_root}/review_sample", single_file=True)
-        sample.unpersist()
-    finally:
-        personal.unpersist()
-        work.unpersist()
-    return spark.createDataFrame([(k, counts[k]) for k in OUTPUTS], "output string, row_count bigint")
+    write_csv_folder(prep.contracts_by_member(ex["member_contracts"], ex["contract_name_map"]), f"{output_root}/contracts_by_member")
+    out = {}
+    for name, variant in (("personal_list", lists.PERSONAL), ("work_list", lists.WORK)):
+        out[name] = lists.finished_list(p, variant).checkpoint()
+        write_csv_folder(out[name], f"{output_root}/{name}")
+    out["review_sample"] = lists.review_sample(out["personal_list"], sample_size, seed).checkpoint()
+    write_csv_folder(out["review_sample"], f"{output_root}/review_sample", single_file=True)
+    return out
+
+
+def refresh_lists(spark: SparkSession, folder: str, output_root: str,
+                  sample_size: int = 100, seed: int = 2024) -> DataFrame:
+    """Writes the lists of an export folder (see :func:`write_lists`); one row per output with its row count."""
+    out = write_lists(Extracts.of(spark, folder), output_root, sample_size, seed)
+    return spark.createDataFrame([(k, out[k].count()) for k in OUTPUTS], "output string, row_count bigint")
+
+
+def refresh_from_csv(spark: SparkSession, folder: str, output_root: str) -> DataFrame:
+    """Writes the lists of a folder of raw CSV exports and returns the personal list."""
+    return write_lists(CsvExtracts.of(spark, folder), output_root)["personal_list"]
 
 
 def default_output_root(spark: SparkSession, folder: str) -> str:
@@ -72,20 +78,49 @@ def write_local_lists(personal: DataFrame, output: str, column: str = "local_num
     by default all; a large local has several files. Rows without a local are
     left out. The whole set replaces ``output`` once complete.
     """
-    spark = personal.sparkSession
+    wanted = q(column).isNotNull() if locals_ is None else q(column).isin(locals_)
+    return _write_split(personal.where(wanted).withColumn("local", q(column)), "local", output)
+
+
+def _write_split(rows: DataFrame, by: str, output: str) -> str:
+    """Writes one headered CSV folder per value of ``by``; the whole set replaces ``output`` once complete."""
+    spark = rows.sparkSession
     fs, final_p, jvm = _fs(spark, output)
     staged = str(jvm.org.apache.hadoop.fs.Path(final_p.getParent(), f"_staging/{final_p.getName()}"
                                                  f"-{uuid4().hex}"))
-    wanted = q(column).isNotNull() if locals_ is None else q(column).isin(locals_)
-    rows = personal.where(wanted).withColumn("local", q(column))
-    # Rebalancing keeps a local's rows together but splits what is too large for one task.
-    rows.hint("rebalance", "local").write.mode("errorifexists").partitionBy("local").options(
-        header="true", quote='"', escape='"', emptyValue="", nullValue="",
-        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(staged)
+    # Rebalancing keeps a folder's rows together but splits what is too large for one task.
+    rows.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).options(**WRITE_OPTIONS).csv(staged)
     replace_folder(spark, staged, output)
     return output
 
 
+def split_upload_lists(personal: DataFrame, work: DataFrame, output: str, locals_: list[int] | None = None) -> DataFrame:
+    """Writes the lists to upload: personal, work, and one for each local in ``locals_``.
+
+    A local's list holds its rows of both finished lists; the other two hold
+    the rest. By default the two locals with most distinct personal emails get
+    a list, ties going to the smaller number. Returns where every email went:
+    ``kind, email, member_number, local_number, upload_list``.
+    """
+    if locals_ is None:
+        held = personal.where("local_number IS NOT NULL").groupBy("local_number").agg(F.countDistinct("email").alias("n"))
+        locals_ = [r.local_number for r in held.orderBy(F.desc("n"), "local_number").limit(2).collect()]
+    own = F.when(F.col("local_number").isin(locals_), F.col("local_number").cast("string"))
+    parts = [df.withColumn("upload_list", F.coalesce(own, F.lit(kind))) for df, kind in ((personal, "personal"), (work, "work"))]
+    _write_split(parts[0].unionByName(parts[1], allowMissingColumns=True), "upload_list", output)
+    went = [df.select(F.lit(kind).alias("kind"), F.col(lists.email_column(variant)).alias("email"), "member_number", "local_number", "upload_list")
+            for df, kind, variant in zip(parts, ("personal", "work"), (lists.PERSONAL, lists.WORK))]
+    return went[0].unionByName(went[1]).distinct()
+
+
+def upload_list_split(spark: SparkSession, folder: str, output_root: str | None = None, locals_: list[int] | None = None) -> DataFrame:
+    """The upload lists of an export folder, written under ``output_root``, and where every email went."""
+    output = f"{output_root or default_output_root(spark, folder)}/upload_lists"
+    p = lists.Prepared.from_extracts(Extracts.of(spark, folder))
+    personal, work = (lists.finished_list(p, v).checkpoint() for v in (lists.PERSONAL, lists.WORK))
+    return split_upload_lists(personal, work, output, locals_)
+
+
 # --- in-place maintenance ----------------------------------------------------------------------
 
 

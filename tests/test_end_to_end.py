@@ -111,6 +111,7 @@ def test_refresh_writes_three_outputs_and_reruns_cleanly(spark, export, tmp_path
     for name, n in first.items():
         back = spark.read.options(header="true", multiLine="true", escape='"').csv(f"{out}/{name}")
         assert back.count() == n
-    assert len(os.listdir(f"{out}/_previous")) == 3
+    previous = sorted(name.rsplit("-", 1)[0] for name in os.listdir(f"{out}/_previous"))
+    assert previous == ["contracts_by_member", "personal_list", "review_sample", "work_list"]
     header = spark.read.option("header", "true").csv(f"{out}/personal_list").columns
     assert header[:5] == ["member_number", "first_name", "last_name", "mobile", "email"]

@@ -2,9 +2,10 @@
 
 import os
 
+import pytest
 
-from rosterkit.plans.refresh import write_local_lists
-from rosterkit.sources.csv import clean_header, read_csv_extract, write_csv_export, write_csv_folder
+from rosterkit.plans.refresh import split_upload_lists, write_local_lists
+from rosterkit.sources.csv import CsvExtracts, clean_header, read_csv_extract, write_csv_export, write_csv_folder
 from rosterkit.sources.schemas import MEMBER_CONTACTS
 from tests.conftest import rows
 
@@ -59,3 +60,29 @@ def test_local_lists_one_folder_per_local(spark, scratch):
     assert sorted(p for p in os.listdir(out) if p.startswith("local=")) == ["local=101", "local=202"]
     back = spark.read.csv(f"{out}/local=101", header=True)
     assert sorted(r.member_number for r in back.collect()) == ["1", "2"]
+
+
+def test_repeated_headers_of_the_contracts_export(spark, scratch):
+    df = spark.createDataFrame([("x", 7, " 08", "Named, with comma"), ("y", 8, None, None)], "more string, id long, a string, b string")
+    write_csv_export(df, f"{scratch}/member_contracts", headers=["Further", "Short #", "Contract", "Contract"])
+    got = CsvExtracts.of(spark, scratch)["member_contracts"]
+    assert rows(got) == [(7, " 08", "Named, with comma"), (8, None, None)]
+
+
+def test_every_absent_export_header_is_named(spark, scratch):
+    write_csv_export(spark.createDataFrame([], "a long"), f"{scratch}/member_roles", headers=["Position Name"])
+    with pytest.raises(ValueError, match="Short #, Position Active"):
+        CsvExtracts.of(spark, scratch)["member_roles"]
+
+
+def test_every_row_goes_to_one_upload_list(spark, scratch):
+    names = "email string, work_email string, member_number long, local_number long"
+    personal = spark.createDataFrame([("a@x", "w@x", 1, 5), ("a@x", "v@x", 1, 5), ("b@x", None, 2, 6), ("c@x", None, 3, 7), ("d@x", None, 4, None)], names)
+    work = spark.createDataFrame([("a@x", "w@x", 1, 6), ("c@x", "u@x", 3, 7)], names)
+    for _ in range(2):
+        went = split_upload_lists(personal, work, f"{scratch}/uploads")
+    assert rows(went.select("kind", "email", "upload_list")) == [
+        ("personal", "a@x", "5"), ("personal", "b@x", "6"), ("personal", "c@x", "personal"), ("personal", "d@x", "personal"),
+        ("work", "u@x", "work"), ("work", "w@x", "6")]
+    written = spark.read.option("header", True).csv(f"{scratch}/uploads").groupBy("upload_list").count()
+    assert {str(r.upload_list): r["count"] for r in written.collect()} == {"5": 2, "6": 2, "personal": 2, "work": 1}
