@@ -1,210 +1,161 @@
 """Scores texts with a smoothed language model held as a weighted backoff automaton.
 
-States are character n-grams within words, with an arc for every character that
-followed them in training and a failure arc to the n-gram without its first
-character. A whole word that training has seen has an arc of its own, weighted by
-its count. Every word also weighs what its spelling leads one to expect, and at
-least one observation, so that a single odd name does not decide a text's score.
-One walk from left to right carries the state and adds up log-probabilities.
+States are the last words of a text, up to ``ORDER - 1`` of them, with an arc for
+every word that followed them in training and a failure arc to the state without
+its first word. A failure arc weighs what the state's own arcs leave over, so the
+probabilities of all words after a state add up to one. Without any context they
+are the add-one smoothed counts; all words that training has not seen share one
+place in the vocabulary.
 
 The model grows with the corpus and is never held in one place. Texts are dealt
-into blocks; each block asks for the counts of its own words and n-grams only,
-and builds the part of the automaton that its texts can reach.
+into blocks. Each block sends the counts of its own n-grams in parts, by their
+hash; each part adds up the counts of all blocks and answers only where other
+blocks have met a block's n-grams too.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterkit.llm.mixing import word_count
-from rosterkit.llm.words import slices, word_hashes
+from rosterkit.llm.words import scramble, slices, word_hashes
 from rosterkit.llm.workers import ship
-from rosterkit.session import checkpoint_root
 
 BLOCK_BYTES = 16 << 20
-ORDER = 5  # characters of an n-gram
+ORDER = 3  # words of an n-gram
 # A shorter context's probabilities weigh as much as this many observations.
-PRIOR = 4.0
-# Spelling weighs as much as one observation for every so many training tokens.
-TOKENS_PER_SPELLING = 200
-# Contexts seen less often have no state; their texts follow the failure arc.
-STATE_COUNT = 8
-
-_SPACE = 0x20
-_WORD_BIT = np.uint64(1 << 62)
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-
-
-class _Words:
-    """The distinct words of some texts, and the words of each text by their number."""
-
-    def __init__(self, texts: pa.Array):
-        keys, starts, sizes, data, first = [], [], [], [], [0]
-        at = 0
-        for _, part in slices(texts):
-            h, s, e, raw, f = word_hashes(part)
-            keys.append(h | _WORD_BIT)
-            starts.append(s + at)
-            sizes.append(e - s)
-            data.append(raw)
-            first.extend((f[1:] + first[-1]).tolist())
-            at += len(raw)
-        join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
-        self.first = np.array(first)
-        self.keys, where, self.number = np.unique(join(keys, np.uint64), return_index=True, return_inverse=True)
-        self.starts, self.sizes = join(starts, np.int64)[where], join(sizes, np.int64)[where]
-        self.data = _LOWER[join(data, np.uint8)]
-
-    def step(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        """Words that have an ``i``-th character, and these characters; a space follows the last."""
-        live = np.flatnonzero(self.sizes >= i)
-        out = np.full(len(live), _SPACE, np.uint8)
-        inside = self.sizes[live] > i
-        out[inside] = self.data[self.starts[live[inside]] + i]
-        return live, out
-
-
-def _gram_counts(words: _Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of the n-grams and contexts in the spelling of chosen words."""
-    found: dict[int, list] = {n: [] for n in range(1, ORDER + 1)}
-    window = np.full(len(words.sizes), _SPACE, np.uint64)
-    for i in range(int(words.sizes.max(initial=-1)) + 1):
-        live, chars = words.step(i)
-        window[live] = window[live] << np.uint64(8) | chars
-        known = live[chosen[live]]
-        for n in found:
-            if n <= i + 2:
-                found[n].append(window[known] & np.uint64((1 << 8 * n) - 1))
-    keys, counts = [], []
-    for n, parts in found.items():
-        grams, times = np.unique(np.concatenate(parts), return_counts=True) if parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-        contexts, at = np.unique(grams >> np.uint64(8), return_index=True)
-        keys += [_gram_key(grams, n), _context_key(contexts, n - 1)]
-        counts += [times, np.add.reduceat(times, at) if len(at) else times]
-    return np.concatenate(keys), np.concatenate(counts)
-
-
-def _gram_key(grams: np.ndarray, n: int) -> np.ndarray:
-    return grams << np.uint64(4) | np.uint64(n)
-
-
-def _context_key(contexts: np.ndarray, n: int) -> np.ndarray:
-    return contexts << np.uint64(4) | np.uint64(8 + n)
-
-
-def _ask(key: tuple, texts: pa.Table) -> pa.Table:
-    """What a block adds to the model and wants to know of it: ``key, n, block``."""
-    text = texts["text"].combine_chunks()
-    words = _Words(text)
-    learnt = np.repeat(np.array(texts["learn"].to_pylist(), bool), np.diff(words.first))
-    n = np.bincount(words.number[learnt], minlength=len(words.keys))
-    # Spelling is learnt from a block's distinct words, so that frequent ones don't rule it.
-    grams, times = _gram_counts(words, n > 0)
-    unseen, _ = _gram_counts(words, n == 0)
-    unseen = np.setdiff1d(unseen, grams)
-    keys = np.concatenate([words.keys, grams, unseen]).view(np.int64)
-    n = np.concatenate([n, times, np.zeros(len(unseen), np.int64)])
-    return pa.table({"key": pa.array(keys), "n": pa.array(n), "block": pa.array(np.full(len(keys), key[0].as_py(), np.int32))})
-
-
-class _Automaton:
-    """States of the contexts that a block's words reach, as full tables over its characters."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        grams, kinds = keys >> np.uint64(4), (keys & np.uint64(15)).astype(int)
-        chars = np.unique(np.append(grams[kinds == 1], _SPACE)).astype(np.int64)
-        self.column = np.zeros(256, np.int64)
-        self.column[chars] = np.arange(len(chars))
-        width = len(chars)
-        totals = dict(zip(grams[kinds == 8].tolist(), counts[kinds == 8].tolist()))
-        letters, times = grams[kinds == 1].astype(np.int64), counts[kinds == 1]
-        row = np.full(width, 1 / 256)
-        row[self.column[letters]] += times / PRIOR
-        self.weight = [row[None] / (1 + totals.get(0, 0) / PRIOR)]
-        levels, at = [np.zeros(1, np.uint64)], [0, 1]
-        for n in range(1, ORDER):
-            known = (kinds == 8 + n) & (counts >= STATE_COUNT)
-            order = np.argsort(grams[known])
-            contexts, total = grams[known][order], counts[known][order]
-            shorter = contexts & np.uint64((1 << 8 * (n - 1)) - 1)
-            fail = np.searchsorted(levels[-1], shorter)  # a context's ending was seen at least as often
-            ok = levels[-1][np.minimum(fail, len(levels[-1]) - 1)] == shorter if len(levels[-1]) else np.zeros(len(shorter), bool)
-            contexts, total, fail = contexts[ok], total[ok], fail[ok]
-            table = self.weight[-1][fail] * (PRIOR / (total + PRIOR))[:, None]
-            arcs = kinds == n + 1
-            source = np.searchsorted(contexts, grams[arcs] >> np.uint64(8))
-            has = source < len(contexts)
-            has[has] = contexts[source[has]] == grams[arcs][has] >> np.uint64(8)
-            source, char = source[has], self.column[(grams[arcs][has] & np.uint64(255)).astype(np.int64)]
-            table[source, char] += counts[arcs][has] / (total[source] + PRIOR)
-            self.weight.append(table)
-            levels.append(contexts)
-            at.append(at[-1] + len(contexts))
-        self.next = self._arcs(levels, at, chars)
-        self.weight = np.log10(np.concatenate(self.weight)).ravel()
-        self.width = width
-        self.start = self.next[0, self.column[_SPACE]]
-        self.next = self.next.ravel()
-
-    @staticmethod
-    def _arcs(levels: list[np.ndarray], at: list[int], chars: np.ndarray) -> np.ndarray:
-        """Where each character leads: the longest context that the text then ends with."""
-        to = np.zeros((at[-1], len(chars)), np.int32)
-        for n, contexts in enumerate(levels):
-            reached = contexts[:, None] << np.uint64(8) | chars.astype(np.uint64)
-            rows = to[at[n]:at[n + 1]]
-            for m in range(1, min(n + 1, ORDER - 1) + 1):
-                want = reached & np.uint64((1 << 8 * m) - 1)
-                if len(levels[m]):
-                    found = np.minimum(np.searchsorted(levels[m], want), len(levels[m]) - 1)
-                    hit = levels[m][found] == want
-                    rows[hit] = found[hit] + at[m]
-        return to
-
-    def spell(self, words: _Words) -> np.ndarray:
-        """Log-probability of every distinct word's characters and the space after it."""
-        state, total = np.full(len(words.sizes), self.start, np.int64), np.zeros(len(words.sizes))
-        for i in range(int(words.sizes.max(initial=-1)) + 1):
-            live, chars = words.step(i)
-            arc = state[live] * self.width + self.column[chars]
-            total[live] += self.weight[arc]
-            state[live] = self.next[arc]
-        return total
-
-
-def _score(tokens: int, texts_learnt: int):
-    def score(key: tuple, texts: pa.Table, model: pa.Table) -> pa.Table:
-        words = _Words(texts["text"].combine_chunks()) if texts.num_rows else _Words(pa.array([], pa.string()))
-        keys, counts = model["key"].to_numpy().view(np.uint64), model["total"].to_numpy()
-        is_word = (keys & _WORD_BIT) != 0
-        order = np.argsort(keys[is_word])
-        if not np.array_equal(keys[is_word][order], words.keys):
-            raise RuntimeError("a block's texts changed between two reads of the corpus")
-        seen = counts[is_word][order]
-        prior = max(1.0, tokens / TOKENS_PER_SPELLING)
-        spelt = _Automaton(keys[~is_word], counts[~is_word]).spell(words)
-        weight = np.log10(seen + np.maximum(1.0, prior * 10.0 ** spelt)) - np.log10(tokens + prior)
-        end = np.log10((texts_learnt + 1) / (tokens + prior))
-
-        def per_text(values: np.ndarray) -> np.ndarray:
-            sums = np.concatenate([[0], np.cumsum(values[words.number])])
-            return sums[words.first[1:]] - sums[words.first[:-1]]
-
-        n = np.diff(words.first)
-        out = pa.table({
-            "doc_id": texts["doc_id"], "learn": texts["learn"], "n_tokens": pa.array(n + 1),
-            "n_known": pa.array(per_text((seen > 0).astype(np.int64)) + (texts_learnt > 0)),
-            "base": pa.array(per_text(np.log10(seen + 1.0)) + np.log10(texts_learnt + 1.0)), "score": pa.array(per_text(weight) + end),
-            "distinct": pa.nulls(len(n), pa.int64())})
-        # Every word of the model is counted by one of the blocks that asked for it.
-        first = model["first"].to_numpy(zero_copy_only=False)
-        return pa.concat_tables([out, pa.table({
-            "doc_id": pa.nulls(1, pa.int64()), "learn": pa.nulls(1, pa.bool_()), "n_tokens": pa.nulls(1, pa.int64()), "n_known": pa.nulls(1, pa.int64()),
-            "base": pa.nulls(1, pa.float64()), "score": pa.nulls(1, pa.float64()), "distinct": pa.array([int((first & is_word & (counts > 0)).sum())])})])
+PRIOR = 256.0
+
+# An n-gram shares its hash with another one less often than once in 2 ** SPARE_BITS; words have WORD_BITS.
+SPARE_BITS, WORD_BITS = 20, 63
+
+_END = np.uint64(0x9E3779B97F4A7C15)  # the token after a text's last word
+
+
+def _ngrams(texts: pa.Array, bits: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of the n-grams that end at each token, for every order, and each text's first token.
+
+    A text begins as if ends stood before it.
+    """
+    words, first = [np.zeros(0, np.uint64)], [0]
+    for _, part in slices(texts):
+        hashes, _, _, _, at = word_hashes(part)
+        words.append(hashes)
+        first.extend((at[1:] + first[-1]).tolist())
+    first = np.array(first)
+    tokens = gram = np.insert(np.concatenate(words), first[1:], _END)
+    first += np.arange(len(first))
+    grams = [tokens >> np.uint64(64 - WORD_BITS)]
+    while len(grams) < ORDER:
+        gram = scramble(_before(gram, first, _END) * np.uint64(3) + tokens)
+        grams.append(gram >> np.uint64(64 - bits))
+    return grams, first
+
+
+def _before(values: np.ndarray, first: np.ndarray, start) -> np.ndarray:
+    """The value at the token before each one; ``start`` for a text's first token."""
+    out = np.empty_like(values)
+    out[1:] = values[:-1]
+    out[first[:-1]] = start
+    return out
+
+
+def _learnt(texts: pa.Table, first: np.ndarray) -> np.ndarray:
+    return np.repeat(texts["learn"].to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
+
+
+def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted keys as differences, and their counts: all lowest bytes, then the next ones, and so on."""
+    both = np.concatenate([np.diff(keys, prepend=np.uint64(0)), counts.astype(np.uint64)])
+    return pa.compress(both.view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, n: int) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(pa.decompress(data, 16 * n, "zstd", asbytes=True), np.uint8).reshape(2, 8, n)
+    steps, counts = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.uint64).reshape(2, n)
+    return np.cumsum(steps, dtype=np.uint64), counts.astype(np.int64)
+
+
+_ASKED = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("n", pa.int32()), ("counts", pa.binary())])
+_ANSWERED = pa.schema([("block", pa.int32()), ("part", pa.int32()), ("distinct", pa.int64()), ("asked", pa.int32()), ("n", pa.int32()), ("counts", pa.binary())])
+
+
+def _part_ends(keys: np.ndarray, parts: int, bits: int) -> np.ndarray:
+    """Where each part begins in sorted keys, and the end of the last."""
+    return np.searchsorted((keys >> np.uint64(bits - 32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64))
+
+
+def _ask(parts: int, bits: int):
+    """A block's n-grams and their counts; part ``p`` of order ``n`` has the number ``(n - 1) * parts + p``."""
+    def ask(key: tuple, texts: pa.Table) -> pa.Table:
+        grams, first = _ngrams(texts["text"].combine_chunks(), bits)
+        learnt, rows = _learnt(texts, first).astype(np.uint64), []
+        for order, of_order in enumerate(grams):
+            marked = np.sort(of_order << np.uint64(1) | learnt)
+            keys = marked >> np.uint64(1)
+            start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            keys, counts = keys[start], np.add.reduceat(marked & np.uint64(1), start)
+            ends = _part_ends(keys, parts, bits if order else WORD_BITS)
+            for p in np.flatnonzero(np.diff(ends)).tolist():
+                mine = slice(ends[p], ends[p + 1])
+                rows.append({"part": order * parts + p, "block": key[0].as_py(), "n": ends[p + 1] - ends[p], "counts": _pack(keys[mine], counts[mine])})
+        return pa.Table.from_pylist(rows, _ASKED)
+    return ask
+
+
+def _answer(parts: int, blocks: int):
+    """Adds up a part's counts; a block hears the places of its n-grams whose total differs from its own count."""
+    def answer(key: tuple, asked: pa.Table) -> pa.Table:
+        part = key[0].as_py()
+        found = [_unpack(c.as_py(), n.as_py()) for c, n in zip(asked["counts"], asked["n"])]
+        ends = np.cumsum([0, *(len(keys) for keys, _ in found)])
+        _, number = np.unique(np.concatenate([keys for keys, _ in found]), return_inverse=True)
+        totals = np.bincount(number, np.concatenate([counts for _, counts in found])).astype(np.int64)
+        rows = []
+        if part < parts:  # every block needs the size of the vocabulary, also of parts in which it has no word
+            rows = [{"block": b, "part": part, "distinct": int((totals > 0).sum()), "asked": 0, "n": 0, "counts": None} for b in range(blocks)]
+        for block, (keys, counts), start, end in zip(asked["block"].to_pylist(), found, ends, ends[1:]):
+            total = totals[number[start:end]]
+            other = np.flatnonzero(total != counts)
+            if len(other):
+                rows.append({"block": block, "part": part, "distinct": 0, "asked": len(keys), "n": len(other), "counts": _pack(other.astype(np.uint64), total[other])})
+        return pa.Table.from_pylist(rows, _ANSWERED)
+    return answer
+
+
+def _score(tokens: int, texts_learnt: int, parts: int, bits: int):
+    def score(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
+        kind = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                          ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
+        if not texts.num_rows:
+            return kind.empty_table()
+        grams, first = _ngrams(texts["text"].combine_chunks(), bits)
+        learnt = _learnt(texts, first)
+        part, vocabulary = answers["part"].to_numpy(), sum(answers["distinct"].to_pylist()) + 1
+        per_text = lambda values: np.add.reduceat(values, first[:-1])
+        for order, of_order in enumerate(grams):
+            known, number = np.unique(of_order, return_inverse=True)
+            counts = np.bincount(number[learnt], minlength=len(known))
+            ends = _part_ends(known, parts, bits if order else WORD_BITS)
+            for row in np.flatnonzero((part // parts == order) & (answers["n"].to_numpy() > 0)).tolist():
+                start, end = ends[part[row] % parts:][:2]
+                if end - start != answers["asked"][row].as_py():
+                    raise RuntimeError("a block's texts changed between two reads of the corpus")
+                places, totals = _unpack(answers["counts"][row].as_py(), answers["n"][row].as_py())
+                counts[start + places.astype(np.int64)] = totals
+            seen = counts[number]
+            if order == 0:
+                chance = (seen + 1) / (tokens + vocabulary)
+                n_known, base = per_text((seen > 0).astype(np.int64)), per_text(np.log10(chance))
+            else:
+                chance = (seen + PRIOR * chance) / (state + PRIOR)
+            state = _before(seen, first, texts_learnt)  # how often training has the state before each token
+        held_out = [not x for x in texts["learn"].to_pylist()]
+        return pa.table([texts["doc_id"], pa.array(held_out), pa.array(np.diff(first)), pa.array(n_known),
+                         pa.array(np.full(len(held_out), tokens)), pa.array(base), pa.array(per_text(np.log10(chance)))], schema=kind)
     return score
 
 
@@ -218,20 +169,15 @@ def score_texts(docs: DataFrame, learn, block_bytes: int = BLOCK_BYTES) -> DataF
     add-one smoothed token counts, ``score`` that of the automaton. A null text
     counts as empty and has the end alone. An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    ship(spark)
+    ship(docs.sparkSession)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     size, tokens, texts = rows.agg(
         F.sum(F.octet_length("text")), F.sum(F.when(F.col("learn"), word_count(F.col("text")) + 1)), F.count_if("learn")).first()
-    tokens, blocks = tokens or 0, max(1, -(-(size or 0) // block_bytes))
+    blocks = max(1, -(-(size or 0) // block_bytes))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
-    asked = rows.groupBy("block").applyInArrow(_ask, "key long, n long, block int")
-    same = Window.partitionBy("key")
-    model = asked.select("key", "block", F.sum("n").over(same).alias("total"), (F.min("block").over(same) == F.col("block")).alias("first"))
-    scored = rows.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(
-        _score(tokens, texts), "doc_id long, learn boolean, n_tokens long, n_known long, base double, score double, distinct long").checkpoint()
-    distinct = (scored.agg(F.sum("distinct")).first()[0] or 0) + (texts > 0)
-    return scored.where("distinct is null").select(
-        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))).alias("base_score"), "score")
+    bits = min(WORD_BITS, max(32, (size or 0).bit_length() + SPARE_BITS))
+    asked = rows.groupBy("block").applyInArrow(_ask(blocks, bits), "part int, block int, n int, counts binary")
+    answers = asked.groupBy("part").applyInArrow(_answer(blocks, blocks), "block int, part int, distinct long, asked int, n int, counts binary")
+    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _score(tokens or 0, texts, blocks, bits),
+        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -141,6 +141,32 @@ def test_scores_match_plain_counts(docs):
     assert scoring.score_texts(docs.limit(0), learn).count() == 0
 
 
+def test_scores_follow_word_order_and_add_up_to_one(spark):
+    # Made-up texts. One-word continuations of a text differ in their last two tokens only.
+    learnt = ["a b c d", "a b c a", "b c d", "d a b", ""] * 40
+    vocabulary = ["a", "b", "c", "d", "unseen"]
+    texts = [*learnt, "a b c d", "d b a c", "a b", *(f"a b {w}" for w in vocabulary)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id - len(learnt): r for r in scoring.score_texts(rows, F.col("doc_id") < len(learnt), block_bytes=500).collect()}
+    assert got[0].base_score == pytest.approx(got[1].base_score) and got[0].score > got[1].score + 0.3
+
+    n, counts = sum(len(t.split()) + 1 for t in learnt), Counter(tuple(["", "", *t.split(), ""][i:i + k]) for t in learnt for k in (1, 2, 3)
+                                                               for i in range(2 if k == 1 else 3 - k, len(t.split()) + 4 - k))
+
+    def chance(before, word):
+        p = (counts[word,] + 1) / (n + 6)
+        for k in (1, 2):
+            history = before[-k:]
+            seen = len(learnt) if not any(history) else counts[history]
+            p = (counts[(*history, word)] + scoring.PRIOR * p) / (seen + scoring.PRIOR)
+        return p
+
+    for i in range(8):
+        tokens = ["", "", *texts[len(learnt) + i].split(), ""]
+        assert got[i].score == pytest.approx(sum(log10(chance(tuple(tokens[k - 2:k]), tokens[k])) for k in range(2, len(tokens))))
+    assert sum(chance(("a", "b"), w) for w in [*vocabulary, ""]) == pytest.approx(1)
+
+
 def test_mix_meets_targets_and_repeats(docs):
     plan = mixing.plan_copies(docs).collect()
     assert sorted(map(str, plan)) == sorted(map(str, mixing.plan_copies(docs.repartition(5)).collect()))
