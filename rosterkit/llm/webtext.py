@@ -4,7 +4,7 @@ Every element gets a density: characters per tag, lowered where much of the text
 or many of the tags are links (Sun, Song and Liao, 2011). An element whose
 children's densities add up highest holds the article. The lowest density on its
 path to the body is the threshold: the choice widens to a parent as long as
-nearly all of the parent's text stands in children at least that dense.
+nearly all of the parent's text is its own or stands in children at least that dense.
 
 Elements that never hold article text (menus, forms, scripts, notices, reader
 comments, ...) are left out before densities are taken.
@@ -147,6 +147,13 @@ def _measure(root: _Node) -> list[_Node]:
     return nodes
 
 
+def _dense_chars(child: "_Node | str", dense: bool) -> int:
+    """Characters of a child that count as dense; text outside of blocks does unless it is a link."""
+    if isinstance(child, str):
+        return sum(map(len, child.split()))
+    return child.chars if dense else 0 if child.tag in BLOCKS else child.chars - child.link_chars
+
+
 def _main(root: _Node) -> _Node:
     nodes = _measure(root)
 
@@ -160,9 +167,9 @@ def _main(root: _Node) -> _Node:
     while node.parent is not None:
         node = node.parent
         threshold = min(threshold, node.density)
-    while best.parent is not None and best.parent is not root:
+    while best.parent is not None:
         beside = best.parent
-        dense = sum(c.chars for c in beside.children if not isinstance(c, str) and (c is best or c.density >= SLACK * threshold))
+        dense = sum(_dense_chars(c, c is best or not isinstance(c, str) and c.density >= SLACK * threshold) for c in beside.children)
         if dense < DENSE_SHARE * beside.chars:
             break
         best = beside

@@ -258,3 +258,12 @@ def test_main_text_of_pages():
         <section class="comments"><p>{long * 9}</p></section><footer>&copy; x</footer>"""
     assert webtext.main_text(page) == f"Head & line\n{long}{long}".strip() + "\nTwo bold words"
     assert [webtext.main_text(x) for x in (None, "", "<p>", "a &lt; b")] == ["", "", "", "a < b"]
+
+
+def test_main_text_keeps_all_parts_of_an_article():
+    part = "Text. " * 60
+    sections = [f"<section><h2>Part {n}</h2>{f'<p>{part}</p>' * n}</section>" for n in (5, 4)]
+    text = webtext.main_text(f"<body>{''.join(sections)}</body>")
+    assert text.count("Text.") == 9 * 60 and "Part 5" in text and "Part 4" in text
+    quote = f"<blockquote><p>{part}</p><p>{part}</p></blockquote>"
+    assert webtext.main_text(f"<body><div>{(part + '<br>') * 8}{quote}</div></body>").count("Text.") == 10 * 60
