@@ -30,12 +30,15 @@ LEFT_OUT = frozenset(
 BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html legend li "
     "main ol p pre section summary table tbody td tfoot th thead tr ul header footer nav aside form".split())
-# Words in a class, id or role that mark surroundings of an article.
-SURROUNDINGS = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|adv|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|notification|alert|popup|modal|"
+# Names in a class, id or role that mark surroundings of an article: these words, alone or joined with each other and with PARTS.
+_WORDS = (
+    r"(?:ad|ads|adv|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|notification|alert|popup|modal|"
     r"overlay|newsletter|subscribe|subscription|signup|login|comments?|commentlist|respond|replies|disqus|discussion|sidebar|side-bar|"
     r"menu|navbar|navigation|nav|breadcrumbs?|pagination|pager|share|sharing|social|related|recommended|widget|masthead|toolbar|"
-    r"contentinfo|complementary|search)(?:$|[\s_-])", re.I)
+    r"contentinfo|complementary|search)")
+_PARTS = r"(?:area|articles|bar|block|box|buttons?|container|form|icons?|inner|items?|left|links?|list|main|posts|right|section|slot|stories|top|bottom|wrap|wrapper|\d+)"
+SURROUNDINGS = re.compile(rf"(?:^|\s)(?:{_PARTS}[_-]+)*{_WORDS}(?:[_-]+(?:{_WORDS}|{_PARTS}))*(?:$|\s)", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A start tag ends open elements of these kinds up to the nearest listed container.
 ENDS = {"li": ("li", ("ul", "ol", "menu")), "dt": ("dt dd", ("dl",)), "dd": ("dt dd", ("dl",)), "tr": ("tr td th", ("table",)),
         "td": ("td th", ("tr", "table")), "th": ("td th", ("tr", "table")), "option": ("option", ("select",))}
@@ -45,11 +48,11 @@ SLACK = 0.4
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "plain")
 
     def __init__(self, tag: str, parent: "_Node | None"):
         self.tag, self.parent, self.children = tag, parent, []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.chars = self.tags = self.link_chars = self.link_tags = self.plain = 0
         self.density = 0.0
 
 
@@ -60,6 +63,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Node("html", None)
         self.skipped: list[str] = []  # open elements from the first one left out
+        self.marked: list[_Node] = []  # elements named like surroundings
 
     def handle_starttag(self, tag, attrs):
         if self.skipped:
@@ -78,15 +82,20 @@ class _Page(HTMLParser):
             for t in ENDS[tag][0].split():
                 self._close(t, ENDS[tag][1])
         in_article = tag == "header" and self._inside("article")
-        if tag in LEFT_OUT and not in_article or any(k in ("class", "id", "role") and v and SURROUNDINGS.search(v) for k, v in attrs) \
-                or any(k == "hidden" for k, _ in attrs):
+        if tag in LEFT_OUT and not in_article or any(k == "hidden" for k, _ in attrs):
             self.at.children.append("\n" if tag in BLOCKS else " ")
             self.skipped = [tag]
             return
         node = _Node(tag, self.at)
         self.at.children.append(node)
+        if any(k in ("class", "id", "role") and v and SURROUNDINGS.search(v) and not (k == "id" and self._is_anchor(tag)) for k, v in attrs):
+            self.marked.append(node)
         self.at = node
 
+    def _is_anchor(self, tag: str) -> bool:
+        """Whether an element's id names its topic, for links to it."""
+        return tag in HEADINGS or tag == "section" and self._inside("article")
+
     def _inside(self, tag: str) -> bool:
         node = self.at
         while node is not None and node.tag != tag:
@@ -119,13 +128,46 @@ class _Page(HTMLParser):
             self.at.children.append(data)
 
 
-def _measure(root: _Node) -> list[_Node]:
-    """Fills in every element's counts and density; elements in page order."""
+def _in_order(root: _Node) -> list[_Node]:
     nodes, stack = [], [root]
     while stack:
         node = stack.pop()
         nodes.append(node)
         stack.extend(c for c in reversed(node.children) if not isinstance(c, str))
+    return nodes
+
+
+def _above(node: _Node) -> set[_Node]:
+    """An element and all that it stands in."""
+    found = set()
+    while node is not None:
+        found.add(node)
+        node = node.parent
+    return found
+
+
+def _leave_out(root: _Node, marked: list[_Node]) -> None:
+    """Takes out elements named like surroundings.
+
+    One that holds most of the page's text outside links stays, whatever its name,
+    unless the page has an article elsewhere: readers may write more than the author.
+    """
+    nodes = _in_order(root)
+    for node in reversed(nodes):
+        if node.tag != "a":
+            node.plain = sum(sum(map(len, c.split())) if isinstance(c, str) else c.plain for c in node.children)
+    names = set(marked)
+    articles = [n for n in nodes if n.tag in ("article", "main") and n.plain and not names & _above(n)]
+    for node in marked:
+        if 2 * node.plain > root.plain and not any(n not in _above(node) for n in articles):
+            continue
+        siblings = node.parent.children
+        siblings[next(i for i, c in enumerate(siblings) if c is node)] = "\n" if node.tag in BLOCKS else " "
+
+
+def _measure(root: _Node) -> list[_Node]:
+    """Fills in every element's counts and density; elements in page order."""
+    nodes = _in_order(root)
     for node in reversed(nodes):
         link = node.tag == "a"
         for c in node.children:
@@ -187,6 +229,8 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html)
     page.close()
+    if page.marked:
+        _leave_out(page.root, page.marked)
     lines, line = [], []
 
     def end() -> None:

@@ -267,3 +267,11 @@ def test_main_text_keeps_all_parts_of_an_article():
     assert text.count("Text.") == 9 * 60 and "Part 5" in text and "Part 4" in text
     quote = f"<blockquote><p>{part}</p><p>{part}</p></blockquote>"
     assert webtext.main_text(f"<body><div>{(part + '<br>') * 8}{quote}</div></body>").count("Text.") == 10 * 60
+
+
+def test_main_text_keeps_parts_named_like_surroundings():
+    part = "<p>" + "Text. " * 60 + "</p>"
+    article = f'<article><h2 id="share-of-renewables">Share</h2>{part}<section id="related-work"><h3 id="related">Related</h3>{part}</section></article>'
+    for page in (article, f'<div class="content has-sidebar">{article}</div>', f'<div class="widget">{article}</div>'):
+        text = webtext.main_text(f'<body>{page}<div class="related-posts sidebar">{part}</div></body>')
+        assert text.count("Text.") == 120 and text.startswith("Share\n") and "\nRelated\n" in text
