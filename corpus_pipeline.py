@@ -22,9 +22,12 @@ END_ID = 2
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose language can't be told: those without any letter.
 
-    The others get the language that their text is in.
+    The others get the language that their text is in. If no document is labelled,
+    there is nothing to learn from and they keep their empty label.
     """
     samples = language.learn(docs)
+    if not samples.excerpts:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("__found", language.language_of("text", samples)).where(F.col("__found.lang") != language.UNDETERMINED)
     return found.withColumn("lang", F.col("__found.lang")).select(*docs.columns)
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rosterkit.llm import chat, contamination, exact, fuse, huffman, language, mixing, near, quality, scoring, token_files, webtext
 
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
@@ -275,3 +276,9 @@ def test_main_text_keeps_parts_named_like_surroundings():
     for page in (article, f'<div class="content has-sidebar">{article}</div>', f'<div class="widget">{article}</div>'):
         text = webtext.main_text(f'<body>{page}<div class="related-posts sidebar">{part}</div></body>')
         assert text.count("Text.") == 120 and text.startswith("Share\n") and "\nRelated\n" in text
+
+
+def test_unlabelled_corpus_is_kept(spark):
+    rows = [(1, "words", None), (2, "é 1", None), (3, "12 + 3!", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.known_language(spark, docs, "").collect())) == rows[:2]
