@@ -33,8 +33,6 @@ EXCERPT_CHARS = 500
 MEASURED = 5
 # Letters with an arc column of their own; rarer ones share the rest by code point.
 OWN_LETTERS, SHARED_LETTERS = 80, 16
-# The automata of all languages together have at most about this many table cells.
-TABLE_CELLS = 20_000_000
 # Texts are walked in pieces of this many characters, so that a long one takes no longer.
 PIECE = 1024
 UNDETERMINED = "und"
@@ -49,12 +47,12 @@ class Samples(NamedTuple):
 def learn(labelled: DataFrame, excerpts: int = EXCERPTS, chars: int = EXCERPT_CHARS) -> Samples:
     """Draws excerpts from rows ``(text, lang)``; rows with a null in either are ignored.
 
-    The sample is bounded: per language about ``excerpts`` rows, chosen by a hash
-    of their text, and ``chars`` characters from a place that the hash picks. The
-    same rows give the same sample, however they are distributed.
+    The sample is bounded: per language about ``excerpts`` texts, chosen by their
+    hash, and ``chars`` characters from a place that the hash picks. Copies count
+    once. The same rows give the same sample, however they are distributed.
     """
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("count")).collect()}
     if not counts:
         return Samples(())
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 1.5 * excerpts / n))))
@@ -132,12 +130,11 @@ class _Parser:
         used = np.unique(self.column)
         self.column = np.searchsorted(used, self.column).astype(np.uint8)
         self.width = len(used) + 1  # the last column pads short pieces
-        room = TABLE_CELLS // (self.width * max(1, len(folded)) * 2)
 
         tables, self.first, at = [], [], 0
         for texts in folded:
             learnt = [t for i, t in enumerate(texts) if len(texts) < MEASURED or i % MEASURED]
-            codes = self.column[np.concatenate([np.append(t, 0) for t in learnt])][:room].tolist()
+            codes = self.column[np.concatenate([np.append(t, 0) for t in learnt])].tolist()
             arcs = _automaton(codes)
             kind = np.int32 if 16 * len(codes) * self.width * len(folded) < 2**31 else np.int64  # fewer than two states a character
             root = np.full(self.width, at * self.width * 4 + 1, kind)

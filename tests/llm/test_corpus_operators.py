@@ -282,3 +282,15 @@ def test_unlabelled_corpus_is_kept(spark):
     rows = [(1, "words", None), (2, "é 1", None), (3, "12 + 3!", None), (4, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(map(tuple, corpus_pipeline.known_language(spark, docs, "").collect())) == rows[:2]
+
+
+def test_language_samples_are_full_despite_copies_and_many_languages(spark):
+    # Made-up texts: one text's copies are nearly all rows of its language.
+    texts = spark.range(40_000).select(F.when(F.col("id") < 400, F.concat(F.lit("text "), "id")).otherwise("copy").alias("text"), F.lit("xx").alias("lang"))
+    assert len(language.learn(texts).excerpts[0][1]) > 40
+    rng = random.Random(6)
+    excerpts = lambda: tuple("".join(chr(0x4E00 + rng.randrange(80)) for _ in range(500)) for _ in range(50))
+    samples = language.Samples(tuple((f"l{i:02}", excerpts()) for i in range(12)))
+    parser = language._Parser(samples)
+    learnt = [t[100:400] for _, texts in samples.excerpts for t in texts[-1:]]
+    assert [r["lang"] for r in parser.predict(learnt)] == [lang for lang, _ in samples.excerpts]
