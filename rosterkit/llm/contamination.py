@@ -6,6 +6,9 @@ document is looked up among the windows of all items. A document holds an item i
 it has at least ``SHARE`` percent of the item's windows, and if within each
 passage the placeholders are filled consistently: the same number, name or unit of
 the item always stands for the same one in the document.
+
+A capitalised word that begins a sentence may be a name or not, so texts are read
+both ways. Items with few windows are also looked up word for word.
 """
 
 from __future__ import annotations
@@ -26,6 +29,10 @@ WINDOW = 5
 SHARE = 80  # percent
 # A window counts if at least this many of its tokens are words, not placeholders.
 LITERAL = 2
+# Items with fewer windows than this are also looked up word for word.
+FEW = 5
+# Readings of a text: words that begin sentences are plain words, or names; from EXACT on, runs of (reading - EXACT) tokens as they stand.
+PLAIN, NAMES, EXACT = 0, 1, 2
 # Bits of the screen that documents' windows pass before they are joined with items.
 SCREEN_BITS = 1 << 25
 # Tokens whose codes a worker remembers.
@@ -62,50 +69,71 @@ def _digest(token: str) -> bytes:
     return blake2b(token.encode("utf-8", "replace"), digest_size=8).digest()
 
 
-def _template(text: str, known: _Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """Template codes, which of them are placeholders, their tokens' numbers, and all tokens."""
-    tokens = _TOKEN.findall(text)
-    raw = np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens)).astype(np.uint64)
+def _template(raw: np.ndarray, reading: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template codes, which of them are placeholders, their tokens' numbers, and which are capitalised and begin a sentence."""
     kind = (raw & np.uint64(7)).astype(np.int64)
+    if reading >= EXACT:
+        keep = np.flatnonzero(kind != _STOP)
+        return (raw[keep] >> np.uint64(3)) + np.uint64(reading), np.zeros(len(keep), bool), keep, np.zeros(len(keep), bool)
     before = np.concatenate([[_STOP], kind[:-1]])[:len(kind)]
     # A capitalised word is a name unless it begins a sentence; a unit is one only after a number.
-    name = (kind == _TITLE) & (before != _STOP)
+    begins = (kind == _TITLE) & (before == _STOP)
+    name = (kind == _TITLE) & (~begins | (reading == NAMES))
     slot = name | (kind == _NUMBER) | (kind == _UNIT) & (before == _NUMBER)
     keep = np.flatnonzero((kind != _STOP) & ~(name & np.concatenate([[False], name[:-1]])[:len(name)]))
     codes = np.where(slot, _SLOT[kind], raw >> np.uint64(3))[keep]
-    return codes, slot[keep], keep, tokens
+    return codes, slot[keep], keep, begins[keep]
+
 
+def _windows(id_name: str, screen=None, exact: tuple[int, ...] = ()):
+    """Windows of texts as rows ``(id, reading, at, window, slots)``.
 
-def _windows(id_name: str, screen):
-    """Windows of texts as rows ``(id, at, window, slots)``; only those that pass the screen, if there is one."""
+    With a screen, these are documents: only windows that pass it are given, each
+    once, and exact ones of the readings ``exact``. Items get all their readings.
+    """
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = hold("template codes", _Codes)
         passed = np.frombuffer(screen.value, np.uint8) if screen else None
         for batch in batches:
-            ids, at, found, slots = [], [], [], []
+            ids, readings, at, found, slots = [], [], [], [], []
             for i, text in zip(batch[id_name], batch["text"]):
-                codes, slot, where, tokens = _template(text.as_py() or "", known)
-                keys = shingles(codes, WINDOW)
-                if not len(keys):
-                    continue
-                literal = np.concatenate([[0], np.cumsum(~slot)])
-                size = min(WINDOW, len(codes))
-                good = literal[size:] - literal[:-size] >= min(LITERAL, size)
-                if passed is not None:
-                    bit = (keys % np.uint64(SCREEN_BITS)).astype(np.int64)
-                    good &= (passed[bit >> 3] >> (bit & 7) & 1).astype(bool)
-                for k in np.flatnonzero(good).tolist():
-                    ids.append(i.as_py())
-                    at.append(k)
-                    found.append(keys[k])
-                    slots.append([tokens[where[j]].lower() for j in range(k, k + size) if slot[j]])
+                tokens = _TOKEN.findall(text.as_py() or "")
+                raw = np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens)).astype(np.uint64)
+                todo, fewest = [PLAIN, NAMES, *exact], WINDOW
+                for reading in todo:
+                    codes, slot, where, begins = _template(raw, reading)
+                    width = reading - EXACT if reading >= EXACT else WINDOW
+                    size = min(width, len(codes))
+                    good = np.zeros(0, bool)
+                    if size and (reading < EXACT or size == width):
+                        keys = shingles(codes, width)
+                        literal = np.concatenate([[0], np.cumsum(~slot)])
+                        good = literal[size:] - literal[:-size] >= (min(LITERAL, size) if reading < EXACT else 0)
+                        if passed is not None:
+                            bit = (keys % np.uint64(SCREEN_BITS)).astype(np.int64)
+                            good &= (passed[bit >> 3] >> (bit & 7) & 1).astype(bool)
+                            if reading == NAMES:  # the others are the same as in the plain reading
+                                starts = np.concatenate([[0], np.cumsum(begins)])
+                                good &= starts[size:] > starts[:-size]
+                    for k in np.flatnonzero(good).tolist():
+                        ids.append(i.as_py())
+                        readings.append(reading)
+                        at.append(k)
+                        found.append(keys[k])
+                        slots.append([tokens[where[j]].lower() for j in range(k, k + size) if slot[j]])
+                    if passed is None and reading < EXACT:
+                        fewest = min(fewest, int(good.sum()))
+                        words = int(((raw & np.uint64(7)) != _STOP).sum())
+                        if reading == NAMES and fewest < FEW and words:
+                            todo.append(EXACT + min(WINDOW, words))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(at, pa.int32()), pa.array(np.array(found, np.uint64).view(np.int64)), pa.array(slots, pa.list_(pa.string()))],
-                names=["id", "at", "window", "slots"])
+                [pa.array(ids, pa.int64()), pa.array(readings, pa.int32()), pa.array(at, pa.int32()),
+                 pa.array(np.array(found, np.uint64).view(np.int64)), pa.array(slots, pa.list_(pa.string()))],
+                names=["id", "reading", "at", "window", "slots"])
     return windows
 
 
-_WINDOWS = "id long, at int, window long, slots array<string>"
+_WINDOWS = "id long, reading int, at int, window long, slots array<string>"
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, share: int = SHARE) -> DataFrame:
@@ -114,15 +142,15 @@ def find_contamination(docs: DataFrame, items: DataFrame, share: int = SHARE) ->
     ``docs`` has ``doc_id, text``, ``items`` has ``item_id, text``; other columns
     are ignored. ``n_windows`` counts the item's distinct windows, ``share`` is
     the part of them found, and ``reworded`` tells that a number, name or unit
-    differs. An item shorter than a window only matches a text of the same
-    template. Null and empty texts match nothing. Clean documents have no row.
+    differs. An item shorter than a window matches where its words and numbers
+    stand in the same order, or a text of the same template. Null and empty texts match nothing. Clean documents have no row.
 
     The screen is a bitmap of fixed size, whatever the number of items; what
     passes it is compared exactly by a join.
     """
     spark = docs.sparkSession
     ship(spark)
-    items = items.select("item_id", "text").mapInArrow(_windows("item_id", None), _WINDOWS).dropDuplicates(["id", "window"]).withColumnRenamed("id", "item_id")
+    items = items.select("item_id", "text").mapInArrow(_windows("item_id"), _WINDOWS).dropDuplicates(["id", "reading", "window"]).withColumnRenamed("id", "item_id")
     bit = F.col("window").bitwiseAND(F.lit(SCREEN_BITS - 1)).cast("int")
     bytes_ = items.select(bit.alias("b")).groupBy((F.col("b") / 8).cast("int").alias("at")).agg(F.bit_or(F.expr("shiftleft(1, b % 8)")).alias("v")).collect()
     screen = np.zeros(SCREEN_BITS // 8, np.uint8)
@@ -130,18 +158,20 @@ def find_contamination(docs: DataFrame, items: DataFrame, share: int = SHARE) ->
         screen[r["at"]] = r["v"]
     screen = spark.sparkContext.broadcast(screen.tobytes())
 
-    met = docs.select("doc_id", "text").mapInArrow(_windows("doc_id", screen), _WINDOWS).withColumnRenamed("id", "doc_id")
-    theirs = items.select("item_id", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+    exact = tuple(r["reading"] for r in items.where(F.col("reading") >= EXACT).select("reading").distinct().collect())
+    met = docs.select("doc_id", "text").mapInArrow(_windows("doc_id", screen, exact), _WINDOWS).withColumnRenamed("id", "doc_id").drop("reading")
+    theirs = items.select("item_id", "reading", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
     pairs = met.join(theirs, "window")
     # One passage keeps the distance between its places in the document and in the item.
-    passages = pairs.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+    passages = pairs.groupBy("doc_id", "item_id", "reading", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set("item_at").alias("found"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))))).alias("filled"))
     filled = F.col("filled")
     consistent = passages.where(F.size(F.array_distinct(F.transform(filled, lambda s: s["item"]))) == F.size(filled))
-    found = consistent.groupBy("doc_id", "item_id").agg(
+    found = consistent.groupBy("doc_id", "item_id", "reading").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("n_found"),
         F.max(F.exists("filled", lambda s: s["item"] != s["doc"])).alias("reworded"))
-    sizes = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
-    return found.join(sizes, "item_id").where(100 * F.col("n_found") >= share * F.col("n_windows")).select(
-        "doc_id", "item_id", "n_windows", (F.col("n_found") / F.col("n_windows")).alias("share"), "reworded")
+    sizes = items.groupBy("item_id", "reading").agg(F.count(F.lit(1)).alias("n_windows"))
+    held = found.join(sizes, ["item_id", "reading"]).where(100 * F.col("n_found") >= share * F.col("n_windows"))
+    first = held.groupBy("doc_id", "item_id").agg(F.min(F.struct("reading", "n_windows", "n_found", "reworded")).alias("r"))
+    return first.select("doc_id", "item_id", "r.n_windows", (F.col("r.n_found") / F.col("r.n_windows")).alias("share"), "r.reworded")

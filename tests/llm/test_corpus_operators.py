@@ -294,3 +294,14 @@ def test_language_samples_are_full_despite_copies_and_many_languages(spark):
     parser = language._Parser(samples)
     learnt = [t[100:400] for _, texts in samples.excerpts for t in texts[-1:]]
     assert [r["lang"] for r in parser.predict(learnt)] == [lang for lang, _ in samples.excerpts]
+
+
+def test_items_with_names_at_sentence_starts_and_short_items_are_found(spark):
+    item = "Tom has 12 apples. Tom buys 5 more apples at the store. Tom gives 3 apples to Anna. How many apples does Tom have?"
+    short = ["Compute 345 + 678 + 912 + 45", "12 + 30 = 42, 15 + 9 = 24", "What is 17 * 23?"]
+    items = spark.createDataFrame(list(enumerate([item, *short])), "item_id long, text string")
+    around = "Some words of a longer text stand here. {} And more words follow after it."
+    texts = [item.replace("Tom", "Sam"), *short, "What is 17 * 24?"]
+    docs = spark.createDataFrame([(i, around.format(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = contamination.find_contamination(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.reworded) for r in got) == [(0, 0, True), (1, 1, False), (2, 2, False), (3, 3, False)]
