@@ -13,10 +13,10 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterkit.llm import contamination, exact, language, mixing, near, quality, scoring, token_files, webtext
+from rosterkit.llm import alignment, contamination, exact, language, mixing, near, quality, scoring, token_files, webtext
 from rosterkit.session import checkpoint_root
 
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_ID = 2
 
 
@@ -24,6 +24,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _fold(folds: int) -> Column:
     """A document's fold for held-out tests, fixed by its id."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
@@ -66,7 +70,7 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def token_index(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents as token files in the shared checkpoint folder and reads their index back."""
     out = f"{checkpoint_root(spark)}/token-files-{uuid4().hex}"
-    token_files.write_corpus(_table(spark, folder, "documents"), out, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
+    token_files.write_corpus(_table(spark, folder, "documents"), out, _tokenizer(TOKENIZER), END_ID)
     return token_files.read_corpus(spark, out)
 
 
@@ -85,3 +89,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix with weights 5, 2, 1 by source takes."""
     plan = mixing.plan_copies(_table(spark, folder, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match on every document."""
+    return alignment.align_documents(_table(spark, folder, "documents"), _tokenizer(TOKENIZER), _tokenizer(PIECES))
