@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterkit.llm import alignment, contamination, exact, language, mixing, near, quality, scoring, token_files, webtext
+from rosterkit.llm import alignment, contamination, exact, language, mixing, near, quality, scoring, token_files, toxicity, webtext
 from rosterkit.session import checkpoint_root
 
 TOKENIZER, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -94,3 +94,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer match on every document."""
     return alignment.align_documents(_table(spark, folder, "documents"), _tokenizer(TOKENIZER), _tokenizer(PIECES))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learnt from the labels outside fold 1 of 3."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", (_fold(3) == 1).alias("held_out"))
+    labels = _table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
+    checkpoint_root(spark)
+    model = toxicity.learn(docs.where("not held_out").join(labels, "doc_id"))
+    scored = docs.select("doc_id", "held_out", toxicity.toxicity_of("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
