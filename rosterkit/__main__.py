@@ -19,8 +19,9 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("refresh", help="build and write both lists and the review sample")
     run.add_argument("--input", required=True, help="folder with one <name>.parquet table per extract")
-    run.add_argument("--csv", action="store_true", help="the input holds raw CSV exports, one <name> file or folder each")
+    run.add_argument("--csv", action="store_true", help="the input holds raw CSV exports, one <name>.csv file or folder each")
     run.add_argument("--output", required=True, help="folder that receives the CSV folders")
+    run.add_argument("--single-files", action="store_true", help="write each list as one file <name>.csv instead of a folder")
     run.add_argument("--sample-size", type=int, default=100)
     run.add_argument("--seed", type=int, default=2024)
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: the cluster's")
@@ -29,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     if not spark.conf.get("spark.checkpoint.dir", None):
         spark.sparkContext.setCheckpointDir(f"{args.output}/_checkpoints")
     extracts = (CsvExtracts if args.csv else Extracts).of(spark, args.input)
-    for name, rows in refresh.write_lists(extracts, args.output, args.sample_size, args.seed).items():
+    for name, rows in refresh.write_lists(extracts, args.output, args.sample_size, args.seed, args.single_files).items():
         print(f"{name}\t{rows.count()}")
 
 

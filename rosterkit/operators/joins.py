@@ -25,14 +25,16 @@ def require_unique_key(lookup: DataFrame, key: str) -> None:
 
 
 def recode(df: DataFrame, col: str, lookup: DataFrame, key: str, value: str,
-           into: str | None = None) -> DataFrame:
+           into: str | None = None, checked: bool = False) -> DataFrame:
     """Translates ``col`` through ``lookup`` by exact match; unmatched gives null.
 
     The result goes to ``into``, or replaces ``col`` in place. A repeated
-    lookup key is an error. Spark broadcasts the lookup while it is small.
+    lookup key is an error, looked for at once unless the caller has ``checked``
+    the lookup. Spark broadcasts the lookup while it is small.
     """
     into = into or col
-    require_unique_key(lookup, key)
+    if not checked:
+        require_unique_key(lookup, key)
     pairs = lookup.select(q(key).alias("__code"), q(value).alias("__value"))
     joined = left_enrich(df.withColumn("__code", q(col)), pairs, "__code")
     out = [F.col("__value").alias(into) if c == into else q(c) for c in df.columns]

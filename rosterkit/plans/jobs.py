@@ -90,7 +90,7 @@ def integer_coercion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepped_jobs(ex: Extracts) -> DataFrame:
-    return prep.prep_jobs(ex["member_jobs"], ex["unit_contract_map"], ex["member_type_map"])
+    return prep.prep_jobs(ex["member_jobs"], ex.lookup("unit_contract_map"), ex.lookup("member_type_map"), checked=True)
 
 
 def prep_jobs(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +146,7 @@ def latest_addresses(spark: SparkSession, folder: str) -> DataFrame:
 def contracts_by_member(spark: SparkSession, folder: str) -> DataFrame:
     """Each member's contract name translated to its code."""
     ex = Extracts.of(spark, folder)
-    return prep.contracts_by_member(ex["member_contracts"], ex["contract_name_map"])
+    return prep.contracts_by_member(ex["member_contracts"], ex.lookup("contract_name_map"), checked=True)
 
 
 def personal_list(spark: SparkSession, folder: str) -> DataFrame:

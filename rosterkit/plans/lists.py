@@ -5,14 +5,12 @@ member-level side tables by member id, job attributes by email and worksites
 by job id, prints values the way the upload expects, renames columns through
 the header map and finally attaches the member's emails from the other list.
 
-Joins by member id come first and share one shuffle of the contact table;
-the lookups never join at all (they are inlined map literals).
+Joins by member id come first and share one shuffle of the contact table.
 """
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
-from operator import or_
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +67,7 @@ class Prepared:
 
     @cached_property
     def jobs(self) -> DataFrame:
-        return prep.prep_jobs(self.ex["member_jobs"], self.ex["unit_contract_map"], self.ex["member_type_map"])
+        return prep.prep_jobs(self.ex["member_jobs"], self.ex.lookup("unit_contract_map"), self.ex.lookup("member_type_map"), checked=True)
 
     @cached_property
     def personal_contacts(self) -> DataFrame:
@@ -109,13 +107,8 @@ class Prepared:
 
     @cached_property
     def header_rows(self) -> list:
-        """Rows that rename a column of either list, and a few that name an absent one.
-
-        However long the map is, a list has few columns; ``finalize`` fails on absent names.
-        """
-        known = reduce(or_, (F.col(src).isin(assembled_columns(v)) for v, src in HEADER_SOURCES.items()))
-        absent = reduce(or_, (~F.col(src).isin(assembled_columns(v)) for v, src in HEADER_SOURCES.items()))
-        return self.header_map.where(known).collect() + self.header_map.where(absent).limit(5).collect()
+        """The header map's rows. Each names a column of a list or is an error that ``finalize`` reports."""
+        return self.header_map.select("from_personal", "to_personal", "from_work", "to_work").distinct().collect()
 
 
 def assemble(p: Prepared, variant: str, null_safe_jobs: bool = False,
@@ -154,7 +147,7 @@ def assemble(p: Prepared, variant: str, null_safe_jobs: bool = False,
 
 def header_mapping(header_map_rows: list, variant: str) -> dict[str, str]:
     src, dst = ("from_personal", "to_personal") if variant == PERSONAL else ("from_work", "to_work")
-    return {r[src]: r[dst] for r in header_map_rows}
+    return {r[src]: r[dst] for r in header_map_rows if r[src] is not None}
 
 
 def finalize(assembled: DataFrame, header_rows: list, variant: str) -> DataFrame:

@@ -67,14 +67,14 @@ WORKSITE_COLUMNS = (
 )
 
 
-def prep_jobs(jobs: DataFrame, unit_map: DataFrame, type_map: DataFrame) -> DataFrame:
+def prep_jobs(jobs: DataFrame, unit_map: DataFrame, type_map: DataFrame, checked: bool = False) -> DataFrame:
     """Every job row recoded: contract from unit, member type to initials, integer employee no.
 
     Lookups match exact text (``8`` and ``08`` are different keys); a miss
-    gives null and a repeated lookup key fails.
+    gives null and a repeated lookup key fails (``checked``: see :func:`recode`).
     """
-    out = recode(jobs, "unit_code", unit_map, "unit_code", "contract", into="contract_code")
-    out = recode(out, "member_type", type_map, "type_from", "type_to")
+    out = recode(jobs, "unit_code", unit_map, "unit_code", "contract", into="contract_code", checked=checked)
+    out = recode(out, "member_type", type_map, "type_from", "type_to", checked=checked)
     out = out.withColumn("employee_no", to_integer("employee_no"))
     return out.select(*PREP_JOB_COLUMNS)
 
@@ -204,10 +204,10 @@ def latest_addresses(addresses: DataFrame) -> DataFrame:
     return latest.select("member_id", "ord", *ADDRESS_FIELDS)
 
 
-def contracts_by_member(contracts: DataFrame, name_map: DataFrame) -> DataFrame:
+def contracts_by_member(contracts: DataFrame, name_map: DataFrame, checked: bool = False) -> DataFrame:
     """Each contract row's name translated to its contract code (exact match)."""
     out = recode(contracts, "contract_name", name_map, "contract_name", "contract_code",
-                 into="contract_code")
+                 into="contract_code", checked=checked)
     return out.select("member_id", "contract_code")
 
 

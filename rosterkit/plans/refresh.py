@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from rosterkit.operators.schema import q
 from rosterkit.plans import lists, prep
 from rosterkit.session import checkpoint_root
-from rosterkit.sources.csv import WRITE_OPTIONS, CsvExtracts, _fs, replace_folder, write_csv_folder
+from rosterkit.sources.csv import WRITE_OPTIONS, CsvExtracts, replace_folder, write_csv_file, write_csv_folder
 from rosterkit.sources.extracts import Extracts
+from rosterkit.sources.files import file_system
 from rosterkit.streaming import changelog
 
 OUTPUTS = ("personal_list", "work_list", "review_sample")
@@ -20,31 +21,39 @@ OUTPUTS = ("personal_list", "work_list", "review_sample")
 
 def validate_header_map(header_map: DataFrame) -> None:
     """Fails naming every header-map source column that an assembled list lacks."""
-    problems = [f"{r.variant}: {r.from_name}" for r in lists.header_map_check(header_map).collect()
-                if not r.present]
+    absent = lists.header_map_check(header_map).where("from_name IS NOT NULL AND NOT present").select("variant", "from_name").distinct()
+    problems = sorted(f"{r.variant}: {r.from_name}" for r in absent.collect())
     if problems:
         raise ValueError(f"header map names columns the lists do not have: {', '.join(problems)}")
 
 
-def write_lists(ex: Extracts, output_root: str, sample_size: int = 100, seed: int = 2024) -> dict[str, DataFrame]:
+def write_lists(ex: Extracts, output_root: str, sample_size: int = 100, seed: int = 2024,
+                single_files: bool = False) -> dict[str, DataFrame]:
     """Builds both lists and the review sample from every extract, writes them, and returns them by name.
 
     Each output is a headered CSV folder under ``output_root`` that replaces
     the previous run's folder only once it is complete; the sample is
     written last. The contract codes of members are written beside them as
-    ``contracts_by_member``. The lists are kept in the checkpoint folder, so
-    that each is built once.
+    ``contracts_by_member``. With ``single_files`` each output is one file
+    ``<name>.csv`` instead, ready for upload. The lists are kept in the checkpoint
+    folder, so that each is built once.
     """
+    def write(df: DataFrame, name: str, small: bool = False) -> None:
+        if single_files:
+            write_csv_file(df, f"{output_root}/{name}.csv")
+        else:
+            write_csv_folder(df, f"{output_root}/{name}", single_file=small)
+
     checkpoint_root(ex.spark)
     validate_header_map(ex["header_map"])
     p = lists.Prepared.from_extracts(ex)
-    write_csv_folder(prep.contracts_by_member(ex["member_contracts"], ex["contract_name_map"]), f"{output_root}/contracts_by_member")
+    write(prep.contracts_by_member(ex["member_contracts"], ex.lookup("contract_name_map"), checked=True), "contracts_by_member")
     out = {}
     for name, variant in (("personal_list", lists.PERSONAL), ("work_list", lists.WORK)):
         out[name] = lists.finished_list(p, variant).checkpoint()
-        write_csv_folder(out[name], f"{output_root}/{name}")
+        write(out[name], name)
     out["review_sample"] = lists.review_sample(out["personal_list"], sample_size, seed).checkpoint()
-    write_csv_folder(out["review_sample"], f"{output_root}/review_sample", single_file=True)
+    write(out["review_sample"], "review_sample", small=True)
     return out
 
 
@@ -85,7 +94,7 @@ def write_local_lists(personal: DataFrame, output: str, column: str = "local_num
 def _write_split(rows: DataFrame, by: str, output: str) -> str:
     """Writes one headered CSV folder per value of ``by``; the whole set replaces ``output`` once complete."""
     spark = rows.sparkSession
-    fs, final_p, jvm = _fs(spark, output)
+    fs, final_p, jvm = file_system(spark, output)
     staged = str(jvm.org.apache.hadoop.fs.Path(final_p.getParent(), f"_staging/{final_p.getName()}"
                                                  f"-{uuid4().hex}"))
     # Rebalancing keeps a folder's rows together but splits what is too large for one task.
@@ -159,7 +168,7 @@ def merge_list(spark: SparkSession, folder: str, table: str, batch_id: int, vari
 
 
 def _has_batches(spark: SparkSession, table: str) -> bool:
-    fs, root, jvm = _fs(spark, table)
+    fs, root, jvm = file_system(spark, table)
     if not fs.exists(root):
         return False
     return any(s.getPath().getName().startswith(f"{changelog.BATCH}=") for s in fs.listStatus(root))

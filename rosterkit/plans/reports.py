@@ -236,7 +236,7 @@ def contract_mismatch(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("member_id").agg(F.sort_array(F.collect_list("contract_code")).alias("unit_contracts"))
     )
     named = (
-        prep.contracts_by_member(ex["member_contracts"], ex["contract_name_map"])
+        prep.contracts_by_member(ex["member_contracts"], ex.lookup("contract_name_map"), checked=True)
         .where(F.col("contract_code").isNotNull()).distinct()
         .groupBy("member_id").agg(F.sort_array(F.collect_list("contract_code")).alias("name_contracts"))
     )

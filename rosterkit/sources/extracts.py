@@ -13,9 +13,16 @@ from pyspark.sql.types import StringType, StructType
 
 from rosterkit.functions.sql import ident
 from rosterkit.functions.text import null_tokens_sql
+from rosterkit.operators.joins import require_unique_key
 from rosterkit.operators.schema import require_columns
+from rosterkit.sources.files import fingerprint
 from rosterkit.sources.schemas import SCHEMAS
 
+# By path: the fingerprint of a table's files with the schema found in them, and that of a
+# lookup whose keys were checked. Both cost a Spark job and hold until a file changes.
+_schemas: dict[str, tuple[str | None, StructType]] = {}
+_unique: dict[str, str | None] = {}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -40,6 +47,17 @@ def conform(df: DataFrame, schema: StructType, clean: bool = True) -> DataFrame:
     return df.selectExpr(*cols)
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table as stored; its schema is looked up again only after its files changed."""
+    now = fingerprint(spark, path)
+    known = _schemas.get(path)
+    if known and now and known[0] == now:
+        return spark.read.schema(known[1]).parquet(path)
+    df = spark.read.parquet(path)
+    _schemas[path] = now, df.schema
+    return df
+
+
 def read_table(
     spark: SparkSession,
     folder: str,
@@ -49,7 +67,7 @@ def read_table(
 ) -> DataFrame:
     """Reads one stored extract or lookup with its declared schema."""
     schema = schema or SCHEMAS[name]
-    return conform(spark.read.parquet(table_path(folder, name)), schema, clean=clean)
+    return conform(read_stored(spark, table_path(folder, name)), schema, clean=clean)
 
 
 class Extracts:
@@ -88,5 +106,17 @@ class Extracts:
         """The table exactly as stored, with its stored types."""
         key = (name, None)
         if key not in self._tables:
-            self._tables[key] = self.spark.read.parquet(table_path(self.folder, name))
+            self._tables[key] = read_stored(self.spark, self.path(name))
         return self._tables[key]
+
+    def path(self, name: str) -> str:
+        return table_path(self.folder, name)
+
+    def lookup(self, name: str) -> DataFrame:
+        """A lookup whose first column holds no value twice; a repeated one fails here."""
+        path, table = self.path(name), self[name]
+        now = fingerprint(self.spark, path)
+        if now is None or _unique.get(path) != now:
+            require_unique_key(table, table.columns[0])
+            _unique[path] = now
+        return table

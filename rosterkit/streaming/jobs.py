@@ -28,7 +28,7 @@ from rosterkit.operators.dedupe import stack_columns
 from rosterkit.operators.rules import title_flags
 from rosterkit.plans import prep
 from rosterkit.sources import schemas
-from rosterkit.sources.csv import _fs
+from rosterkit.sources.files import file_system
 from rosterkit.sources.extracts import conform
 from rosterkit.plans.sql_text import flag, tok
 from rosterkit.streaming import changelog
@@ -62,7 +62,7 @@ def run(spark: SparkSession, spec: KeyedStream, landing: str, table: str, checkp
     up new files). With ``every`` (such as ``"5 minutes"``) the query keeps
     running on that schedule and its handle is returned.
     """
-    fs, progress, _ = _fs(spark, f"{checkpoint}/offsets")
+    fs, progress, _ = file_system(spark, f"{checkpoint}/offsets")
     if not fs.exists(progress) and changelog.numbers(spark, table):
         raise ValueError(f"{table} has batches of another checkpoint; a new one would reuse their numbers")
     updates = spec.reduce(read_landing(spark, landing, spec.schema, files_per_batch))
@@ -128,7 +128,7 @@ def _suppressed_pairs(rows: DataFrame) -> DataFrame:
 
 
 def work_jobs_stream_spec(unit_map: DataFrame, type_map: DataFrame) -> KeyedStream:
-    """Latest active job per work email; the lookups are static and inlined."""
+    """Latest active job per work email; the lookups are static."""
 
     def reduce(rows: DataFrame) -> DataFrame:
         active = prep.active_jobs(prep.prep_jobs(rows, unit_map, type_map)).where(

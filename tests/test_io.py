@@ -1,11 +1,13 @@
 """CSV exports and list folders. All rows are made up for the tests."""
 
+import gzip
 import os
 
 import pytest
 
 from rosterkit.plans.refresh import split_upload_lists, write_local_lists
-from rosterkit.sources.csv import CsvExtracts, clean_header, read_csv_extract, write_csv_export, write_csv_folder
+from rosterkit.sources.csv import CsvExtracts, clean_header, read_csv, read_csv_extract, write_csv_export, write_csv_file, write_csv_folder
+from rosterkit.sources.extracts import read_stored
 from rosterkit.sources.schemas import MEMBER_CONTACTS
 from tests.conftest import rows
 
@@ -86,3 +88,38 @@ def test_every_row_goes_to_one_upload_list(spark, scratch):
         ("work", "u@x", "work"), ("work", "w@x", "6")]
     written = spark.read.option("header", True).csv(f"{scratch}/uploads").groupBy("upload_list").count()
     assert {str(r.upload_list): r["count"] for r in written.collect()} == {"5": 2, "6": 2, "personal": 2, "work": 1}
+
+
+def test_files_of_a_folder_are_read_by_their_own_headers(spark, scratch):
+    # Made-up members; the second file has its columns in another order, and one more.
+    os.makedirs(f"{scratch}/mixed")
+    with open(f"{scratch}/mixed/a.csv", "w") as f:
+        f.write('first,"last\nname"\nAnn,Miller\n')
+    with gzip.open(f"{scratch}/mixed/b.csv.gz", "wt") as f:
+        f.write('"last\nname",extra,first\nLee,x,Bo\n')
+    assert rows(read_csv(spark, f"{scratch}/mixed", columns={"first": "f", "last\nname": "l"})) == [("Ann", "Miller"), ("Bo", "Lee")]
+    assert rows(read_csv(spark, f"{scratch}/mixed").select("first", "extra")) == [("Ann", None), ("Bo", "x")]
+    with pytest.raises(ValueError, match="extra"):
+        read_csv(spark, f"{scratch}/mixed", columns={"extra": "e"})
+
+
+def test_exports_may_be_named_csv(spark, scratch):
+    os.makedirs(f"{scratch}/exports")
+    with open(f"{scratch}/exports/member_type_map.csv", "w") as f:
+        f.write("type_from,type_to\nMember,M\n")
+    assert rows(CsvExtracts.of(spark, f"{scratch}/exports")["member_type_map"]) == [("Member", "M")]
+
+
+def test_single_file_replaces_the_last_one(spark, scratch):
+    for value in ("old", "new"):
+        write_csv_file(spark.createDataFrame([(1, value), (2, 'a "b",')], "id int, v string").repartition(2), f"{scratch}/up/list.csv")
+    assert sorted(open(f"{scratch}/up/list.csv").read().splitlines()) == ['1,new', '2,"a ""b"","', 'id,v']
+    assert len([p for p in os.listdir(f"{scratch}/up/_previous") if not p.endswith(".crc")]) == 1
+
+
+def test_changed_files_are_read_with_their_new_columns(spark, scratch):
+    path = f"{scratch}/t.parquet"
+    spark.range(2).write.parquet(path)
+    assert read_stored(spark, path).columns == ["id"]
+    spark.range(2).selectExpr("id", "id x").write.mode("overwrite").parquet(path)
+    assert read_stored(spark, path).columns == read_stored(spark, path).columns == ["id", "x"]

@@ -1,6 +1,9 @@
 """Plan shape: what the jobs ask Spark to do, checked on the physical plans."""
 
+import pytest
+
 from rosterkit.plans import jobs, lists
+from rosterkit.sources.extracts import Extracts
 
 
 def plan(df) -> str:
@@ -40,3 +43,20 @@ def test_null_job_ids_are_spread_over_partitions(spark):
     text = plan(joined)
     assert "__salt" in text.split("SortMergeJoin")[1].split("\n")[0] or "BroadcastHashJoin" in text
     assert joined.count() == 300
+
+
+def test_header_map_errors_name_every_absent_column(spark, sf):
+    p = lists.Prepared.from_extracts(Extracts.of(spark, sf))
+    wrong = spark.createDataFrame([(f"gone_{i}", f"to_{i}", f"nowhere_{i}", f"to_{i}") for i in range(8)], "from_work string, to_work string, from_personal string, to_personal string")
+    p.header_map = p.header_map.unionByName(wrong)
+    with pytest.raises(ValueError) as e:
+        lists.finished_list(p, lists.PERSONAL)
+    assert all(f"nowhere_{i}" in str(e.value) for i in range(8)) and "gone_" not in str(e.value)
+
+
+def test_planning_a_list_starts_few_jobs(spark, sf):
+    jobs.personal_list(spark, sf)  # learns the tables' schemas
+    spark.sparkContext.setJobGroup("planning", "")
+    jobs.personal_list(spark, sf)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("planning")) <= 5
