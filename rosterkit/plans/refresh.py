@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Mapping
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterkit.functions import normalize_email
 from rosterkit.operators.schema import q
 from rosterkit.plans import lists, prep
 from rosterkit.session import checkpoint_root
 from rosterkit.sources.csv import WRITE_OPTIONS, CsvExtracts, replace_folder, write_csv_file, write_csv_folder
 from rosterkit.sources.extracts import Extracts
 from rosterkit.sources.files import file_system
+from rosterkit.sources.schemas import LOOKUPS
 from rosterkit.streaming import changelog
 
 OUTPUTS = ("personal_list", "work_list", "review_sample")
@@ -140,24 +144,88 @@ def _digest(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"), F.sum(h).alias("__h"))
 
 
-def merge_list(spark: SparkSession, folder: str, table: str, batch_id: int, variant: str) -> bool:
+# The extract columns that hold each list's emails.
+EMAIL_SOURCES = {lists.PERSONAL: ("home_email", "external_email"), lists.WORK: ("work_email",)}
+OTHER_LIST = {lists.PERSONAL: lists.WORK, lists.WORK: lists.PERSONAL}
+
+
+def _emails(rows: DataFrame, variant: str) -> DataFrame:
+    """The emails of a list that extract rows hold, as ``key``, refused ones included."""
+    found = [rows.select(normalize_email(c).alias("key")) for c in EMAIL_SOURCES[variant]]
+    return reduce(DataFrame.union, found).where("key IS NOT NULL").distinct()
+
+
+def _holding(rows: DataFrame, keys: DataFrame, variant: str) -> DataFrame:
+    """Extract rows that hold any of the emails ``keys``; a row with two of them comes twice."""
+    found = [rows.join(keys, normalize_email(c) == F.col("key"), "left_semi") for c in EMAIL_SOURCES[variant]]
+    return reduce(DataFrame.union, found)
+
+
+def affected_emails(ex: Extracts, variant: str, changes: Mapping[str, DataFrame]) -> DataFrame:
+    """Emails (``key``) whose list rows the new extract rows in ``changes`` may touch.
+
+    Contacts and jobs touch the emails that they hold. Roles, programme and addresses
+    touch the emails of their members, worksites those of the contacts with their job. An
+    email of the other list may pass from one member to another and touches all who gave it.
+    """
+    contacts = ex["member_contacts"]
+    keys = [_emails(changes[t], variant) for t in ("member_contacts", "member_jobs") if t in changes]
+    members = [changes[t].select("member_id") for t in ("member_roles", "pac_enrolments", "member_addresses") if t in changes]
+    if "member_contacts" in changes:
+        other = OTHER_LIST[variant]
+        members.append(_holding(contacts, _emails(changes["member_contacts"], other), other).select("member_id"))
+    if members:
+        keys.append(_emails(contacts.join(reduce(DataFrame.union, members).distinct(), "member_id", "left_semi"), variant))
+    if "job_worksites" in changes:
+        keys.append(_emails(contacts.join(changes["job_worksites"].select("job_id").distinct(), "job_id", "left_semi"), variant))
+    return reduce(DataFrame.union, keys).distinct()
+
+
+def list_of_emails(ex: Extracts, variant: str, keys: DataFrame) -> DataFrame:
+    """The finished list's rows of the emails ``keys``, joined from the extract rows of their members alone."""
+    p, contacts, jobs = lists.Prepared.from_extracts(ex), ex["member_contacts"], ex["member_jobs"]
+    other = OTHER_LIST[variant]
+    build = {lists.PERSONAL: prep.personal_contacts, lists.WORK: prep.work_contacts}
+    email = lists.email_column(variant)
+    base = build[variant](_holding(contacts, keys, variant)).join(keys.select(F.col("key").alias(email)), email, "left_semi").checkpoint()
+    members, held_jobs = base.select("member_id").distinct(), base.select("job_id").distinct()
+    # Who holds an email of the other list is decided among all contacts that gave it.
+    given = _emails(contacts.join(members, "member_id", "left_semi"), other)
+    setattr(p, f"{variant}_contacts", base)
+    setattr(p, f"{other}_contacts", build[other](_holding(contacts, given, other)))
+    p.jobs = prep.prep_jobs(_holding(jobs, keys, variant), ex.lookup("unit_contract_map"), ex.lookup("member_type_map"), checked=True)
+    p.pac = prep.pac_flags(ex["pac_enrolments"].join(members, "member_id", "left_semi"))
+    p.roles = prep.role_flags(ex["member_roles"].join(members, "member_id", "left_semi"))
+    p.addresses = prep.latest_addresses(ex["member_addresses"].join(members, "member_id", "left_semi"))
+    p.worksites = prep.worksites_distinct(ex["job_worksites"].join(held_jobs, "job_id", "left_semi"))
+    return lists.finished_list(p, variant)
+
+
+def merge_list(spark: SparkSession, folder: str, table: str, batch_id: int, variant: str,
+               changes: Mapping[str, DataFrame] | None = None) -> bool:
     """Brings the maintained list in ``table`` up to date with the extracts in ``folder``.
 
-    The list is rebuilt over everything landed so far and compared with the
-    table per email (row count and a hash of the email's rows). Emails that
-    are new or changed get all their current rows as batch ``batch_id``;
-    emails that left the list get a deletion marker. Unchanged emails are
-    not rewritten. Merging the same batch twice changes nothing.
+    ``changes`` holds, by extract, the rows that landed since the last merge; only
+    the emails that they affect are built anew. Without it, for the first batch
+    and after a lookup changed, the whole list is built. The result is
+    compared with the table per email (row count and a hash of the email's
+    rows): new or changed emails get all their current rows as batch
+    ``batch_id``, emails that left the list a deletion marker, and others
+    nothing. Merging the same batch twice changes nothing.
     """
     if changelog.batch_exists(spark, table, batch_id):
         return False
+    ex = Extracts.of(spark, folder)
     key = lists.email_column(variant)
-    new = lists.list_from_folder(spark, folder, variant)
-    new_d = _digest(new, key)
-    if _has_batches(spark, table):
-        old_d = _digest(changelog.read_current(spark, table, [key]), key)
+    old = changelog.read_current(spark, table, [key]) if _has_batches(spark, table) else None
+    if old is None or changes is None or LOOKUPS.keys() & changes.keys():
+        new = lists.finished_list(lists.Prepared.from_extracts(ex), variant).checkpoint()
     else:
-        old_d = new_d.limit(0)
+        keys = affected_emails(ex, variant, changes).checkpoint()
+        new = list_of_emails(ex, variant, keys).checkpoint()
+        old = old.join(keys.select(F.col("key").alias(key)), key, "left_semi")
+    new_d = _digest(new, key)
+    old_d = _digest(old, key) if old is not None else new_d.limit(0)
     cmp = new_d.alias("n").join(old_d.alias("o"), key, "full")
     changed = cmp.where(F.col("o.__n").isNull() | (F.col("n.__n") != F.col("o.__n"))
                         | (F.col("n.__h") != F.col("o.__h"))).where(F.col("n.__n").isNotNull()).select(key)
