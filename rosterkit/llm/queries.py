@@ -101,6 +101,6 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text", (_fold(3) == 1).alias("held_out"))
     labels = _table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
     checkpoint_root(spark)
-    model = toxicity.learn(docs.where("not held_out").join(labels, "doc_id"))
+    model = toxicity.learn(docs.where("not held_out"), labels)
     scored = docs.select("doc_id", "held_out", toxicity.toxicity_of("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

@@ -166,16 +166,17 @@ def _features(n_words: int, hits: Counter, weights: dict[tuple[int, int], float]
     return np.log1p([abuse, close, quotation, 100 * abuse / max(n_words, 20), n_words])
 
 
-def _sample(labelled: DataFrame, size: int) -> DataFrame:
+def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """Distinct texts, at most ``size`` of each label, with what share of its class each stands for."""
-    texts = labelled.where("text is not null and label is not null").groupBy(F.xxhash64("text").alias("h")).agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
-    texts = texts.checkpoint()
+    hashes = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("h"))
+    known = labels.where("label is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
+    texts = hashes.join(known, "doc_id").groupBy("h").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")).checkpoint()
     counts = dict(texts.groupBy("label").count().collect())
     chosen = texts.limit(0).withColumn("weight", F.lit(1.0))
     for k, n in counts.items():
         chosen = chosen.union(texts.where(F.col("label") == k).orderBy("h").limit(size).withColumn("weight", F.lit(max(1.0, n / size))))
     # ``size`` rows of a few numbers per label at most, so they are sent to the scan of the texts.
-    return labelled.select("doc_id", "text").join(F.broadcast(chosen.drop("h")), "doc_id").dropDuplicates(["doc_id"]).checkpoint()
+    return docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen.drop("h")), "doc_id").dropDuplicates(["doc_id"]).checkpoint()
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,14 +225,15 @@ def _lexicon(sample: DataFrame) -> list[Term]:
     return kept
 
 
-def learn(labelled: DataFrame, size: int = SAMPLE) -> Model:
-    """Learns lexicon and weights from rows ``doc_id, text, label`` (1 is toxic).
+def learn(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> Model:
+    """Learns lexicon and weights from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, label``; 1 is toxic).
 
     At most ``size`` distinct texts of each label are used, whole. Rows without text or
-    label are left out. If a label is missing, every text gets the share of toxic texts as score.
+    label are left out; a document labelled twice counts as toxic if any label says so. If
+    no text of a label is known, every text gets the same score.
     """
-    ship(labelled.sparkSession)
-    sample = _sample(labelled, size)
+    ship(docs.sparkSession)
+    sample = _sample(docs, labels, size)
     terms = _lexicon(sample)
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -147,7 +147,8 @@ def insults(spark):
             for at in draw.sample(range(60), 4):
                 words[at] = draw.choice(["zorkwad", "plimphead"])
         rows.append((i, " ".join(words), i % 2, "x"))
-    return toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string, label int, weight string")), " ".join(filler())
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int, weight string")
+    return toxicity.learn(docs.drop("label"), docs.drop("text")), " ".join(filler())
 
 
 def test_toxic_texts_score_high_despite_typing_errors(spark, insults):
@@ -163,5 +164,6 @@ def test_toxic_texts_score_high_despite_typing_errors(spark, insults):
 
 
 def test_unlabelled_texts_give_a_model_without_terms(spark):
-    model = toxicity.learn(spark.createDataFrame([(1, "a text", None), (2, None, 1)], "doc_id long, text string, label int"))
+    docs = spark.createDataFrame([(1, "a text", None), (2, None, 1)], "doc_id long, text string, label int")
+    model = toxicity.learn(docs, docs)
     assert model.terms == [] and 0 <= model.score(3, Counter()) <= 1
