@@ -41,20 +41,20 @@ def list_emails(ex: Extracts) -> DataFrame:
 # --- ended jobs ------------------------------------------------------------------------------
 
 
-def job_terms(ex: Extracts, as_of: dt.date | None = None) -> DataFrame:
+def job_terms(ex: Extracts, as_of: dt.date | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """The current term of every job: ``job_id, ord, start, end, end_reason, as_of, ended``.
 
     The last exported row counts. A job has ended if its end lies before
     ``as_of``, by default the newest readable start; without a readable end it
-    runs on.
+    runs on. ``extra`` names further columns of the row to keep.
     """
     dated = with_dates(ex["job_terms"], {"__start": "start_date", "__end": "end_date"}).select(
-        "job_id", "ord", "end_reason", F.to_date("__start").alias("start"), F.to_date("__end").alias("end"))
+        "job_id", "ord", "end_reason", *extra, F.to_date("__start").alias("start"), F.to_date("__end").alias("end"))
     if as_of is None:
         as_of = dated.agg(F.max("start")).first()[0]
     last = keep_latest(dated, ["job_id"], by=F.col("ord"), tiebreak=F.col("end"))
     day = F.lit(as_of).cast("date")
-    return last.select("job_id", "ord", "start", "end", "end_reason", day.alias("as_of"),
+    return last.select("job_id", "ord", *extra, "start", "end", "end_reason", day.alias("as_of"),
                        F.coalesce(F.col("end") < day, F.lit(False)).alias("ended"))
 
 
@@ -186,14 +186,14 @@ _LIST_EMAILS = f"""
 SELECT 'personal' AS list, email, member_id, job_id, cell_phone FROM ({prep.PERSONAL_CONTACTS_SQL})
 UNION ALL SELECT 'work', work_email, member_id, job_id, cell_phone FROM ({prep.WORK_CONTACTS_SQL})"""
 
-_TERMS = f"""
+TERMS_SQL = f"""
 SELECT *, coalesce(e < as_of, false) AS ended
-FROM (SELECT job_id, ord, {tok('end_reason')} AS end_reason, CAST({date('start_date')} AS DATE) AS s,
+FROM (SELECT member_id, job_id, ord, {tok('end_reason')} AS end_reason, CAST({date('start_date')} AS DATE) AS s,
              CAST({date('end_date')} AS DATE) AS e, max(CAST({date('start_date')} AS DATE)) OVER () AS as_of FROM job_terms)
 QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY ord DESC) = 1"""
 
 LAPSED_MEMBERS_SQL = f"""
-WITH t AS ({_TERMS}), l AS ({_LIST_EMAILS}),
+WITH t AS ({TERMS_SQL}), l AS ({_LIST_EMAILS}),
 j AS (SELECT DISTINCT member_id, job_id FROM member_jobs)
 SELECT j.member_id, count(*) AS jobs, max(e) AS last_end, first(end_reason ORDER BY e DESC, ord DESC) AS last_reason,
        (SELECT count(DISTINCT email) FROM l WHERE l.member_id = j.member_id) AS list_emails
@@ -201,7 +201,7 @@ FROM j LEFT JOIN t ON j.job_id = t.job_id GROUP BY j.member_id HAVING bool_and(c
 """
 
 JOB_TENURE_BY_AGENCY_SQL = f"""
-WITH t AS ({_TERMS}),
+WITH t AS ({TERMS_SQL}),
 j AS (SELECT job_id, {tok('agency_code')} AS agency_code FROM member_jobs
       QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY ord DESC) = 1),
 d AS (SELECT agency_code, ended, date_diff('day', s, CASE WHEN ended THEN e ELSE as_of END) AS days FROM j JOIN t USING (job_id))

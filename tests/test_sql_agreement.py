@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from rosterkit.plans import jobs, lists, prep, quality, reports, upkeep
+from rosterkit.plans import history, jobs, lists, prep, quality, reports, upkeep
 
 CASES = {
     "personal_contacts": (jobs.personal_contacts, prep.PERSONAL_CONTACTS_SQL),
@@ -69,6 +69,10 @@ CASES = {
     "list_quality_summary": (upkeep.list_quality_summary, upkeep.LIST_QUALITY_SUMMARY_SQL),
     "email_repair_suggestions": (upkeep.email_repair_suggestions, upkeep.EMAIL_REPAIR_SUGGESTIONS_SQL),
     "offline_outreach_list": (upkeep.offline_outreach_list, upkeep.OFFLINE_OUTREACH_LIST_SQL),
+    "employment_spells": (history.employment_spells, history.EMPLOYMENT_SPELLS_SQL),
+    "job_survival_by_agency": (history.job_survival_by_agency, history.JOB_SURVIVAL_BY_AGENCY_SQL),
+    "address_at_type_change": (history.address_at_type_change, history.ADDRESS_AT_TYPE_CHANGE_SQL),
+    "spreadsheet_date_repairs": (history.spreadsheet_date_repairs, history.SPREADSHEET_DATE_REPAIRS_SQL),
 }
 
 TABLES = ("member_contacts", "member_jobs", "member_roles", "pac_enrolments", "member_addresses",
