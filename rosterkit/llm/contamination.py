@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterkit.llm.words import shingles
-from rosterkit.llm.workers import hold, ship
+from rosterkit.llm.workers import hold, ship, tidy
 
 WINDOW = 5
 SHARE = 80  # percent
@@ -150,7 +150,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, share: int = SHARE) ->
     """
     spark = docs.sparkSession
     ship(spark)
-    items = items.select("item_id", "text").mapInArrow(_windows("item_id"), _WINDOWS).dropDuplicates(["id", "reading", "window"]).withColumnRenamed("id", "item_id")
+    items = items.select("item_id", "text").mapInArrow(tidy(_windows("item_id")), _WINDOWS).dropDuplicates(["id", "reading", "window"]).withColumnRenamed("id", "item_id")
     bit = F.col("window").bitwiseAND(F.lit(SCREEN_BITS - 1)).cast("int")
     bytes_ = items.select(bit.alias("b")).groupBy((F.col("b") / 8).cast("int").alias("at")).agg(F.bit_or(F.expr("shiftleft(1, b % 8)")).alias("v")).collect()
     screen = np.zeros(SCREEN_BITS // 8, np.uint8)
@@ -159,7 +159,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, share: int = SHARE) ->
     screen = spark.sparkContext.broadcast(screen.tobytes())
 
     exact = tuple(r["reading"] for r in items.where(F.col("reading") >= EXACT).select("reading").distinct().collect())
-    met = docs.select("doc_id", "text").mapInArrow(_windows("doc_id", screen, exact), _WINDOWS).withColumnRenamed("id", "doc_id").drop("reading")
+    met = docs.select("doc_id", "text").mapInArrow(tidy(_windows("doc_id", screen, exact)), _WINDOWS).withColumnRenamed("id", "doc_id").drop("reading")
     theirs = items.select("item_id", "reading", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
     pairs = met.join(theirs, "window")
     # One passage keeps the distance between its places in the document and in the item.

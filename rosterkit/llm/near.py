@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterkit.llm.words import shingles, slices, word_hashes
-from rosterkit.llm.workers import ship
+from rosterkit.llm.workers import ship, tidy
 from rosterkit.operators.graph import connected_components
 from rosterkit.session import checkpoint_root
 
@@ -43,6 +43,8 @@ ESTIMATE_SLACK = 0.165
 # Nodes of a key that are compared with all its others at a time, after the first.
 TURN = 1024
 BROADCAST_IDS = 1_000_000
+# Texts whose signatures leave a worker together.
+SIGNED_ROWS = 500
 
 _FACTORS = np.random.default_rng(11).integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _BAND_FACTORS = np.random.default_rng(12).integers(1, 2**62, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -75,25 +77,30 @@ def _odd_bits(found: np.ndarray) -> np.ndarray:
 
 
 def _sign(size: int):
+    def arrays(m: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.arange(0, m.size + 1, m.shape[1]), pa.int32()), pa.array(m.view(np.int64).ravel()))
+
+    def signatures(part: pa.RecordBatch) -> pa.RecordBatch:
+        n, sums, minima, odd = [], [], [], []
+        for found in shingle_sets(part["text"], size):
+            n.append(len(found))
+            sums.append((int(found.sum()), int((found * (found >> np.uint64(7) | np.uint64(1))).sum())))
+            minima.append(_minima(found))
+            odd.append(_odd_bits(found))
+        low = np.array(minima, np.uint32).reshape(-1, HASHES)
+        bands = (low[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS).astype(np.uint64) * _BAND_FACTORS).sum(axis=2, dtype=np.uint64)
+        bands = (bands ^ (bands >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + np.arange(BANDS, dtype=np.uint64)
+        few = (low * np.uint32(0x9E3779B1) >> np.uint32(32 - BITS)).astype(np.uint64).reshape(-1, HASHES // 16, 16)
+        packed = (few << _LOW_BITS).sum(axis=2, dtype=np.uint64)
+        sums = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
+        return pa.RecordBatch.from_arrays(
+            [part["doc_id"], pa.array(n, pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), arrays(bands), arrays(packed), pa.array(odd, pa.list_(pa.int64()))],
+            names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits", "odd"])
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, sums, minima, odd = [], [], [], []
-            for found in shingle_sets(batch["text"], size):
-                n.append(len(found))
-                sums.append((int(found.sum()), int((found * (found >> np.uint64(7) | np.uint64(1))).sum())))
-                minima.append(_minima(found))
-                odd.append(_odd_bits(found))
-            low = np.array(minima, np.uint32).reshape(-1, HASHES)
-            bands = (low[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS).astype(np.uint64) * _BAND_FACTORS).sum(axis=2, dtype=np.uint64)
-            bands = (bands ^ (bands >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + np.arange(BANDS, dtype=np.uint64)
-            few = (low * np.uint32(0x9E3779B1) >> np.uint32(32 - BITS)).astype(np.uint64).reshape(-1, HASHES // 16, 16)
-            packed = (few << _LOW_BITS).sum(axis=2, dtype=np.uint64)
-            sums = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
-            arrays = lambda m: pa.ListArray.from_arrays(
-                pa.array(np.arange(0, m.size + 1, m.shape[1]), pa.int32()), pa.array(m.view(np.int64).ravel()))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(n, pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), arrays(bands), arrays(packed), pa.array(odd, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits", "odd"])
+            for i in range(0, batch.num_rows, SIGNED_ROWS):
+                yield signatures(batch.slice(i, SIGNED_ROWS))
     return sign
 
 
@@ -133,7 +140,7 @@ def _known_elsewhere(nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), node)), pa.array(part)], names=["node", "shingle"])
 
     texts = _texts_of(nodes.select(F.col("node").alias("doc_id")), docs)
-    alone = texts.mapInArrow(explode, "node long, shingle long").groupBy("shingle").agg(
+    alone = texts.mapInArrow(tidy(explode), "node long, shingle long").groupBy("shingle").agg(
         F.min("node").alias("node"), F.max("node").alias("last")).where("node = last").groupBy("node").agg(F.count(F.lit(1)).alias("alone"))
     return nodes.join(alone, "node", "left").select("node", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("known"))
 
@@ -156,7 +163,7 @@ def _confirm(pairs: DataFrame, docs: DataFrame, size: int, similarity: int) -> D
 
     wanted = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs)
     text = lambda side: wanted.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
-    return pairs.select("a", "b").join(text("a"), "a").join(text("b"), "b").mapInArrow(compare, "src long, dst long")
+    return pairs.select("a", "b").join(text("a"), "a").join(text("b"), "b").mapInArrow(tidy(compare), "src long, dst long")
 
 
 def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = SIMILARITY) -> DataFrame:
@@ -172,7 +179,7 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: in
     checkpoint_root(spark)
     ship(spark)
     docs = docs.select("doc_id", "text")
-    signed = docs.mapInArrow(_sign(shingle_words), SIGNATURE).checkpoint()
+    signed = docs.mapInArrow(tidy(_sign(shingle_words)), SIGNATURE).checkpoint()
     same = ["set_a", "set_b", "n_shingles"]
     sets = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node")).checkpoint()
     nodes = signed.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])

@@ -31,6 +31,7 @@ from rosterkit.llm.workers import hold, ship
 BLOCK_IDS = 1 << 18
 # Pieces of text whose ids a worker remembers, and their longest length.
 KNOWN_PIECES, KNOWN_CHARS = 250_000, 40
+ENCODED_PIECES = 1000
 
 BLOCKS = "part int, block int, doc_ids array<long>, sizes array<int>, checkpoints array<long>, bits binary"
 
@@ -59,8 +60,10 @@ class _Tokenizer:
         split = [self.AFTER_WORD.split(t) if self.OTHER_SPACE.search(t) else self.PIECES.findall(t) for t in texts]
         pieces = set().union(*split)
         new = [p for p in pieces if p not in self.known]
-        ids = (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))
-        found = dict(zip(new, ids))
+        found = {}
+        for i in range(0, len(new), ENCODED_PIECES):  # the library's results take much more room than the ids
+            part = new[i:i + ENCODED_PIECES]
+            found.update(zip(part, (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False))))
         known = self.known.get
         out = [b"".join([known(p) or found[p] if p else b"" for p in ps]) for ps in split]
         for p in new:
