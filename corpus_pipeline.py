@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterkit.llm import contamination, language, mixing, near, token_files
@@ -33,25 +33,34 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    dropped = near.link_near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one document of each group of near duplicates, and one row of each document.
+
+    Texts without words, null ones included, are nobody's duplicates and stay.
+    """
+    dropped = near.link_near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    # Rows of the same document lie side by side after the join.
+    row = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    return docs.join(dropped, "doc_id", "left_anti").withColumn("__row", row).where("__row = 1").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold an item of the benchmark table."""
+    """Drops documents that hold an item of the benchmark table; null and empty texts hold none."""
     found = contamination.find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats or drops documents so that sources have their target weights."""
-    copies = mixing.plan_copies(docs).where("copies > 0").select("doc_id", "copies")
+    """Repeats or drops documents so that sources have their target weights.
+
+    Rows of the same document are repeated or dropped alike. Documents without words weigh
+    nothing and follow the whole copies of their source.
+    """
+    copies = mixing.plan_copies(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
     return docs.join(copies, "doc_id").withColumn("__copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
 def token_index(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Writes the documents as token files and returns their index."""
+    """Writes the documents as token files and returns their index; a null text has the end id alone."""
     out = f"{checkpoint_root(spark)}/token-files-{uuid4().hex}"
     token_files.write_corpus(docs, out, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
     return token_files.read_corpus(spark, out)

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from rosterkit.llm import alignment, conversation_trie, toxicity
 
 TURNS = "conv_id long, turn long, role string, text string, key_a string"
@@ -167,3 +168,14 @@ def test_unlabelled_texts_give_a_model_without_terms(spark):
     docs = spark.createDataFrame([(1, "a text", None), (2, None, 1)], "doc_id long, text string, label int")
     model = toxicity.learn(docs, docs)
     assert model.terms == [] and 0 <= model.score(3, Counter()) <= 1
+
+
+def test_pipeline_stages_keep_repeated_rows_apart(spark):
+    # Made-up texts; documents 0 to 4 have three rows each, 100 to 102 are copies.
+    rows = [(i, f"Text number {i} with words w{i * 7 % 50} w{i * 3 % 41} w{i % 13} and so on until the end", "en", f"s{i % 2}", 1) for i in range(40)]
+    rows += [(100 + i, "The same long text that several documents share word by word without any change", "en", "s1", 1) for i in range(3)]
+    rows += [(200, None, "en", None, 0), (201, "", "en", "s1", 0)]
+    docs = spark.createDataFrame(rows + rows[:5] * 2, "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()) == [*range(40), 100, 200, 201]
+    mixed = Counter(r.doc_id for r in corpus_pipeline.mixed_sources(spark, docs, "").collect())
+    assert all(n % 3 == 0 and n <= 9 for i, n in mixed.items() if i < 5) and all(n <= 3 for i, n in mixed.items() if i >= 5)
