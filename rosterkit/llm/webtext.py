@@ -6,13 +6,15 @@ children's densities add up highest holds the article. The lowest density on its
 path to the body is the threshold: the choice widens to a parent as long as
 nearly all of the parent's text is its own or stands in children at least that dense.
 
-Elements that never hold article text (menus, forms, scripts, notices, reader
-comments, ...) are left out before densities are taken.
+Elements that never hold article text (menus, scripts, ...) are left out before
+densities are taken, and so are forms, page headers and elements named like notices,
+adverts or reader comments, unless they hold most of the page's text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from math import e, log
@@ -25,7 +27,7 @@ from rosterkit.llm.workers import ship
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 LEFT_OUT = frozenset(
-    "head script style noscript template nav header footer aside form button select option textarea iframe object svg canvas "
+    "head script style noscript template nav footer aside button select option textarea iframe object svg canvas "
     "dialog menu audio video map".split())
 BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html legend li "
@@ -38,6 +40,8 @@ _WORDS = (
     r"contentinfo|complementary|search)")
 _PARTS = r"(?:area|articles|bar|block|box|buttons?|container|form|icons?|inner|items?|left|links?|list|main|posts|right|section|slot|stories|top|bottom|wrap|wrapper|\d+)"
 SURROUNDINGS = re.compile(rf"(?:^|\s)(?:{_PARTS}[_-]+)*{_WORDS}(?:[_-]+(?:{_WORDS}|{_PARTS}))*(?:$|\s)", re.I)
+# Elements that mark surroundings by their tag alone. Some servers put a whole page into one form.
+WRAPPERS = frozenset(("form", "header"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A start tag ends open elements of these kinds up to the nearest listed container.
 ENDS = {"li": ("li", ("ul", "ol", "menu")), "dt": ("dt dd", ("dl",)), "dd": ("dt dd", ("dl",)), "tr": ("tr td th", ("table",)),
@@ -56,19 +60,46 @@ class _Node:
         self.density = 0.0
 
 
+class _Open:
+    """Tags of the open elements, outermost first, each found without a search."""
+
+    def __init__(self):
+        self.tags: list[str] = []
+        self.places: dict[str, list[int]] = defaultdict(list)
+
+    def push(self, tag: str) -> None:
+        for name in (tag, "a block") if tag in BLOCKS else (tag,):
+            self.places[name].append(len(self.tags))
+        self.tags.append(tag)
+
+    def last(self, *names: str) -> int:
+        """Where the innermost element of these tags stands; -1 if none is open."""
+        return max((self.places[n][-1] for n in names if self.places[n]), default=-1)
+
+    def cut(self, place: int) -> int:
+        """Closes the element at a place and all within it; returns how many."""
+        closed = self.tags[place:]
+        for tag in closed:
+            for name in (tag, "a block") if tag in BLOCKS else (tag,):
+                self.places[name].pop()
+        del self.tags[place:]
+        return len(closed)
+
+
 class _Page(HTMLParser):
     """The page's elements as a tree; texts are children of their element."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Node("html", None)
-        self.skipped: list[str] = []  # open elements from the first one left out
-        self.marked: list[_Node] = []  # elements named like surroundings
+        self.open = _Open()
+        self.skipped = _Open()  # open elements from the first one left out
+        self.marked: set[_Node] = set()  # elements that look like surroundings
 
     def handle_starttag(self, tag, attrs):
-        if self.skipped:
+        if self.skipped.tags:
             if tag not in VOID:
-                self.skipped.append(tag)
+                self.skipped.push(tag)
             return
         if tag in VOID:
             self.at.children.append(" ")
@@ -76,55 +107,50 @@ class _Page(HTMLParser):
             return
         if tag in ("html", "body"):
             return
-        if tag in BLOCKS and tag != "html":
-            self._close("p", ("table", "td", "div", "section", "article", "blockquote", "li"))
+        if tag in BLOCKS:
+            self._close("p", "table", "td", "div", "section", "article", "blockquote", "li")
         if tag in ENDS:
             for t in ENDS[tag][0].split():
-                self._close(t, ENDS[tag][1])
-        in_article = tag == "header" and self._inside("article")
-        if tag in LEFT_OUT and not in_article or any(k == "hidden" for k, _ in attrs):
+                self._close(t, *ENDS[tag][1])
+        if tag in LEFT_OUT or any(k == "hidden" for k, _ in attrs):
             self.at.children.append("\n" if tag in BLOCKS else " ")
-            self.skipped = [tag]
+            self.skipped.push(tag)
             return
         node = _Node(tag, self.at)
         self.at.children.append(node)
-        if any(k in ("class", "id", "role") and v and SURROUNDINGS.search(v) and not (k == "id" and self._is_anchor(tag)) for k, v in attrs):
-            self.marked.append(node)
+        # The header of an article or of the main part holds its headline.
+        wrapper = tag in WRAPPERS and not (tag == "header" and self.open.last("article", "main") >= 0)
+        if wrapper or any(k in ("class", "id", "role") and v and SURROUNDINGS.search(v) and not (k == "id" and self._is_anchor(tag)) for k, v in attrs):
+            self.marked.add(node)
         self.at = node
+        self.open.push(tag)
 
     def _is_anchor(self, tag: str) -> bool:
         """Whether an element's id names its topic, for links to it."""
-        return tag in HEADINGS or tag == "section" and self._inside("article")
+        return tag in HEADINGS or tag == "section" and self.open.last("article") >= 0
 
-    def _inside(self, tag: str) -> bool:
-        node = self.at
-        while node is not None and node.tag != tag:
-            node = node.parent
-        return node is not None
-
-    def _close(self, tag: str, limits: tuple[str, ...]) -> None:
-        node = self.at
-        while node.parent is not None and node.tag != tag and node.tag not in limits:
-            node = node.parent
-        if node.parent is not None and node.tag == tag:
-            self.at = node.parent
+    def _close(self, tag: str, *limits: str) -> None:
+        """Closes the innermost element of a tag, unless it lies outside of an open limit."""
+        place = self.open.last(tag)
+        if place >= 0 and place >= self.open.last(*limits):
+            for _ in range(self.open.cut(place)):
+                self.at = self.at.parent
 
     def handle_endtag(self, tag):
-        if self.skipped:
-            if tag in self.skipped:
-                while self.skipped.pop() != tag:
-                    pass
-            elif self._inside(tag) and tag in ("article", "main", "div", "section", "table"):
-                self.skipped = []  # the element left out was never closed
-                self._close(tag, ())
+        if self.skipped.tags:
+            if (place := self.skipped.last(tag)) >= 0:
+                self.skipped.cut(place)
+            elif tag in ("article", "main", "div", "section", "table") and self.open.last(tag) >= 0:
+                self.skipped = _Open()  # the element left out was never closed
+                self._close(tag)
             return
         if tag in ("html", "body") or tag in VOID:
             return
         # An inline element's end does not reach past the block that it stands in.
-        self._close(tag, () if tag in BLOCKS else tuple(BLOCKS))
+        self._close(tag, *(() if tag in BLOCKS else ("a block",)))
 
     def handle_data(self, data):
-        if not self.skipped:
+        if not self.skipped.tags:
             self.at.children.append(data)
 
 
@@ -137,32 +163,34 @@ def _in_order(root: _Node) -> list[_Node]:
     return nodes
 
 
-def _above(node: _Node) -> set[_Node]:
-    """An element and all that it stands in."""
-    found = set()
-    while node is not None:
-        found.add(node)
-        node = node.parent
-    return found
-
-
-def _leave_out(root: _Node, marked: list[_Node]) -> None:
-    """Takes out elements named like surroundings.
+def _leave_out(root: _Node, marked: set[_Node]) -> None:
+    """Takes out elements that look like surroundings.
 
     One that holds most of the page's text outside links stays, whatever its name,
     unless the page has an article elsewhere: readers may write more than the author.
     """
-    nodes = _in_order(root)
-    for node in reversed(nodes):
+    for node in reversed(_in_order(root)):
         if node.tag != "a":
             node.plain = sum(sum(map(len, c.split())) if isinstance(c, str) else c.plain for c in node.children)
-    names = set(marked)
-    articles = [n for n in nodes if n.tag in ("article", "main") and n.plain and not names & _above(n)]
-    for node in marked:
-        if 2 * node.plain > root.plain and not any(n not in _above(node) for n in articles):
-            continue
-        siblings = node.parent.children
-        siblings[next(i for i, c in enumerate(siblings) if c is node)] = "\n" if node.tag in BLOCKS else " "
+    # From the page inwards: what stands in an element that stays is looked at next.
+    stays, articles, out = (root, 0), 0, set()
+    while stays:
+        edge, stack, stays = [], [stays], None
+        while stack:
+            node, around = stack.pop()
+            if node.tag in ("article", "main") and node.plain:
+                articles += 1
+                around += 1
+            for c in node.children:
+                if not isinstance(c, str):
+                    (edge if c in marked else stack).append((c, around))
+        for node, around in edge:
+            if 2 * node.plain > root.plain and articles == around:
+                stays = node, around
+            else:
+                out.add(node)
+    for parent in {node.parent for node in out}:
+        parent.children = [c if isinstance(c, str) or c not in out else "\n" if c.tag in BLOCKS else " " for c in parent.children]
 
 
 def _measure(root: _Node) -> list[_Node]:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 from math import log10
@@ -305,3 +306,26 @@ def test_items_with_names_at_sentence_starts_and_short_items_are_found(spark):
     docs = spark.createDataFrame([(i, around.format(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     got = contamination.find_contamination(docs, items).collect()
     assert sorted((r.doc_id, r.item_id, r.reworded) for r in got) == [(0, 0, True), (1, 1, False), (2, 2, False), (3, 3, False)]
+
+
+def test_main_text_of_pages_in_a_form_and_with_a_headline_in_a_header():
+    part = "<p>" + "Text. " * 60 + "</p>"
+    comments = f'<div class="comments">{part * 3}</div>'
+    form = f'<body><form action="/"><header>Site</header><nav>menu</nav><article><h1>Head</h1>{part}</article>{comments}<input></form></body>'
+    assert webtext.main_text(form) == "Head\n" + ("Text. " * 60).strip()
+    assert webtext.main_text(f"<body><form>{part}</form><footer>x</footer></body>").count("Text.") == 60
+    page = f"<header><h1>Site</h1></header><main><header><h1>Head</h1></header>{part}<form>Your mail <input></form></main>"
+    assert webtext.main_text(f"<body>{page}</body>") == "Head\n" + ("Text. " * 60).strip()
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    for unit in ("<ul><b>x", "<div class=ad><i>x", "<nav><b></i>"):
+        start = time.process_time()
+        webtext.main_text(unit * (500_000 // len(unit)))
+        assert time.process_time() - start < 10
+
+
+def test_main_text_column(spark):
+    rows = spark.createDataFrame([(None, 1), ("", 2), ("<p>a &lt; b", 3), ("<p>" + "long " * 300_000, 4)], "html string, text int")
+    got = {r.text: r.found for r in rows.select("text", webtext.main_text_of("html").alias("found")).collect()}
+    assert got == {1: "", 2: "", 3: "a < b", 4: ("long " * 300_000).strip()}
