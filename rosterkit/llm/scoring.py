@@ -1,16 +1,15 @@
 """Scores texts with a smoothed language model held as a weighted backoff automaton.
 
-States are the last words of a text, up to ``ORDER - 1`` of them, with an arc for
-every word that followed them in training and a failure arc to the state without
-its first word. A failure arc weighs what the state's own arcs leave over, so the
-probabilities of all words after a state add up to one. Without any context they
-are the add-one smoothed counts; all words that training has not seen share one
-place in the vocabulary.
+The automaton's arcs are the n-grams of training texts, up to ``ORDER`` words long
+(see ``automaton``). The probabilities of all words after a state add up to one.
+Without any context they are the add-one smoothed counts; all words that training
+has not seen share one place in the vocabulary.
 
 The model grows with the corpus and is never held in one place. Texts are dealt
 into blocks. Each block sends the counts of its own n-grams in parts, by their
 hash; each part adds up the counts of all blocks and answers only where other
-blocks have met a block's n-grams too.
+blocks have met a block's n-grams too. A block then builds the automaton of its own
+n-grams and reads its texts with it.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterkit.llm.automaton import Automaton, before
 from rosterkit.llm.mixing import word_count
 from rosterkit.llm.words import scramble, slices, word_hashes
 from rosterkit.llm.workers import ship
@@ -50,19 +50,11 @@ def _ngrams(texts: pa.Array, bits: int) -> tuple[list[np.ndarray], np.ndarray]:
     first += np.arange(len(first))
     grams = [tokens >> np.uint64(64 - WORD_BITS)]
     while len(grams) < ORDER:
-        gram = scramble(_before(gram, first, _END) * np.uint64(3) + tokens)
+        gram = scramble(before(gram, first, _END) * np.uint64(3) + tokens)
         grams.append(gram >> np.uint64(64 - bits))
     return grams, first
 
 
-def _before(values: np.ndarray, first: np.ndarray, start) -> np.ndarray:
-    """The value at the token before each one; ``start`` for a text's first token."""
-    out = np.empty_like(values)
-    out[1:] = values[:-1]
-    out[first[:-1]] = start
-    return out
-
-
 def _learnt(texts: pa.Table, first: np.ndarray) -> np.ndarray:
     return np.repeat(texts["learn"].to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
 
@@ -136,26 +128,27 @@ def _score(tokens: int, texts_learnt: int, parts: int, bits: int):
         learnt = _learnt(texts, first)
         part, vocabulary = answers["part"].to_numpy(), sum(answers["distinct"].to_pylist()) + 1
         per_text = lambda values: np.add.reduceat(values, first[:-1])
-        for order, of_order in enumerate(grams):
-            known, number = np.unique(of_order, return_inverse=True)
+        numbers, totals = [], []
+        while grams:
+            order = len(numbers)
+            known, number = np.unique(grams.pop(0), return_inverse=True)
             counts = np.bincount(number[learnt], minlength=len(known))
             ends = _part_ends(known, parts, bits if order else WORD_BITS)
             for row in np.flatnonzero((part // parts == order) & (answers["n"].to_numpy() > 0)).tolist():
                 start, end = ends[part[row] % parts:][:2]
                 if end - start != answers["asked"][row].as_py():
                     raise RuntimeError("a block's texts changed between two reads of the corpus")
-                places, totals = _unpack(answers["counts"][row].as_py(), answers["n"][row].as_py())
-                counts[start + places.astype(np.int64)] = totals
-            seen = counts[number]
-            if order == 0:
-                chance = (seen + 1) / (tokens + vocabulary)
-                n_known, base = per_text((seen > 0).astype(np.int64)), per_text(np.log10(chance))
-            else:
-                chance = (seen + PRIOR * chance) / (state + PRIOR)
-            state = _before(seen, first, texts_learnt)  # how often training has the state before each token
+                places, total = _unpack(answers["counts"][row].as_py(), answers["n"][row].as_py())
+                counts[start + places.astype(np.int64)] = total
+            numbers.append(number)
+            totals.append(counts)
+        rare = 1 / (tokens + vocabulary)
+        seen = totals[0][numbers[0]]
+        n_known, base = per_text((seen > 0).astype(np.int64)), per_text(np.log10((seen + 1) * rare))
+        chance = Automaton(numbers, totals, first, texts_learnt, rare, PRIOR).walk(numbers[0], first)
         held_out = [not x for x in texts["learn"].to_pylist()]
         return pa.table([texts["doc_id"], pa.array(held_out), pa.array(np.diff(first)), pa.array(n_known),
-                         pa.array(np.full(len(held_out), tokens)), pa.array(base), pa.array(per_text(np.log10(chance)))], schema=kind)
+                         pa.array(np.full(len(held_out), tokens)), pa.array(base), pa.array(per_text(chance))], schema=kind)
     return score
 
 

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rosterkit.llm import chat, contamination, exact, fuse, huffman, language, mixing, near, quality, scoring, token_files, webtext
+from rosterkit.llm import automaton, chat, contamination, exact, fuse, huffman, language, mixing, near, quality, scoring, token_files, webtext
 
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -329,3 +329,23 @@ def test_main_text_column(spark):
     rows = spark.createDataFrame([(None, 1), ("", 2), ("<p>a &lt; b", 3), ("<p>" + "long " * 300_000, 4)], "html string, text int")
     got = {r.text: r.found for r in rows.select("text", webtext.main_text_of("html").alias("found")).collect()}
     assert got == {1: "", 2: "", 3: "a < b", 4: ("long " * 300_000).strip()}
+
+
+def test_automaton_reads_runs_like_whole_texts():
+    """A made-up corpus with one long text: states carried through runs equal those found word by word."""
+    rng = np.random.default_rng(8)
+    texts = [rng.integers(0, 6, n) for n in (3000, 1, 2, 255, 256, 700)]
+    first, words = np.cumsum([0, *map(len, texts)]), np.concatenate(texts)
+    grams = [[tuple(([-1, -1, *t])[i + 3 - k:i + 3]) for t in texts for i in range(len(t))] for k in (1, 2, 3)]
+    numbers, counts, seen = [], [], [Counter(g[:2500]) for g in grams]
+    for found, count in zip(grams, seen):
+        known = {g: i for i, g in enumerate(sorted(set(found)))}
+        numbers.append(np.array([known[g] for g in found]))
+        counts.append(np.array([count[g] for g in known]))
+    model = automaton.Automaton(numbers, counts, first, 1, 1e-4, 5.0)
+    state, want = 0, []
+    for i, word in enumerate(numbers[0]):
+        state, weight = model.read(np.array([2 if i in first else state]), np.array([word]))
+        state = int(state[0])
+        want.append(weight[0])
+    assert model.walk(numbers[0], first) == pytest.approx(np.array(want)) and len(words) == len(want)
