@@ -8,7 +8,8 @@ passage the placeholders are filled consistently: the same number, name or unit
 the item always stands for the same one in the document.
 
 A capitalised word that begins a sentence may be a name or not, so texts are read
-both ways. Items with few windows are also looked up word for word.
+both ways. Items with few windows are also looked up word for word. Such an item may
+be an everyday phrase, so those that many documents hold are marked as common.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterkit.llm.words import shingles
 from rosterkit.llm.workers import hold, ship, tidy
+from rosterkit.session import checkpoint_root
 
 WINDOW = 5
 SHARE = 80  # percent
@@ -31,6 +33,8 @@ SHARE = 80  # percent
 LITERAL = 2
 # Items with fewer windows than this are also looked up word for word.
 FEW = 5
+# Such an item is common if several documents hold it, and more than this part of all documents.
+COMMON = 1e-4
 # Readings of a text: words that begin sentences are plain words, or names; from EXACT on, runs of (reading - EXACT) tokens as they stand.
 PLAIN, NAMES, EXACT = 0, 1, 2
 # Bits of the screen that documents' windows pass before they are joined with items.
@@ -88,8 +92,8 @@ def _template(raw: np.ndarray, reading: int) -> tuple[np.ndarray, np.ndarray, np
 def _windows(id_name: str, screen=None, exact: tuple[int, ...] = ()):
     """Windows of texts as rows ``(id, reading, at, window, slots)``.
 
-    With a screen, these are documents: only windows that pass it are given, each
-    once, and exact ones of the readings ``exact``. Items get all their readings.
+    With a screen, these are documents: only windows that pass it are given, and
+    exact ones of the readings ``exact``, each once. Items get all their readings.
     """
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = hold("template codes", _Codes)
@@ -112,6 +116,10 @@ def _windows(id_name: str, screen=None, exact: tuple[int, ...] = ()):
                         if passed is not None:
                             bit = (keys % np.uint64(SCREEN_BITS)).astype(np.int64)
                             good &= (passed[bit >> 3] >> (bit & 7) & 1).astype(bool)
+                            if reading >= EXACT:  # no placeholders to compare, so one place of each is enough
+                                once = np.zeros(len(good), bool)
+                                once[np.unique(keys, return_index=True)[1]] = True
+                                good &= once
                             if reading == NAMES:  # the others are the same as in the plain reading
                                 starts = np.concatenate([[0], np.cumsum(begins)])
                                 good &= starts[size:] > starts[:-size]
@@ -137,20 +145,26 @@ _WINDOWS = "id long, reading int, at int, window long, slots array<string>"
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, share: int = SHARE) -> DataFrame:
-    """Documents that hold benchmark items: ``doc_id, item_id, n_windows, share, reworded``.
+    """Documents that hold benchmark items: ``doc_id, item_id, n_windows, share, reworded, common``.
 
     ``docs`` has ``doc_id, text``, ``items`` has ``item_id, text``; other columns
     are ignored. ``n_windows`` counts the item's distinct windows, ``share`` is
     the part of them found, and ``reworded`` tells that a number, name or unit
     differs. An item shorter than a window matches where its words and numbers
-    stand in the same order, or a text of the same template. Null and empty texts match nothing. Clean documents have no row.
+    stand in the same order, or a text of the same template. ``common`` marks everyday
+    phrases: items with few windows that more than one document and more than a part
+    ``COMMON`` of all documents hold. Null and empty texts match nothing. Repeated rows
+    count once. Clean documents have no row.
 
     The screen is a bitmap of fixed size, whatever the number of items; what
-    passes it is compared exactly by a join.
+    passes it is compared exactly by joins. A document that holds enough of an item has
+    at least one of the item's rarest windows, so only those look for pairs. A phrase
+    that many items share is compared within these pairs alone.
     """
     spark = docs.sparkSession
+    checkpoint_root(spark)
     ship(spark)
-    items = items.select("item_id", "text").mapInArrow(tidy(_windows("item_id")), _WINDOWS).dropDuplicates(["id", "reading", "window"]).withColumnRenamed("id", "item_id")
+    items = items.select("item_id", "text").mapInArrow(tidy(_windows("item_id")), _WINDOWS).dropDuplicates(["id", "reading", "window"]).withColumnRenamed("id", "item_id").checkpoint()
     bit = F.col("window").bitwiseAND(F.lit(SCREEN_BITS - 1)).cast("int")
     bytes_ = items.select(bit.alias("b")).groupBy((F.col("b") / 8).cast("int").alias("at")).agg(F.bit_or(F.expr("shiftleft(1, b % 8)")).alias("v")).collect()
     screen = np.zeros(SCREEN_BITS // 8, np.uint8)
@@ -159,9 +173,16 @@ def find_contamination(docs: DataFrame, items: DataFrame, share: int = SHARE) ->
     screen = spark.sparkContext.broadcast(screen.tobytes())
 
     exact = tuple(r["reading"] for r in items.where(F.col("reading") >= EXACT).select("reading").distinct().collect())
-    met = docs.select("doc_id", "text").mapInArrow(tidy(_windows("doc_id", screen, exact)), _WINDOWS).withColumnRenamed("id", "doc_id").drop("reading")
+    met = docs.select("doc_id", "text").mapInArrow(tidy(_windows("doc_id", screen, exact)), _WINDOWS).withColumnRenamed("id", "doc_id").drop("reading").checkpoint()
+    sizes = items.groupBy("item_id", "reading").agg(F.count(F.lit(1)).alias("n_windows")).checkpoint()
+    rarest = Window.partitionBy("item_id", "reading").orderBy("held_by", "window")
+    rare = (
+        items.join(items.groupBy("window").agg(F.count(F.lit(1)).alias("held_by")), "window").join(sizes, ["item_id", "reading"])
+        .withColumn("place", F.row_number().over(rarest)).where(100 * (F.col("place") - 1) <= (100 - share) * F.col("n_windows"))
+    )
+    candidates = met.select("doc_id", "window").distinct().join(rare.select("item_id", "reading", "window"), "window").select("doc_id", "item_id", "reading").distinct()
     theirs = items.select("item_id", "reading", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
-    pairs = met.join(theirs, "window")
+    pairs = met.join(candidates.join(theirs, ["item_id", "reading"]), ["doc_id", "window"])
     # One passage keeps the distance between its places in the document and in the item.
     passages = pairs.groupBy("doc_id", "item_id", "reading", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set("item_at").alias("found"),
@@ -171,7 +192,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, share: int = SHARE) ->
     found = consistent.groupBy("doc_id", "item_id", "reading").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("n_found"),
         F.max(F.exists("filled", lambda s: s["item"] != s["doc"])).alias("reworded"))
-    sizes = items.groupBy("item_id", "reading").agg(F.count(F.lit(1)).alias("n_windows"))
     held = found.join(sizes, ["item_id", "reading"]).where(100 * F.col("n_found") >= share * F.col("n_windows"))
     first = held.groupBy("doc_id", "item_id").agg(F.min(F.struct("reading", "n_windows", "n_found", "reworded")).alias("r"))
-    return first.select("doc_id", "item_id", "r.n_windows", (F.col("r.n_found") / F.col("r.n_windows")).alias("share"), "r.reworded")
+    found = first.select("doc_id", "item_id", "r.n_windows", (F.col("r.n_found") / F.col("r.n_windows")).alias("share"), "r.reworded").checkpoint()
+    short = items.where(F.col("reading") >= EXACT).select("item_id").distinct()
+    common = found.join(short, "item_id", "left_semi").groupBy("item_id").count().where(
+        (F.col("count") > 1) & (F.col("count") > COMMON * docs.count())).select("item_id", F.lit(True).alias("common"))
+    return found.join(common, "item_id", "left").select(*found.columns, F.coalesce("common", F.lit(False)).alias("common"))

@@ -349,3 +349,41 @@ def test_automaton_reads_runs_like_whole_texts():
         state = int(state[0])
         want.append(weight[0])
     assert model.walk(numbers[0], first) == pytest.approx(np.array(want)) and len(words) == len(want)
+
+
+def test_plain_items_match_a_search_of_every_pair(spark):
+    """Made-up items of few words that share phrases, against a plain search of all documents for all items."""
+    rng = random.Random(9)
+    vocabulary = [a + b for a in "bdfg" for b in "aeiou"]
+    text = lambda n: [rng.choice(vocabulary) for _ in range(n)]
+    phrase = text(7)
+    items = {i: text(rng.randint(6, 14)) + phrase * (i % 3 > 0) for i in range(20)} | {20: text(3), 21: text(4), 22: text(5)}
+    docs = {i: text(rng.randint(0, 60)) for i in range(60)}
+    for i in range(60):
+        held = list(items[rng.randrange(23)])
+        if i % 4 == 0:
+            held[-1] = "changed"
+        docs[100 + i] = text(10) + held + text(rng.randint(0, 9))
+    runs = lambda words, n: {tuple(words[i:i + n]) for i in range(len(words) - n + 1)}
+    want = {}
+    for i, item in items.items():
+        mine = runs(item, min(5, len(item)))
+        for d, words_ in docs.items():
+            both = len(mine & runs(words_, min(5, len(item))))
+            if 100 * both >= 80 * len(mine):
+                want[d, i] = both / len(mine)
+    rows = [(d, " ".join(w), "x") for d, w in docs.items()]
+    got = contamination.find_contamination(
+        spark.createDataFrame([*rows, *rows[:70], (900, "long " * 200_000, None)], "doc_id long, text string, window string"),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.share for r in got} == pytest.approx(want) and len(got) == len(want) > 40
+
+
+def test_everyday_phrases_among_the_items_drop_nothing(spark, scratch):
+    items = spark.createDataFrame([(0, "Yes"), (1, "What is 17 * 23?")], "item_id long, text string")
+    items.write.parquet(f"{scratch}/benchmark.parquet")
+    texts = ["Yes, we can. Yes!", "They said yes to it all.", "An ordinary text.", "Now tell me: what is 17 * 23? Be quick.", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = contamination.find_contamination(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.common) for r in got) == [(0, 0, True), (1, 0, True), (3, 1, False)]
+    assert sorted(r.doc_id for r in corpus_pipeline.without_benchmark(spark, docs, scratch).collect()) == [0, 1, 2, 4]
