@@ -39,6 +39,8 @@ COMMON = 1e-4
 PLAIN, NAMES, EXACT = 0, 1, 2
 # Bits of the screen that documents' windows pass before they are joined with items.
 SCREEN_BITS = 1 << 25
+# Texts that are compared with the screen at a time; one with more than LONG tokens ends its group.
+TOGETHER, LONG = 50, 20_000
 # Tokens whose codes a worker remembers.
 KNOWN_TOKENS = 200_000
 
@@ -89,6 +91,42 @@ def _template(raw: np.ndarray, reading: int) -> tuple[np.ndarray, np.ndarray, np
     return codes, slot[keep], keep, begins[keep]
 
 
+def _find_windows(raw: np.ndarray, owner: np.ndarray, reading: int, passed: np.ndarray | None) -> Iterator[tuple[int, int, int, list[int]]]:
+    """Windows of texts that stand one after the other: ``(text, at, window, tokens of its placeholders)``.
+
+    Each text begins with a stop; ``owner`` has the text of every token. A text
+    shorter than a window has itself as its only one, except in exact readings.
+    """
+    codes, slot, where, begins = _template(raw, reading)
+    width, text = reading - EXACT if reading >= EXACT else WINDOW, owner[where]
+    if not len(codes):
+        return
+    first = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]]))
+    lengths = np.diff(np.append(first, len(text)))
+    if reading < EXACT and len(first) > 1:
+        for i in text[first[lengths < width]]:
+            yield from _find_windows(raw[owner == i], owner[owner == i], reading, passed)
+    size = min(width, len(codes))
+    if size < width and (reading >= EXACT or len(first) > 1):
+        return
+    keys = shingles(codes, width)
+    literal = np.concatenate([[0], np.cumsum(~slot)])
+    good = literal[size:] - literal[:-size] >= (min(LITERAL, size) if reading < EXACT else 0)
+    good &= text[size - 1:] == text[:len(text) - size + 1]
+    if passed is not None:
+        bit = (keys % np.uint64(SCREEN_BITS)).astype(np.int64)
+        good &= (passed[bit >> 3] >> (bit & 7) & 1).astype(bool)
+        if reading == NAMES:  # the others are the same as in the plain reading
+            starts = np.concatenate([[0], np.cumsum(begins)])
+            good &= starts[size:] > starts[:-size]
+    at = np.flatnonzero(good)
+    if reading >= EXACT:  # no placeholders to compare, so one place of each is enough
+        at = at[np.unique(np.stack([text[at].astype(np.uint64), keys[at]]), axis=1, return_index=True)[1]] if len(at) else at
+    start = np.repeat(first, lengths)
+    for k in at.tolist():
+        yield int(text[k]), k - int(start[k]), keys[k], [int(where[j]) for j in range(k, k + size) if slot[j]]
+
+
 def _windows(id_name: str, screen=None, exact: tuple[int, ...] = ()):
     """Windows of texts as rows ``(id, reading, at, window, slots)``.
 
@@ -98,45 +136,31 @@ def _windows(id_name: str, screen=None, exact: tuple[int, ...] = ()):
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = hold("template codes", _Codes)
         passed = np.frombuffer(screen.value, np.uint8) if screen else None
+        # Items are read one by one, since their number of windows decides on further readings.
+        together = TOGETHER if screen else 1
         for batch in batches:
-            ids, readings, at, found, slots = [], [], [], [], []
-            for i, text in zip(batch[id_name], batch["text"]):
-                tokens = _TOKEN.findall(text.as_py() or "")
+            texts, rows = [], []
+            for i, text in enumerate(batch["text"]):
+                texts.append(["\n", *_TOKEN.findall(text.as_py() or "")])
+                if len(texts) < together and len(texts[-1]) < LONG and i + 1 < batch.num_rows:
+                    continue
+                tokens = [t for found in texts for t in found]
                 raw = np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens)).astype(np.uint64)
+                owner = np.repeat(np.arange(i + 1 - len(texts), i + 1), [len(t) for t in texts])
                 todo, fewest = [PLAIN, NAMES, *exact], WINDOW
                 for reading in todo:
-                    codes, slot, where, begins = _template(raw, reading)
-                    width = reading - EXACT if reading >= EXACT else WINDOW
-                    size = min(width, len(codes))
-                    good = np.zeros(0, bool)
-                    if size and (reading < EXACT or size == width):
-                        keys = shingles(codes, width)
-                        literal = np.concatenate([[0], np.cumsum(~slot)])
-                        good = literal[size:] - literal[:-size] >= (min(LITERAL, size) if reading < EXACT else 0)
-                        if passed is not None:
-                            bit = (keys % np.uint64(SCREEN_BITS)).astype(np.int64)
-                            good &= (passed[bit >> 3] >> (bit & 7) & 1).astype(bool)
-                            if reading >= EXACT:  # no placeholders to compare, so one place of each is enough
-                                once = np.zeros(len(good), bool)
-                                once[np.unique(keys, return_index=True)[1]] = True
-                                good &= once
-                            if reading == NAMES:  # the others are the same as in the plain reading
-                                starts = np.concatenate([[0], np.cumsum(begins)])
-                                good &= starts[size:] > starts[:-size]
-                    for k in np.flatnonzero(good).tolist():
-                        ids.append(i.as_py())
-                        readings.append(reading)
-                        at.append(k)
-                        found.append(keys[k])
-                        slots.append([tokens[where[j]].lower() for j in range(k, k + size) if slot[j]])
-                    if passed is None and reading < EXACT:
-                        fewest = min(fewest, int(good.sum()))
+                    found = list(_find_windows(raw, owner, reading, passed))
+                    rows += [(batch[id_name][t].as_py(), reading, at, int(key.astype(np.int64)), [tokens[j].lower() for j in slots])
+                             for t, at, key, slots in found]
+                    if not screen and reading < EXACT:
+                        fewest = min(fewest, len(found))
                         words = int(((raw & np.uint64(7)) != _STOP).sum())
                         if reading == NAMES and fewest < FEW and words:
                             todo.append(EXACT + min(WINDOW, words))
+                texts = []
+            columns = zip(*rows) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(readings, pa.int32()), pa.array(at, pa.int32()),
-                 pa.array(np.array(found, np.uint64).view(np.int64)), pa.array(slots, pa.list_(pa.string()))],
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.string())))],
                 names=["id", "reading", "at", "window", "slots"])
     return windows
 
