@@ -39,52 +39,49 @@ class Automaton:
 
     def __init__(self, numbers: list[np.ndarray], counts: list[np.ndarray], first: np.ndarray, texts: int, rare: float, prior: float):
         self.order, self.words, self.rare = len(numbers), len(counts[0]), np.log10(rare)
-        # After the root come the states at a text's beginning, then those of one word, of two words, ...
-        sizes = [self.order, *(len(c) for c in counts[:-1])]
-        base = np.cumsum(sizes)
-        seen_states = np.zeros(base[-1])
-        seen_states[1:self.order] = texts
-        self.failure = np.maximum(np.arange(base[-1]) - 1, ROOT)
-        keys, weights, targets = [], [], []
-        chance = None
+        # States by their number of words: the root, then for each number the n-grams and last the beginning of a text.
+        self.base = np.cumsum([ROOT, 1, *(len(c) + 1 for c in counts[:-1])])
+        self.start = self.base[1:] - 1
+        seen, self.failure = np.zeros(self.base[-1]), np.zeros(self.base[-1], np.int32)
+        seen[self.start[1:]], self.failure[self.start[1:]] = texts, self.start[:-1]
+        self.arcs, chance = [], None
         for k, (number, count) in enumerate(zip(numbers, counts)):
-            token = np.empty(len(count), np.int64)
-            token[number] = np.arange(len(number))  # a place where the n-gram stands
+            token = np.empty(len(count), np.int32)
+            token[number] = np.arange(len(number), dtype=np.int32)  # a place where the n-gram stands
             if k == 0:
-                source, chance = np.zeros(len(count), np.int64), (count + 1) * rare
+                source, shorter, chance = np.zeros(len(count), np.int32), None, (count + 1) * rare
             else:
-                source = before(numbers[k - 1] + base[k - 1], first, k)[token]
-                chance = (count + prior * chance[numbers[k - 1][token]]) / (seen_states[source] + prior)
+                source = before(numbers[k - 1] + self.base[k], first, self.start[k])[token]
+                shorter = numbers[k - 1][token]
+                chance = (count + prior * chance[shorter]) / (seen[source] + prior)
             if k < self.order - 1:
-                target = np.arange(len(count)) + base[k]
-                seen_states[target] = count
-                self.failure[target] = numbers[k - 1][token] + base[k - 1] if k else ROOT
+                target = np.arange(len(count)) + self.base[k + 1]
+                seen[target], self.failure[target] = count, shorter + self.base[k] if k else ROOT
             else:
-                target = numbers[k - 1][token] + base[k - 1] if k else source
-            arcs = np.flatnonzero(count)
-            keys.append(source[arcs] * self.words + numbers[0][token[arcs]])
-            weights.append(np.log10(chance[arcs]))
-            targets.append(target[arcs])
-        self.failure_weight = np.log10(prior / (seen_states + prior))
-        self.keys = np.concatenate(keys)
-        by_key = np.argsort(self.keys)
-        self.keys, self.weights, self.targets = self.keys[by_key], np.concatenate(weights)[by_key], np.concatenate(targets)[by_key]
+                target = shorter + self.base[k] if k else source
+            keys = source.astype(np.int64) * self.words + numbers[0][token]
+            del token, source, shorter
+            arcs = np.argsort(keys)
+            arcs = arcs[count[arcs] > 0]
+            self.arcs.append((keys[arcs], np.log10(chance[arcs]), target[arcs].astype(np.int32)))
+        self.failure_weight = np.log10(prior / (seen + prior))
 
     def read(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The states after reading a word in each state, and the weights on the way."""
-        after, weight, left = np.full(len(state), ROOT), np.zeros(len(state)), np.arange(len(state))
-        while len(left):
-            key = state * self.words + word[left]
-            arc = np.searchsorted(self.keys, key)
-            arc[arc == len(self.keys)] = 0
-            found = self.keys[arc] == key if len(self.keys) else np.zeros(len(key), bool)
-            weight[left[found]] += self.weights[arc[found]]
-            after[left[found]] = self.targets[arc[found]]
-            left, state = left[~found], state[~found]
-            weight[left[state == ROOT]] += self.rare
-            left, state = left[state != ROOT], state[state != ROOT]
-            weight[left] += self.failure_weight[state]
-            state = self.failure[state]
+        state, after, weight, left = state.copy(), np.full(len(state), ROOT), np.zeros(len(state)), np.arange(len(state))
+        for base, (keys, weights, targets) in zip(self.base[-2::-1], reversed(self.arcs)):
+            longest = state[left] >= base
+            here = left[longest]
+            key = state[here] * self.words + word[here]
+            arc = np.searchsorted(keys, key)
+            found = arc < len(keys)
+            found[found] = keys[arc[found]] == key[found]
+            weight[here[found]] += weights[arc[found]]
+            after[here[found]] = targets[arc[found]]
+            failed = here[~found]
+            weight[failed] += self.failure_weight[state[failed]] if base else self.rare
+            state[failed] = self.failure[state[failed]]
+            left = np.concatenate([left[~longest], failed])
         return after, weight
 
     def walk(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -101,7 +98,7 @@ class Automaton:
             here = np.maximum(runs + step, 0)
             here = here[here < len(words)]
             state = state[:len(here)]
-            state[begins[here]] = self.order - 1
+            state[begins[here]] = self.start[-1]
             state, weight = self.read(state, words[here])
             if step >= 0:
                 chance[here] = weight

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rosterkit.llm.automaton import Automaton, before
 from rosterkit.llm.mixing import word_count
 from rosterkit.llm.words import scramble, slices, word_hashes
-from rosterkit.llm.workers import ship
+from rosterkit.llm.workers import release, ship
 
 BLOCK_BYTES = 16 << 20
 ORDER = 3  # words of an n-gram
@@ -83,6 +83,7 @@ def _part_ends(keys: np.ndarray, parts: int, bits: int) -> np.ndarray:
 def _ask(parts: int, bits: int):
     """A block's n-grams and their counts; part ``p`` of order ``n`` has the number ``(n - 1) * parts + p``."""
     def ask(key: tuple, texts: pa.Table) -> pa.Table:
+        release()
         grams, first = _ngrams(texts["text"].combine_chunks(), bits)
         learnt, rows = _learnt(texts, first).astype(np.uint64), []
         for order, of_order in enumerate(grams):
@@ -101,6 +102,7 @@ def _ask(parts: int, bits: int):
 def _answer(parts: int, blocks: int):
     """Adds up a part's counts; a block hears the places of its n-grams whose total differs from its own count."""
     def answer(key: tuple, asked: pa.Table) -> pa.Table:
+        release()
         part = key[0].as_py()
         found = [_unpack(c.as_py(), n.as_py()) for c, n in zip(asked["counts"], asked["n"])]
         ends = np.cumsum([0, *(len(keys) for keys, _ in found)])
@@ -124,6 +126,7 @@ def _score(tokens: int, texts_learnt: int, parts: int, bits: int):
                           ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
         if not texts.num_rows:
             return kind.empty_table()
+        release()
         grams, first = _ngrams(texts["text"].combine_chunks(), bits)
         learnt = _learnt(texts, first)
         part, vocabulary = answers["part"].to_numpy(), sum(answers["distinct"].to_pylist()) + 1
@@ -140,7 +143,8 @@ def _score(tokens: int, texts_learnt: int, parts: int, bits: int):
                     raise RuntimeError("a block's texts changed between two reads of the corpus")
                 places, total = _unpack(answers["counts"][row].as_py(), answers["n"][row].as_py())
                 counts[start + places.astype(np.int64)] = total
-            numbers.append(number)
+            numbers.append(number.astype(np.int32))
+            del known, number
             totals.append(counts)
         rare = 1 / (tokens + vocabulary)
         seen = totals[0][numbers[0]]

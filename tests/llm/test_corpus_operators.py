@@ -345,7 +345,7 @@ def test_automaton_reads_runs_like_whole_texts():
     model = automaton.Automaton(numbers, counts, first, 1, 1e-4, 5.0)
     state, want = 0, []
     for i, word in enumerate(numbers[0]):
-        state, weight = model.read(np.array([2 if i in first else state]), np.array([word]))
+        state, weight = model.read(np.array([model.start[-1] if i in first else state]), np.array([word]))
         state = int(state[0])
         want.append(weight[0])
     assert model.walk(numbers[0], first) == pytest.approx(np.array(want)) and len(words) == len(want)
