@@ -16,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 
 # Texts are read in runs of this many tokens, side by side.
-RUN = 256
+RUN = 64
 ROOT = 0
 
 
@@ -73,6 +73,8 @@ class Automaton:
             longest = state[left] >= base
             here = left[longest]
             key = state[here] * self.words + word[here]
+            by_key = np.argsort(key)  # neighbouring arcs lie together in memory
+            here, key = here[by_key], key[by_key]
             arc = np.searchsorted(keys, key)
             found = arc < len(keys)
             found[found] = keys[arc[found]] == key[found]
