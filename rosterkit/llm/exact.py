@@ -5,13 +5,18 @@ keeps one entry per distinct text and, per shard of their digests, a static
 binary fuse filter. Texts of a new batch are grouped among themselves first.
 Only groups that pass the filters are joined with the snapshot's entries and
 compared byte by byte; the rest is new and needs no join.
+
+``find_duplicates`` does this once for a whole table. ``write_snapshot`` keeps the
+entries and filters, so that later batches are screened without the old documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterkit.llm import fuse
@@ -110,3 +115,40 @@ def find_duplicates(docs: DataFrame, in_snapshot: Column) -> DataFrame:
     ).checkpoint()
     return digests.join(groups, ["text_sha256", "old"]).select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+
+
+def write_snapshot(docs: DataFrame, path: str, earlier: Sequence[str] = ()) -> None:
+    """Writes a batch as a new immutable snapshot at ``path``, which must not exist yet.
+
+    ``earlier`` are the paths of the snapshots before it. Texts that none of them holds
+    are stored with their filters in ``entries`` and ``filters``. For the others,
+    ``repeats`` has the batch's best copy and number of copies. Odd rows count as in
+    ``find_duplicates``. An empty batch gives a snapshot without texts.
+    """
+    spark = docs.sparkSession
+    checkpoint_root(spark)
+    ship(spark)
+    text = normalised(F.col("text"))
+    rows = docs.select("doc_id", text.alias("text"), F.sha2(text.cast("binary"), 256).alias("text_sha256"), F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"))
+    groups = rows.groupBy("text_sha256").agg(
+        F.max(F.struct("n_chars", (-F.col("doc_id")).alias("neg_id"))).alias("best"), F.count(F.lit(1)).alias("n"), F.min("text").alias("text")).checkpoint()
+    repeated = groups.select("text_sha256").limit(0)
+    for snapshot in earlier:
+        filters = spark.read.parquet(f"{snapshot}/filters")
+        shards = filters.agg(F.max("shards")).first()[0]
+        if shards:
+            passed = groups.join(screen(groups, filters.drop("shards"), shards), "text_sha256")
+            held = spark.read.parquet(f"{snapshot}/entries").select("text_sha256", "text")
+            repeated = repeated.union(passed.join(held, ["text_sha256", "text"]).select("text_sha256"))
+    repeated = repeated.checkpoint()
+    groups.join(repeated, "text_sha256", "left_anti").write.parquet(f"{path}/entries")
+    groups.join(repeated, "text_sha256", "left_semi").drop("text").write.parquet(f"{path}/repeats")
+    entries = spark.read.parquet(f"{path}/entries")
+    shards = max(1, -(-entries.count() // SHARD_KEYS))
+    build_filters(entries, shards).withColumn("shards", F.lit(shards)).write.parquet(f"{path}/filters")
+
+
+def kept_copies(spark: SparkSession, snapshots: Sequence[str]) -> DataFrame:
+    """The copy that stays of every text in all snapshots: ``text_sha256, keep_id, group_size``."""
+    parts = spark.read.parquet(*[f"{s}/{part}" for s in snapshots for part in ("entries", "repeats")])
+    return parts.groupBy("text_sha256").agg((-F.max("best")["neg_id"]).alias("keep_id"), F.sum("n").alias("group_size"))

@@ -387,3 +387,13 @@ def test_everyday_phrases_among_the_items_drop_nothing(spark, scratch):
     got = contamination.find_contamination(docs, items).collect()
     assert sorted((r.doc_id, r.item_id, r.common) for r in got) == [(0, 0, True), (1, 0, True), (3, 1, False)]
     assert sorted(r.doc_id for r in corpus_pipeline.without_benchmark(spark, docs, scratch).collect()) == [0, 1, 2, 4]
+
+
+def test_batches_added_to_stored_snapshots_equal_one_run(spark, docs, scratch):
+    paths = [f"{scratch}/{i}" for i in range(4)]
+    for i, path in enumerate(paths):  # the last batch is empty
+        exact.write_snapshot(docs.where(F.col("doc_id") % 3 == i), path, paths[:i])
+    whole = exact.find_duplicates(docs, F.lit(False)).select("text_sha256", "keep_id", "group_size").distinct()
+    assert sorted(map(tuple, exact.kept_copies(spark, paths).collect())) == sorted(map(tuple, whole.collect()))
+    stored = [spark.read.parquet(f"{p}/entries").count() for p in paths]
+    assert sum(stored) == whole.count() and stored[3] == 0
