@@ -10,6 +10,11 @@ round count grows with the graph's diameter.
 Every round's edges are written with ``checkpoint()`` to the session's
 checkpoint folder, so the lineage stays one round deep and a lost executor
 never forces a replay of earlier rounds.
+
+A node may hold a large part of all edges. What is known per node is therefore
+written before it is joined to the edges: both sides of the join then come
+straight from a shuffle, and adaptive execution can deal such a node's edges to
+many tasks. It can't do so above an aggregation.
 """
 
 from __future__ import annotations
@@ -35,7 +40,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     # Each node links its larger neighbours to the smallest node of its closed neighbourhood.
     both = e.select(F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
         e.select(F.col("v").alias("x"), F.col("u").alias("y")))
-    low = both.groupBy("x").agg(F.min("y").alias("__n"))
+    low = both.groupBy("x").agg(F.min("y").alias("__n")).checkpoint()
     linked = both.join(low, "x").where(F.col("y") > F.col("x")).select(
         F.col("y").alias("src"), F.least("x", "__n").alias("dst"))
     return _undirected(linked)
@@ -43,7 +48,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 def _small_star(e: DataFrame) -> DataFrame:
     # Each node links itself and its smaller neighbours to the smallest of them.
-    low = e.groupBy("v").agg(F.min("u").alias("__m"))
+    low = e.groupBy("v").agg(F.min("u").alias("__m")).checkpoint()
     spokes = e.join(low, "v").select(F.col("u").alias("src"), F.col("__m").alias("dst"))
     hubs = low.select(F.col("v").alias("src"), F.col("__m").alias("dst"))
     return _undirected(spokes.unionByName(hubs))
@@ -82,7 +87,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
 
 def component_sizes(labels: DataFrame) -> DataFrame:
     """Adds the number of nodes in each node's component as ``size``."""
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    checkpoint_root(labels.sparkSession)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")).checkpoint()
     return labels.join(sizes, "component").select("id", "component", "size")
 
 

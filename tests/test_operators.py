@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterkit.operators.dedupe import keep_first, keep_latest, stack_columns
-from rosterkit.operators.graph import component_sizes, connected_components
+from rosterkit.operators.graph import _large_star, _undirected, component_sizes, connected_components
 from rosterkit.operators.joins import DuplicateLookupKey, attach_values, left_enrich, recode
 from rosterkit.operators.review import sample_exact
 from rosterkit.operators.schema import rename_by_map, require_columns
@@ -111,6 +111,31 @@ def test_connected_components_matches_brute_force(spark):
     assert got == _union_find(nodes, edges)
 
 
+def test_hub_edges_are_dealt_to_many_tasks(spark):
+    """One node holds a third of all edges; the limits above which a task counts as too large are lowered to fit."""
+    hub = [(0, i) for i in range(1, 40_001)]
+    pairs = [(i, i + 1) for i in range(100_000, 260_000, 2)]
+    edges = spark.createDataFrame(hub + pairs, "src long, dst long").repartition(8)
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    }
+    before = {k: spark.conf.get(k, None) for k in limits}
+    for k, v in limits.items():
+        spark.conf.set(k, v)
+    try:
+        starred = _large_star(_undirected(edges).checkpoint())
+        starred.collect()
+        assert "skew=true" in starred._jdf.queryExecution().executedPlan().toString()
+        nodes = edges.selectExpr("explode(array(src, dst)) AS id")
+        got = {r.id: (r.component, r.size) for r in component_sizes(connected_components(nodes, edges)).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert got == {i: (0, 40_001) for i in range(40_001)} | {n: (a, 2) for a, b in pairs for n in (a, b)}
+
+
 def test_sample_exact_is_seeded_sub_multiset(spark):
     df = spark.createDataFrame([(i % 7, "x") for i in range(300)], "a int, b string")
     s1 = rows(sample_exact(df, 100, seed=3))
