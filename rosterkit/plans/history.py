@@ -69,6 +69,40 @@ def job_survival_by_agency(spark: SparkSession, folder: str, as_of: dt.date | No
     return steps.select("agency_code", "days", "at_risk", "ended_jobs", survival.alias("survival"))
 
 
+def monthly_headcount_by_agency(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """Per agency and month, the members who work there on its last day, and those who joined or departed since the month before.
+
+    The running month is counted at ``as_of``. A member's jobs at an agency become unbroken
+    stretches of months; only a stretch's two ends are counted, so no row is made per member
+    and month. Every month from the agency's first covered day on has a row.
+    """
+    ex = Extracts.of(spark, folder)
+    current = keep_latest(ex["member_jobs"].select("job_id", "ord", "member_id", "agency_code"), ["job_id"], by=F.col("ord"), tiebreak=F.col("agency_code"))
+    month = lambda day: F.year(day) * 12 + F.month(day) - 1
+    last = F.when(F.col("ended"), F.col("end")).otherwise(F.col("as_of"))
+    # A month in which a job ends before the day of the count doesn't count.
+    counted = (F.col("last") == F.last_day("last")) | (F.col("last") == F.col("as_of"))
+    covered = (
+        job_terms(ex, as_of).select("job_id", "start", last.alias("last"), "as_of").where("start <= last").join(current, "job_id")
+        .select("agency_code", "member_id", month("start").alias("first"), (month("last") - F.when(counted, 0).otherwise(1)).alias("final"), month("as_of").alias("now"))
+    )
+    by_first = Window.partitionBy("agency_code", "member_id").orderBy("first", "final")
+    before = F.max("final").over(by_first.rowsBetween(Window.unboundedPreceding, -1))
+    stretch = F.sum("fresh").over(by_first.rowsBetween(Window.unboundedPreceding, 0))
+    stretches = (
+        covered.where("first <= final").withColumn("fresh", F.coalesce(F.col("first") > before + 1, F.lit(True)).cast("int")).withColumn("stretch", stretch)
+        .groupBy("agency_code", "member_id", "stretch").agg(F.min("first").alias("first"), F.max("final").alias("final"), F.first("now").alias("now"))
+    )
+    one = lambda at, joined, departed: F.struct(F.col(at).alias("m") + (1 if departed else 0), F.lit(joined).alias("joined"), F.lit(departed).alias("departed"))
+    ends = stretches.select("agency_code", "now", F.inline(F.array(one("first", 1, 0), one("final", 0, 1)))).toDF("agency_code", "now", "m", "joined", "departed")
+    months = covered.groupBy("agency_code").agg(F.min("first").alias("first"), F.first("now").alias("now")).select(
+        "agency_code", F.explode(F.sequence("first", "now")).alias("m"), F.lit(0).alias("joined"), F.lit(0).alias("departed"))
+    counts = ends.where("m <= now").drop("now").unionByName(months).groupBy("agency_code", "m").agg(F.sum("joined").alias("joined"), F.sum("departed").alias("departed"))
+    so_far = Window.partitionBy("agency_code").orderBy("m")
+    return counts.select("agency_code", F.format_string("%04d-%02d", F.floor(F.col("m") / 12), F.col("m") % 12 + 1).alias("month"),
+                         F.sum(F.col("joined") - F.col("departed")).over(so_far).alias("members"), "joined", "departed")
+
+
 def address_at_type_change(spark: SparkSession, folder: str) -> DataFrame:
     """The postal address that was on file on the day of every membership-type change.
 
@@ -123,6 +157,20 @@ SELECT agency_code, days, at_risk, ended_jobs, product(1 - ended_jobs / at_risk)
 FROM r WHERE ended_jobs > 0
 """
 
+MONTHLY_HEADCOUNT_BY_AGENCY_SQL = f"""
+WITH j AS (SELECT job_id, member_id, {tok('agency_code')} AS agency_code FROM member_jobs QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY ord DESC) = 1),
+d AS (SELECT agency_code, j.member_id, s, CASE WHEN ended THEN e ELSE as_of END AS l, as_of FROM ({TERMS_SQL}) t JOIN j USING (job_id)),
+m AS (SELECT agency_code, unnest(generate_series(date_trunc('month', min(s)), max(as_of), INTERVAL 1 MONTH)) AS m, max(as_of) AS as_of
+      FROM d WHERE s <= l GROUP BY agency_code),
+c AS (SELECT DISTINCT m.agency_code, m.m, d.member_id FROM m JOIN d ON m.agency_code IS NOT DISTINCT FROM d.agency_code
+      AND least(last_day(m.m), m.as_of) BETWEEN d.s AND d.l),
+p AS (SELECT *, lag(m) OVER w AS before, lead(m) OVER w AS after FROM c WINDOW w AS (PARTITION BY agency_code, member_id ORDER BY m)),
+n AS (SELECT agency_code, m, 1 AS here, CAST(before IS DISTINCT FROM m - INTERVAL 1 MONTH AS INT) AS joined, 0 AS departed FROM p
+      UNION ALL SELECT agency_code, m + INTERVAL 1 MONTH, 0, 0, 1 FROM p WHERE after IS DISTINCT FROM m + INTERVAL 1 MONTH)
+SELECT m.agency_code, strftime(m.m, '%Y-%m') AS month, coalesce(sum(here), 0) AS members, coalesce(sum(joined), 0) AS joined, coalesce(sum(departed), 0) AS departed
+FROM m LEFT JOIN n ON m.agency_code IS NOT DISTINCT FROM n.agency_code AND m.m = n.m GROUP BY m.agency_code, m.m
+"""
+
 ADDRESS_AT_TYPE_CHANGE_SQL = f"""
 WITH c AS (SELECT DISTINCT member_id, CAST({date('type_date')} AS DATE) AS change_day, member_type FROM ({prep.PREP_JOBS_SQL})),
 a AS (SELECT *, {date('last_updated_on')} AS ts FROM member_addresses)

@@ -71,6 +71,7 @@ CASES = {
     "offline_outreach_list": (upkeep.offline_outreach_list, upkeep.OFFLINE_OUTREACH_LIST_SQL),
     "employment_spells": (history.employment_spells, history.EMPLOYMENT_SPELLS_SQL),
     "job_survival_by_agency": (history.job_survival_by_agency, history.JOB_SURVIVAL_BY_AGENCY_SQL),
+    "monthly_headcount_by_agency": (history.monthly_headcount_by_agency, history.MONTHLY_HEADCOUNT_BY_AGENCY_SQL),
     "address_at_type_change": (history.address_at_type_change, history.ADDRESS_AT_TYPE_CHANGE_SQL),
     "spreadsheet_date_repairs": (history.spreadsheet_date_repairs, history.SPREADSHEET_DATE_REPAIRS_SQL),
 }
