@@ -4,6 +4,7 @@ import gzip
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterkit.plans.refresh import split_upload_lists, write_local_lists
 from rosterkit.sources.csv import CsvExtracts, clean_header, read_csv, read_csv_extract, write_csv_export, write_csv_file, write_csv_folder
@@ -90,6 +91,15 @@ def test_every_row_goes_to_one_upload_list(spark, scratch):
     assert {str(r.upload_list): r["count"] for r in written.collect()} == {"5": 2, "6": 2, "personal": 2, "work": 1}
 
 
+def test_upload_lists_are_written_without_a_shuffle(spark, scratch):
+    rows_of = lambda kind: spark.range(400).select(
+        F.concat(F.lit(kind), "id").alias("email"), F.lit("w@x").alias("work_email"), F.col("id").alias("member_number"), (F.col("id") % 5).alias("local_number"))
+    split_upload_lists(rows_of("p").repartition(4), rows_of("w").repartition(4), f"{scratch}/uploads", [1, 2])
+    count = lambda name: len([f for f in os.listdir(f"{scratch}/uploads/upload_list={name}") if f.endswith(".csv")])
+    assert [count(x) for x in ("personal", "work", "1", "2")] == [4, 4, 8, 8]  # every task writes its own rows
+    assert spark.read.option("header", True).csv(f"{scratch}/uploads").count() == 800
+
+
 def test_files_of_a_folder_are_read_by_their_own_headers(spark, scratch):
     # Made-up members; the second file has its columns in another order, and one more.
     os.makedirs(f"{scratch}/mixed")
