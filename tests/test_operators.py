@@ -111,6 +111,23 @@ def test_connected_components_matches_brute_force(spark):
     assert got == _union_find(nodes, edges)
 
 
+@pytest.mark.parametrize("limit", [{}, {"at_a_time": 40}], ids=["whole", "parts"])
+def test_long_chain_takes_few_jobs(spark, limit):
+    """Jobs leave plans and task results on the Spark driver, so labelling must not need hundreds."""
+    ids = [(i * 7919) % 6000 for i in range(6000)]
+    chain = list(zip(ids[:4000], ids[1:4000])) + list(zip(ids[4000:], ids[4001:]))
+    edges = spark.createDataFrame(chain, "src long, dst long")
+    group = f"chain-{len(limit)}"
+    spark.sparkContext.setJobGroup(group, "label a long chain")
+    try:
+        got = {r.id: r.component for r in connected_components(spark.range(6001), edges, **limit).collect()}
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got == {i: min(part) for part in (ids[:4000], ids[4000:], [6000]) for i in part}
+    assert jobs <= 50
+
+
 def test_hub_edges_are_dealt_to_many_tasks(spark):
     """One node holds a third of all edges; the limits above which a task counts as too large are lowered to fit."""
     hub = [(0, i) for i in range(1, 40_001)]
