@@ -11,13 +11,13 @@ their sets' intersection is at least ``SIMILARITY`` percent of their union.
    Every set also has a row of bits, each telling whether an odd number of shingles
    falls on it. Two sets differ in at least as many shingles as these bits.
 4. Pairs that may reach the limit are compared on their full sets.
-5. Where a key's nodes stay apart, the shingles that only one of them holds are
-   counted. No pair can share those, which rules most other pairs out exactly.
-
-Candidates never include all pairs of a large group. Each key's smallest node is
-compared with the others; where the links found leave a key's nodes in one
-component nothing is left to compare, else the nodes outside its main component
-take their turn until every pair in different components has been compared.
+5. Links leave most keys with nodes of one component, and nothing to compare. Pairs
+   of the others are compared if few nodes share the key.
+6. Large keys get a reference node, and each of their nodes is reduced to the shingles
+   that only it or the reference holds. Nodes that are both close to the reference are
+   in one component. Two others can only be similar if these differences have much in
+   common, so such pairs are found by their rarest differing shingles (prefix filter).
+   This loses no link, and most pairs of a large group never meet.
 """
 
 from __future__ import annotations
@@ -40,8 +40,8 @@ HASHES, BITS = 128, 4
 BANDS, ROWS = 24, 4
 # 4.5 standard deviations of the estimate below the limit.
 ESTIMATE_SLACK = 0.165
-# Nodes of a key that are compared with all its others at a time, after the first.
-TURN = 1024
+# Keys of more nodes are compared through a reference node.
+FEW_NODES = 32
 BROADCAST_IDS = 1_000_000
 # Texts whose signatures leave a worker together.
 SIGNED_ROWS = 500
@@ -125,32 +125,18 @@ def _least_difference(a: Column, b: Column) -> Column:
     return F.when(F.size(a) == F.size(b), F.aggregate(F.zip_with(a, b, xor), F.lit(0), lambda s, x: s + F.bit_count(x))).otherwise(0)
 
 
-def _linkable(a: str, b: str, similarity: int) -> Column:
-    """Whether two sets can be similar enough, by their sizes ``n_`` and the shingles ``known_`` elsewhere."""
-    return (100 + similarity) * F.least(f"known_{a}", f"known_{b}") >= similarity * (F.col(f"n_{a}") + F.col(f"n_{b}"))
-
-
-def _known_elsewhere(nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """``node, known``: how many of a node's shingles another of the ``nodes`` holds too."""
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for node, found in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"], size)):
-                for i in range(0, len(found), 1 << 16):
-                    part = found[i:i + (1 << 16)].view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), node)), pa.array(part)], names=["node", "shingle"])
-
-    texts = _texts_of(nodes.select(F.col("node").alias("doc_id")), docs)
-    alone = texts.mapInArrow(tidy(explode), "node long, shingle long").groupBy("shingle").agg(
-        F.min("node").alias("node"), F.max("node").alias("last")).where("node = last").groupBy("node").agg(F.count(F.lit(1)).alias("alone"))
-    return nodes.join(alone, "node", "left").select("node", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("known"))
-
-
 def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
     # Few ids are sent to the scan, so that other texts aren't shuffled.
     ids = ids.checkpoint()
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
 
 
+def _with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    wanted = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs)
+    text = lambda side: wanted.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
+    return pairs.select("a", "b").join(text("a"), "a").join(text("b"), "b")
+
+
 def _confirm(pairs: DataFrame, docs: DataFrame, size: int, similarity: int) -> DataFrame:
     """Pairs ``(a, b)`` whose full shingle sets are similar enough, as edges ``(src, dst)``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,9 +147,50 @@ def _confirm(pairs: DataFrame, docs: DataFrame, size: int, similarity: int) -> D
                 keep.append(100 * both >= similarity * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs)
-    text = lambda side: wanted.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
-    return pairs.select("a", "b").join(text("a"), "a").join(text("b"), "b").mapInArrow(tidy(compare), "src long, dst long")
+    return _with_texts(pairs, docs).mapInArrow(tidy(compare), "src long, dst long")
+
+
+def _differences(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """A row for every ``shingle`` that only one of ``ref`` and ``node`` holds, with both sets' sizes and the number of such shingles."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = zip(batch["a"].to_pylist(), batch["b"].to_pylist())
+            for (ref, node), x, y in zip(ids, shingle_sets(batch["text_a"], size), shingle_sets(batch["text_b"], size)):
+                found = np.setxor1d(x, y, assume_unique=True).view(np.int64)
+                for i in range(0, len(found), 1 << 16):
+                    part = found[i:i + (1 << 16)]
+                    same = [pa.array(np.full(len(part), v, np.int64)) for v in (ref, node, len(x), len(y), len(found))]
+                    yield pa.RecordBatch.from_arrays([*same, pa.array(part)], names=["ref", "node", "n_ref", "n", "differ", "shingle"])
+
+    return _with_texts(pairs, docs).mapInArrow(tidy(compare), "ref long, node long, n_ref long, n long, differ long, shingle long")
+
+
+def _pairs_by_difference(differences: DataFrame, labels: DataFrame, similarity: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different components that can be similar enough, by their differences from a shared reference.
+
+    Of two such nodes, one at least is not similar to the reference. Then more than half of
+    the other's differing shingles, corrected for the sizes of the sets, must be common to both.
+    """
+    plus, less = 100 + similarity, 100 - similarity
+    shared = differences.groupBy("ref", "shingle").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("held")).where("low <> high")
+    node = Window.partitionBy("ref", "node")
+    rows = (
+        differences.join(shared.select("ref", "shingle", "held"), ["ref", "shingle"])
+        .withColumn("known", F.count(F.lit(1)).over(node)).where(similarity * (F.col("differ") - F.col("known")) <= less * F.col("n"))
+        .withColumn("i", F.row_number().over(node.orderBy("held", "shingle")))
+        .join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")).checkpoint()
+    )
+    common = F.greatest(F.floor((plus * F.col("differ") + less * (F.col("n_ref") - F.col("n"))) / (2 * plus)) + 1, F.lit(1))
+    rarest = rows.where(F.col("i") <= F.col("known") - common + 1)
+    far = rows.where((plus * F.col("differ") > less * (F.col("n") + F.col("n_ref"))) & (F.col("label") != F.col("ref")))
+    side = lambda df, s: df.select("ref", "shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "label", "n", "differ", "known")])
+    apart = F.col("differ_x") + F.col("differ_y") - 2 * F.least("known_x", "known_y")
+    return (
+        side(rarest, "x").join(side(far, "y"), ["ref", "shingle"])
+        .where((F.col("label_x") != F.col("label_y")) & (plus * apart <= less * (F.col("n_x") + F.col("n_y"))))
+        .select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b"))
+    )
 
 
 def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = SIMILARITY) -> DataFrame:
@@ -190,18 +217,18 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: in
     members = by_key.join(shared.select("key", "leader"), "key").checkpoint()
     pairs = members.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b"))
 
-    labels = _links(docs, nodes, members.drop("leader"), pairs, shared.select("key", F.col("leader").alias("node")),
-                    shingle_words, similarity)
+    labels = _links(docs, nodes, members.drop("leader"), pairs, shingle_words, similarity)
     found = signed.select("doc_id", *same).join(sets, same, "left").join(labels, "node", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("label", "node", "doc_id").alias("component_id"))
 
 
-def _links(docs, nodes, members, pairs, compared, size, similarity) -> DataFrame:
+def _links(docs, nodes, members, pairs, size, similarity) -> DataFrame:
     """Components ``(node, label)`` of the nodes that have links."""
-    def likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-        side = lambda s: nodes.select(*[F.col(c).alias(f"{n}{s}") for c, n in (("node", ""), ("bits", "bits_"), ("odd", "odd_"), ("n_shingles", "n_"), ("known", "known_"))])
+    def likely(pairs: DataFrame) -> DataFrame:
+        side = lambda s: nodes.select(*[F.col(c).alias(f"{n}{s}") for c, n in (("node", ""), ("bits", "bits_"), ("odd", "odd_"), ("n_shingles", "n_"))])
         return (
-            pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(_linkable("a", "b", similarity))
+            pairs.distinct().join(side("a"), "a").join(side("b"), "b")
+            .where(100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b"))
             .where((100 + similarity) * _least_difference(F.col("odd_a"), F.col("odd_b")) <= (100 - similarity) * (F.col("n_a") + F.col("n_b")))
             .select("a", "b", estimated_similarity(F.col("bits_a"), F.col("bits_b")).alias("estimate"))
             .where(F.col("estimate") >= similarity / 100 - ESTIMATE_SLACK)
@@ -211,42 +238,39 @@ def _links(docs, nodes, members, pairs, compared, size, similarity) -> DataFrame
         ends = edges.select(F.col("src").alias("id")).union(edges.select("dst"))
         return connected_components(ends, edges).select(F.col("id").alias("node"), F.col("component").alias("label")).checkpoint()
 
-    def apart(members: DataFrame, labels: DataFrame) -> DataFrame:
-        """Members of the keys whose nodes are in several components, with their labels."""
-        members = members.drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")).checkpoint()
-        mixed = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("key")
-        return members.join(mixed, "key").checkpoint()
+    def between(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+        """Pairs whose nodes are in different components."""
+        label = lambda s: labels.select(F.col("node").alias(s), F.col("label").alias(f"label_{s}"))
+        return pairs.join(label("a"), "a", "left").join(label("b"), "b", "left").where(
+            F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b")
 
     # Each node's likeliest partner first: most other pairs then lie within a component.
-    waiting = likely(pairs, nodes.withColumn("known", F.col("n_shingles"))).checkpoint()
+    waiting = likely(pairs).checkpoint()
     best = waiting.groupBy("b").agg(F.max(F.struct("estimate", "a")).alias("m")).select(F.col("m")["a"].alias("a"), "b").checkpoint()
     labels = joined(_confirm(best, docs, size, similarity).checkpoint())
-    waiting = waiting.join(best, ["a", "b"], "left_anti").select("a", "b")
-
-    members = apart(members, labels)
-    nodes = nodes.drop("bands").join(members.select("node").distinct(), "node", "left_semi").checkpoint()
-    nodes = nodes.join(_known_elsewhere(nodes, docs, size), "node").where(100 * F.col("known") >= similarity * F.col("n_shingles")).checkpoint()
-    members = members.join(nodes.select("node", F.col("n_shingles").alias("n"), "known"), "node")
-    waiting = likely(waiting, nodes).select("a", "b")
-    while True:
-        # Nodes that were compared with all others of their key are done.
-        members = apart(members.join(compared, ["key", "node"], "left_anti"), labels)
-        main = members.groupBy("key", "label").count().groupBy("key").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
-        turn = Window.partitionBy("key").orderBy("node")
-        chosen = members.join(main, "key").where("label <> main").withColumn("i", F.row_number().over(turn)).where(F.col("i") <= TURN).checkpoint()
-        side = lambda df, s: df.select("key", *[F.col(c).alias(n + s) for c, n in (("node", ""), ("label", "label_"), ("n", "n_"), ("known", "known_"))])
-        fresh = (
-            side(chosen, "x").join(side(members, "y"), "key").where((F.col("label_x") != F.col("label_y")) & _linkable("x", "y", similarity))
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        )
-        compared = chosen.select("key", "node")
-        label = lambda s: labels.select(F.col("node").alias(s), F.col("label").alias(f"label_{s}"))
-        waiting = waiting.union(likely(fresh, nodes).select("a", "b")).distinct().join(label("a"), "a", "left").join(label("b"), "b", "left").where(
-            F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select("a", "b").checkpoint()
-        if not waiting.isEmpty():
-            found = _confirm(waiting, docs, size, similarity).checkpoint()
-            if not found.isEmpty():
-                labels = joined(found.union(labels.select("node", "label")))
-        elif members.isEmpty():
-            return labels
-        waiting = waiting.limit(0)
+    waiting = between(waiting.join(best, ["a", "b"], "left_anti"), labels)
+
+    # Keys whose nodes are in several components.
+    members = members.join(nodes.select("node", F.col("n_shingles").alias("n")), "node").join(labels, "node", "left").withColumn(
+        "label", F.coalesce("label", "node")).checkpoint()
+    keys = members.groupBy("key", "label").agg(F.count(F.lit(1)).alias("count"), F.min(F.struct("n", "node")).alias("least")).groupBy("key").agg(
+        F.sum("count").alias("members"), F.count(F.lit(1)).alias("labels"), F.min("least").alias("least"),
+        F.min(F.struct(-F.col("count"), "label"))["label"].alias("main")).where("labels > 1").checkpoint()
+    few = members.join(keys.where(F.col("members") <= FEW_NODES).select("key"), "key")
+    other = few.select("key", F.col("node").alias("b"), F.col("label").alias("label_b"))
+    close = few.withColumnRenamed("node", "a").join(other, "key").where("a < b and label <> label_b").select("a", "b")
+
+    # A reference much larger than the key's smallest set would make long differences.
+    large = keys.where(F.col("members") > FEW_NODES).join(nodes.select(F.col("node").alias("main"), "n_shingles"), "main").select(
+        "key", F.when(F.col("n_shingles") <= 4 * F.col("least.n"), F.col("main")).otherwise(F.col("least.node")).alias("a"))
+    differences = _differences(members.join(large, "key").where("a <> node").select("a", F.col("node").alias("b")).distinct(), docs, size).checkpoint()
+    similar = differences.where((100 + similarity) * F.col("differ") <= (100 - similarity) * (F.col("n") + F.col("n_ref"))).select(
+        F.col("ref").alias("src"), F.col("node").alias("dst")).distinct()
+    known = labels.select(F.col("node").alias("src"), F.col("label").alias("dst"))
+    labels = joined(known.union(similar).union(_confirm(waiting, docs, size, similarity)).checkpoint())
+
+    waiting = between(likely(close.union(_pairs_by_difference(differences, labels, similarity))), labels).checkpoint()
+    if waiting.isEmpty():
+        return labels
+    known = labels.select(F.col("node").alias("src"), F.col("label").alias("dst"))
+    return joined(known.union(_confirm(waiting, docs, size, similarity)).checkpoint())

@@ -116,6 +116,27 @@ def test_copies_at_every_distance_from_their_original(spark):
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(component))
 
 
+def test_large_groups_meet_in_few_pairs_and_lose_no_link(spark):
+    """Made-up copies of one text, most of them just too far from it and from each other; some have close copies of their own."""
+    rng = random.Random(6)
+    original = [f"w{i}" for i in range(150)]
+    texts = [original]
+    for i in range(300):
+        copy = (texts[rng.randrange(1, len(texts))] if i % 10 == 9 else original)[:]
+        for _ in range(1 if i % 10 == 9 else rng.randrange(3, 8)):
+            copy[rng.randrange(150)] = f"new{rng.randrange(2000)}"
+        texts.append(copy)
+    sets = [set(zip(*[t[k:] for k in range(4)])) for t in texts]
+    similar = lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    linked = {(a, b) for b in range(1, 301) for a in range(1, b) if similar(a, b) and not (similar(0, a) and similar(0, b))}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    near.ship(spark)
+    differences = near._differences(spark.range(1, 301).selectExpr("0L as a", "id as b"), docs, 4)
+    pairs = near._pairs_by_difference(differences, spark.createDataFrame([], "node long, label long"), 80).collect()
+    assert len(linked) > 10 and linked <= {(r.a, r.b) for r in pairs}
+    assert len(pairs) < 300 * 299 / 2 / 20
+
+
 def test_odd_bits_never_overstate_a_difference(spark):
     rng = np.random.default_rng(3)
     rows = []
