@@ -1,10 +1,10 @@
 """Incremental versions of the keyed preparation jobs.
 
 Export rows land as Parquet files in a folder, in export order. Each job
-reads the folder with Structured Streaming, keeps one winning row per key in
-the streaming state store (an aggregation in ``update`` mode, so each
-micro-batch emits only the keys it changed), and appends those keys to a
-change-log table (see :mod:`rosterkit.streaming.changelog`).
+reads the folder with Structured Streaming, finds the winning row of every key in
+a micro-batch, and appends these rows to a change-log table, which compares them
+with those of other batches when it is read (see :mod:`rosterkit.streaming.changelog`).
+So a micro-batch costs what its own rows cost, and no state of all keys is held in memory.
 
 Progress lives in the checkpoint folder: a stopped job restarted with the
 same checkpoint resumes after the last committed micro-batch, and a
@@ -47,11 +47,15 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per
 
 @dataclass(frozen=True)
 class KeyedStream:
-    """How a stream reduces its rows to one state row per key."""
+    """How a stream turns its rows into versions of keys.
+
+    ``versions`` gives rows of ``keys`` and a struct named ``changelog.FIRST`` or
+    ``changelog.LATEST``, whose smallest or greatest value wins.
+    """
 
     schema: StructType
     keys: tuple[str, ...]
-    reduce: Callable[[DataFrame], DataFrame]
+    versions: Callable[[DataFrame], DataFrame]
 
 
 def run(spark: SparkSession, spec: KeyedStream, landing: str, table: str, checkpoint: str,
@@ -65,13 +69,16 @@ def run(spark: SparkSession, spec: KeyedStream, landing: str, table: str, checkp
     fs, progress, _ = file_system(spark, f"{checkpoint}/offsets")
     if not fs.exists(progress) and changelog.numbers(spark, table):
         raise ValueError(f"{table} has batches of another checkpoint; a new one would reuse their numbers")
-    updates = spec.reduce(read_landing(spark, landing, spec.schema, files_per_batch))
+    fs, state, _ = file_system(spark, f"{checkpoint}/state")
+    if fs.exists(state):
+        raise ValueError(f"{checkpoint} was written by a version that kept all keys in state; start with a new table and checkpoint")
+    versions = spec.versions(read_landing(spark, landing, spec.schema, files_per_batch))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        changelog.upsert_batch(table, batch_id, batch)
+        changelog.upsert_batch(table, batch_id, changelog.best_versions(batch, spec.keys))
 
     writer = (
-        updates.writeStream.outputMode("update")
+        versions.writeStream.outputMode("append")
         .foreachBatch(commit)
         .option("checkpointLocation", checkpoint)
     )
@@ -82,69 +89,66 @@ def run(spark: SparkSession, spec: KeyedStream, landing: str, table: str, checkp
     return query
 
 
-# --- reducers --------------------------------------------------------------------------------
+# --- versions of keys --------------------------------------------------------------------------
 
 _CONTACT_PAYLOAD = ("member_id", "first_name", "last_name", "job_id", "cell_phone")
 
 
-def _first_personal_contact(rows: DataFrame) -> DataFrame:
+def _personal_contacts(rows: DataFrame) -> DataFrame:
     stacked = stack_columns(
         prep.mask_opt_outs(rows), ids=["ord", *_CONTACT_PAYLOAD],
         sources={"home_email": "home", "external_email": "external"},
         into="email", label="source", rank="rank",
-    ).withColumn("email", normalize_email("email"))
-    best = F.min(F.struct("rank", "ord", "source", *_CONTACT_PAYLOAD)).alias("w")
-    return stacked.groupBy("email").agg(best).select("email", "w.rank", "w.ord", "w.source",
-                                                     *[f"w.{c}" for c in _CONTACT_PAYLOAD])
+    )
+    return stacked.select(normalize_email("email").alias("email"),
+                          F.struct("rank", "ord", "source", *_CONTACT_PAYLOAD).alias(changelog.FIRST))
 
 
-def _first_work_contact(rows: DataFrame) -> DataFrame:
+def _work_contacts(rows: DataFrame) -> DataFrame:
     masked = prep.mask_opt_outs(rows).where(F.col("work_email").isNotNull())
-    best = F.min(F.struct("ord", *_CONTACT_PAYLOAD)).alias("w")
-    return masked.groupBy(normalize_email("work_email").alias("work_email")).agg(best).select(
-        "work_email", "w.ord", *[f"w.{c}" for c in _CONTACT_PAYLOAD])
+    return masked.select(normalize_email("work_email").alias("work_email"),
+                         F.struct("ord", *_CONTACT_PAYLOAD).alias(changelog.FIRST))
 
 
-def _latest_address(rows: DataFrame) -> DataFrame:
+def _addresses(rows: DataFrame) -> DataFrame:
     refused = flag_is_false("mail_allowed") | flag_is_true("bad_address")
     masked = rows.withColumns({c: F.when(~refused, F.col(c)) for c in prep.ADDRESS_FIELDS})
     dated = with_dates(masked, {"ts": "last_updated_on"})
-    best = F.max(F.struct("ts", "ord", *prep.ADDRESS_FIELDS)).alias("w")
-    return dated.groupBy("member_id").agg(best).select("member_id", "w.ord", *[f"w.{c}" for c in prep.ADDRESS_FIELDS])
+    return dated.select("member_id", F.struct("ts", "ord", *prep.ADDRESS_FIELDS).alias(changelog.LATEST))
 
 
-def _role_flags(rows: DataFrame) -> DataFrame:
-    kept = rows.where(F.col("member_id").isNotNull() & flag_is_true("position_active")).select(
-        "member_id", *[v.alias(k) for k, v in title_flags("position_name", prep.ROLE_TITLES).items()])
-    return kept.groupBy("member_id").agg(*[F.bool_or(f).alias(f) for f in prep.ROLE_FLAGS])
+def _roles(rows: DataFrame) -> DataFrame:
+    """A row for every role flag that a position sets."""
+    kept = rows.where(F.col("member_id").isNotNull() & flag_is_true("position_active"))
+    held = [F.when(v, F.lit(k)) for k, v in title_flags("position_name", prep.ROLE_TITLES).items()]
+    return kept.select("member_id", F.explode(F.array_compact(F.array(*held))).alias("role")).withColumn(
+        changelog.FIRST, F.struct(F.lit(True).alias("held")))
 
 
 def _suppressed_pairs(rows: DataFrame) -> DataFrame:
     refused = rows.where(flag_is_false("email_allowed"))
     stacked = stack_columns(refused, ["member_id", "ord"], {c: c for c in ("home_email", "external_email",
                                                                           "work_email")}, into="email")
-    return stacked.groupBy(normalize_email("email").alias("email"), "member_id").agg(
-        F.min("ord").alias("first_ord"))
+    return stacked.select(normalize_email("email").alias("email"), "member_id",
+                          F.struct(F.col("ord").alias("first_ord")).alias(changelog.FIRST))
 
 
 def work_jobs_stream_spec(unit_map: DataFrame, type_map: DataFrame) -> KeyedStream:
     """Latest active job per work email; the lookups are static."""
 
-    def reduce(rows: DataFrame) -> DataFrame:
+    def versions(rows: DataFrame) -> DataFrame:
         active = prep.active_jobs(prep.prep_jobs(rows, unit_map, type_map)).where(
             F.col("work_email").isNotNull())
         dated = with_dates(active.withColumn("work_email", normalize_email("work_email")), {"ts": "type_date"})
-        best = F.max(F.struct("ts", "ord", *prep.JOB_COLUMNS)).alias("w")
-        return dated.groupBy("work_email").agg(best).select(
-            "work_email", "w.ord", *[f"w.{c}" for c in prep.JOB_COLUMNS])
+        return dated.select("work_email", F.struct("ts", "ord", *prep.JOB_COLUMNS).alias(changelog.LATEST))
 
-    return KeyedStream(schemas.MEMBER_JOBS, ("work_email",), reduce)
+    return KeyedStream(schemas.MEMBER_JOBS, ("work_email",), versions)
 
 
-PERSONAL_CONTACTS = KeyedStream(schemas.MEMBER_CONTACTS, ("email",), _first_personal_contact)
-WORK_CONTACTS = KeyedStream(schemas.MEMBER_CONTACTS, ("work_email",), _first_work_contact)
-LATEST_ADDRESS = KeyedStream(schemas.MEMBER_ADDRESSES, ("member_id",), _latest_address)
-ROLE_FLAGS = KeyedStream(schemas.MEMBER_ROLES, ("member_id",), _role_flags)
+PERSONAL_CONTACTS = KeyedStream(schemas.MEMBER_CONTACTS, ("email",), _personal_contacts)
+WORK_CONTACTS = KeyedStream(schemas.MEMBER_CONTACTS, ("work_email",), _work_contacts)
+LATEST_ADDRESS = KeyedStream(schemas.MEMBER_ADDRESSES, ("member_id",), _addresses)
+ROLE_FLAGS = KeyedStream(schemas.MEMBER_ROLES, ("member_id", "role"), _roles)
 SUPPRESSED_PAIRS = KeyedStream(schemas.MEMBER_CONTACTS, ("email", "member_id"), _suppressed_pairs)
 
 
@@ -172,8 +176,8 @@ def work_jobs_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def role_flags_table(spark: SparkSession, table: str) -> DataFrame:
-    cur = changelog.read_current(spark, table, ["member_id"])
-    flagged = cur.where(F.greatest(*[F.col(f) for f in prep.ROLE_FLAGS]))
+    held = changelog.read_current(spark, table, ["member_id", "role"])
+    flagged = held.groupBy("member_id").agg(*[F.bool_or(F.col("role") == f).alias(f) for f in prep.ROLE_FLAGS])
     return flagged.select("member_id", *[render_flag(F.col(f)).alias(f) for f in prep.ROLE_FLAGS])
 
 

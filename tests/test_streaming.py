@@ -1,12 +1,15 @@
-import pytest
 """Incremental jobs: a stopped and restarted stream ends equal to the batch job.
 
 The contact rows are made up for the test.
 """
 
+from pathlib import Path
+
+import pytest
+
 from rosterkit.plans import prep
 from rosterkit.sources.extracts import conform
-from rosterkit.sources.schemas import MEMBER_CONTACTS, MEMBER_ROLES
+from rosterkit.sources.schemas import MEMBER_ADDRESSES, MEMBER_CONTACTS, MEMBER_ROLES
 from rosterkit.streaming import changelog
 from rosterkit.streaming import jobs as streams
 from tests.conftest import rows
@@ -87,3 +90,23 @@ def test_stream_stopped_between_publishing_and_committing_restarts(spark, scratc
     assert rows(streams.role_flags_table(spark, table)) == rows(want)
     with pytest.raises(ValueError, match="another checkpoint"):
         streams.run(spark, streams.ROLE_FLAGS, landing, table, f"{scratch}/other")
+
+
+def test_late_old_rows_lose_without_any_state_of_all_keys(spark, scratch):
+    # Addresses made up for the test.
+    def address(ord_, member, updated, city):
+        known = {"ord": ord_, "member_id": member, "last_updated_on": updated, "city": city, "mail_allowed": "TRUE"}
+        return tuple(known.get(f) for f in MEMBER_ADDRESSES.fieldNames())
+
+    data = [address(1, 1, "2021-03-01", "New"), address(2, 2, None, "Undated"), address(3, 1, "2019-03-01", "Old"),
+            address(4, 2, None, "Undated, later"), address(5, 3, "2020-01-01", "Only"), address(6, 1, "unknown", "Unreadable")]
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
+    want = prep.latest_addresses(conform(spark.createDataFrame(data, MEMBER_ADDRESSES), MEMBER_ADDRESSES))
+    _land(spark, landing, data[:4], MEMBER_ADDRESSES, 4)
+    streams.run(spark, streams.LATEST_ADDRESS, landing, table, ckpt)
+    assert changelog.compact(spark, table, ["member_id"]) == 3
+    _land(spark, landing, data[4:], MEMBER_ADDRESSES, 2)
+    streams.run(spark, streams.LATEST_ADDRESS, landing, table, ckpt)
+    assert rows(streams.latest_address_table(spark, table).select(*want.columns)) == rows(want)
+    assert {r.member_id: r.city for r in want.collect()} == {1: "New", 2: "Undated, later", 3: "Only"}
+    assert not (Path(ckpt) / "state").exists()
