@@ -9,7 +9,7 @@ import pytest
 
 from rosterkit.plans import prep
 from rosterkit.sources.extracts import conform
-from rosterkit.sources.schemas import MEMBER_ADDRESSES, MEMBER_CONTACTS, MEMBER_ROLES
+from rosterkit.sources.schemas import MEMBER_ADDRESSES, MEMBER_CONTACTS, MEMBER_JOBS, MEMBER_ROLES
 from rosterkit.streaming import changelog
 from rosterkit.streaming import jobs as streams
 from tests.conftest import rows
@@ -110,3 +110,24 @@ def test_late_old_rows_lose_without_any_state_of_all_keys(spark, scratch):
     assert rows(streams.latest_address_table(spark, table).select(*want.columns)) == rows(want)
     assert {r.member_id: r.city for r in want.collect()} == {1: "New", 2: "Undated, later", 3: "Only"}
     assert not (Path(ckpt) / "state").exists()
+
+
+def test_resent_jobs_with_older_dates_lose_without_any_state_of_all_keys(spark, scratch):
+    # Jobs made up for the test.
+    def job(ord_, email, type_date, agency):
+        known = {"job_id": ord_, "ord": ord_, "member_id": 1, "work_email": email, "type_date": type_date,
+                 "agency_name": agency, "job_active": "TRUE", "unit_code": "U1", "member_type": "Member"}
+        return tuple(known.get(f) for f in MEMBER_JOBS.fieldNames())
+
+    data = [job(1, "a@w.org", "2021-03-01", "New"), job(2, "b@w.org", "2020-01-01", "First"),
+            job(3, "A@w.org", "2019-03-01", "Old"), job(4, "b@w.org", "2020-01-01", "Second")]
+    units = spark.createDataFrame([("U1", "C1")], "unit_code string, contract string")
+    types = spark.createDataFrame([("Member", "M")], "type_from string, type_to string")
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
+    _land(spark, landing, data, MEMBER_JOBS, 4)
+    streams.run(spark, streams.work_jobs_stream_spec(units, types), landing, table, ckpt)
+    want = prep.work_jobs(prep.prep_jobs(conform(spark.createDataFrame(data, MEMBER_JOBS), MEMBER_JOBS), units, types))
+    got = streams.work_jobs_table(spark, table)
+    assert rows(got) == rows(want.select(*got.columns))
+    assert {r.work_email: r.agency_name for r in got.collect()} == {"a@w.org": "New", "b@w.org": "Second"}
+    assert not (Path(ckpt) / "state").exists()
